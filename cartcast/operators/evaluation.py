@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from cartcast.functions.scores import safe_ratio
 from cartcast.operators.ordering import with_class_rank
+from cartcast.session import freeze
 
 NUM_FOLDS = 5
 HOLDOUT_SHARE = 0.2
@@ -140,10 +141,10 @@ def rmse(scored: DataFrame, score: str = "score", label: str = "labels") -> Data
     return scored.agg(F.count(F.lit(1)).alias("rows"), F.sqrt(F.avg(err)).alias("rmse"))
 
 
-def _score_counts(scored: DataFrame, score: str, label: str) -> DataFrame:
-    """Positives and negatives per distinct score, combined map-side first."""
+def _score_counts(scored: DataFrame, score: str, label: str, groups=()) -> DataFrame:
+    """Positives and negatives per (group, distinct score), combined map-side first."""
     return (scored.filter(F.col(score).isNotNull())
-            .groupBy(F.col(score).cast("double").alias("s"))
+            .groupBy(*groups, F.col(score).cast("double").alias("s"))
             .agg(F.count_if(F.col(label) > 0).alias("pos"),
                  F.count_if(F.col(label) <= 0).alias("neg")))
 
@@ -163,36 +164,42 @@ def _bucket_bounds(counts: DataFrame, buckets: int) -> list[float]:
 
 
 def exact_auc(scored: DataFrame, score: str = "score", label: str = "labels",
-              buckets: int = 64) -> DataFrame:
-    """positives, negatives and the exact ROC AUC (ties count one half).
+              buckets: int = 64, groups=()) -> DataFrame:
+    """positives, negatives and the exact ROC AUC (ties count one half),
+    optionally per value of the ``groups`` columns.
 
     AUC = sum over distinct scores s of pos(s) * (neg below s + neg(s) / 2),
     divided by P * N.  Scores are first reduced to per-score counts (a heavy
     tie becomes one row), then cut into range buckets at approximate
-    quantiles; bucket totals (one row per bucket) give each bucket's offset,
-    and a window partitioned by bucket supplies the running count inside it.
+    quantiles; bucket totals (one row per group and bucket) give each
+    bucket's offset, and a window partitioned by (group, bucket) supplies the
+    running count inside it, so no task ranks a whole group.
     """
-    counts = _score_counts(scored, score, label).persist()
+    groups = list(groups)
+    counts = freeze(_score_counts(scored, score, label, groups))
     bounds = _bucket_bounds(counts, buckets)
     bucketed = counts.withColumn("b", _bucket_of(bounds))
-    totals = bucketed.groupBy("b").agg(F.sum("neg").alias("bneg"), F.sum("pos").alias("bpos"))
-    # One row per bucket (at most `buckets`): offsets by a small whole-table window.
-    offsets = totals.select(
-        "b", F.coalesce(F.sum("bneg").over(Window.orderBy("b").rowsBetween(
-            Window.unboundedPreceding, -1)), F.lit(0)).alias("neg_before_bucket"))
-    inside = Window.partitionBy("b").orderBy("s").rowsBetween(Window.unboundedPreceding, -1)
-    contrib = (bucketed.join(F.broadcast(offsets), "b", "left")
-               .select((F.col("pos").cast("double")
+    totals = bucketed.groupBy(*groups, "b").agg(F.sum("neg").alias("bneg"))
+    # One row per group and bucket: a small table, so the offset window is cheap.
+    before = Window.partitionBy(*groups).orderBy("b").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(*groups, "b",
+                            F.coalesce(F.sum("bneg").over(before), F.lit(0)).alias("neg_before_bucket"))
+    inside = (Window.partitionBy(*groups, "b").orderBy("s")
+              .rowsBetween(Window.unboundedPreceding, -1))
+    contrib = (bucketed.join(offsets, [*groups, "b"], "left")
+               .select(*groups,
+                       (F.col("pos").cast("double")
                         * (F.col("neg_before_bucket")
                            + F.coalesce(F.sum("neg").over(inside), F.lit(0))
                            + F.lit(0.5) * F.col("neg"))).alias("c"),
                        "pos", "neg"))
-    agg = contrib.agg(F.coalesce(F.sum("pos"), F.lit(0)).cast("bigint").alias("positives"),
-                      F.coalesce(F.sum("neg"), F.lit(0)).cast("bigint").alias("negatives"),
-                      F.sum("c").alias("c"))
+    aggs = [F.coalesce(F.sum("pos"), F.lit(0)).cast("bigint").alias("positives"),
+            F.coalesce(F.sum("neg"), F.lit(0)).cast("bigint").alias("negatives"),
+            F.sum("c").alias("c")]
+    agg = contrib.groupBy(*groups).agg(*aggs) if groups else contrib.agg(*aggs)
     auc = F.when((F.col("positives") > 0) & (F.col("negatives") > 0),
                  F.col("c") / (F.col("positives").cast("double") * F.col("negatives")))
-    return agg.select("positives", "negatives", auc.alias("auc"))
+    return agg.select(*groups, "positives", "negatives", auc.alias("auc"))
 
 
 def binned_auc(scored: DataFrame, score: str = "score", label: str = "labels",
