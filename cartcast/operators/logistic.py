@@ -54,6 +54,13 @@ class LogisticModel:
     def prediction(self, threshold: float = 0.5) -> Column:
         return F.when(self.probability() > F.lit(threshold), F.lit(1)).otherwise(F.lit(0))
 
+    @classmethod
+    def from_terms(cls, rows, features) -> "LogisticModel":
+        """Rebuild a model from ``(term, coefficient)`` rows (as written by ``terms``)."""
+        values = {r["term"]: r["coefficient"] for r in rows}
+        return cls(tuple(features), float(values[INTERCEPT]),
+                   tuple(float(values[f]) for f in features), 0)
+
     def terms(self, spark) -> DataFrame:
         rows = [(INTERCEPT, float(self.intercept))] + [
             (n, float(w)) for n, w in zip(self.features, self.coefficients)]
