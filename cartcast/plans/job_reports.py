@@ -23,6 +23,7 @@ from cartcast.sources.stage import (read_daily_counts, read_pairs_csv, read_stag
                                     training_types, write_daily_counts, write_indexed_csv,
                                     write_pairs_csv, write_table)
 from cartcast.sources.tables import ShopTables
+from cartcast.streaming import incremental
 
 DAY = dt.timedelta(days=1)
 
@@ -132,3 +133,14 @@ def next_day_forecast(spark: SparkSession, folder: str) -> DataFrame:
     """The whole restartable run from raw inputs to the predicted next-day pairs."""
     out = fresh_location(spark, "next_day_forecast")
     return jobs.run_next_day_forecast(spark, ShopTables.in_folder(folder), out).table
+
+
+def incremental_daily_counts_merge(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily counts kept current by merging the log one arrival day at a time."""
+    shop = ShopData.from_folder(spark, folder)
+    out = fresh_location(spark, "incremental_daily_counts")
+    incremental.merge_by_arrival_day(spark, shop.log, shop.catalog, out)
+    return incremental.stored_daily_counts(spark, out)
+
+
+INCREMENTAL_DAILY_COUNTS_MERGE_SQL = with_shop("SELECT * FROM daily_all")
