@@ -55,13 +55,15 @@ def time_of_day(hour: str | Column = "event_time") -> Column:
 
 
 def invalid_reason(user_id: str = "user_id", item_id: str = "item_id",
-                   time: str = "time") -> Column:
+                   time: str = "time", parsed: Column | None = None) -> Column:
     """Why a log row cannot be used, or null for a valid row.
 
     The first failing check wins: a null user, a null item, a null time,
     otherwise unreadable time text (empty and blank text included).
+    ``parsed`` is the already parsed event hour, when the caller has it.
     """
+    hour = parsed if parsed is not None else event_hour(time)
     return (F.when(F.col(user_id).isNull(), F.lit("null_user_id"))
             .when(F.col(item_id).isNull(), F.lit("null_item_id"))
             .when(F.col(time).isNull(), F.lit("null_time"))
-            .when(event_hour(time).isNull(), F.lit("bad_time")))
+            .when(hour.isNull(), F.lit("bad_time")))

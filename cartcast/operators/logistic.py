@@ -14,8 +14,8 @@ Each step is **one** aggregation over the rows: every row contributes its
 gradient (d + 1 sums) and Hessian (upper triangle) terms, combined map-side
 and reduced to a few dozen numbers; only the (d+1)x(d+1) solve runs on the
 driver.  Several fits (for example the five cross-validation fits) share each
-pass: rows carry a ``fit`` id and the per-fit coefficients are literals in the
-expression, so k fits cost one scan per step, not k.
+pass: rows carry a ``fit`` id and the per-fit coefficients are joined to
+them from a tiny broadcast table, so k fits cost one scan per step, not k.
 """
 
 from __future__ import annotations
@@ -67,20 +67,28 @@ class LogisticModel:
         return spark.createDataFrame(rows, "term string, coefficient double")
 
 
-def _pick(values: np.ndarray, fit_col: Column) -> Column:
-    """The per-fit value of one parameter: a literal array indexed by fit id."""
-    if len(values) == 1:
-        return F.lit(float(values[0]))
-    return F.element_at(F.array(*[F.lit(float(v)) for v in values]), fit_col + F.lit(1))
-
-
 def _step_aggregates(rows: DataFrame, features, beta: np.ndarray, label: str, weight: str):
-    """One pass: objective, gradient and Hessian sums per fit (without the penalty)."""
-    fit = F.col("fit")
+    """One pass: objective, gradient and Hessian sums per fit (without the penalty).
+
+    A global aggregate with one conditional sum per fit and term: partial
+    sums are combined inside each task and only one small row per task is
+    merged, so a step needs no shuffle stage.  The coefficients arrive as a
+    broadcast table of one row per fit (not as literals), so every step runs
+    the same generated code and Spark compiles it once.
+    """
+    spark = rows.sparkSession
+    d = beta.shape[1]
+    # One row per fit, built on the JVM side (no Python-side data source).
+    fit_id = F.col("id").cast("int")
+    coef = spark.range(beta.shape[0]).select(
+        fit_id.alias("fit"),
+        *[F.element_at(F.array(*[F.lit(float(v)) for v in beta[:, j]]), fit_id + F.lit(1))
+          .alias(f"_b{j}") for j in range(d)])
+    rows = rows.join(F.broadcast(coef), "fit")
     xs = [F.lit(1.0)] + [F.col(f).cast("double") for f in features]
-    margin = _pick(beta[:, 0], fit)
+    margin = F.col("_b0")
     for j, x in enumerate(xs[1:], start=1):
-        margin = margin + _pick(beta[:, j], fit) * x
+        margin = margin + F.col(f"_b{j}") * x
     rows = rows.select("fit", F.col(label).cast("double").alias("_y"),
                        F.col(weight).cast("double").alias("_w"),
                        *[x.alias(f"_x{j}") for j, x in enumerate(xs)],
@@ -89,12 +97,18 @@ def _step_aggregates(rows: DataFrame, features, beta: np.ndarray, label: str, we
     y, w, m = F.col("_y"), F.col("_w"), F.col("_m")
     loss = F.greatest(m, F.lit(0.0)) + F.log1p(F.exp(-F.abs(m))) - y * m
     d = len(xs)
-    aggs = [F.sum(w * loss).alias("f")]
-    aggs += [F.sum(w * (p - y) * F.col(f"_x{j}")).alias(f"g{j}") for j in range(d)]
-    aggs += [F.sum(w * p * (F.lit(1.0) - p) * F.col(f"_x{j}") * F.col(f"_x{k}")).alias(f"h{j}_{k}")
-             for j in range(d) for k in range(j, d)]
-    out = {r["fit"]: r for r in rows.groupBy("fit").agg(*aggs).collect()}
-    return out
+    terms = {"f": w * loss}
+    terms.update({f"g{j}": w * (p - y) * F.col(f"_x{j}") for j in range(d)})
+    terms.update({f"h{j}_{k}": w * p * (F.lit(1.0) - p) * F.col(f"_x{j}") * F.col(f"_x{k}")
+                  for j in range(d) for k in range(j, d)})
+    n_fits = beta.shape[0]
+    aggs = [F.count_if(F.col("fit") == F.lit(f)).alias(f"n__{f}") for f in range(n_fits)]
+    for f in range(n_fits):
+        in_fit = F.col("fit") == F.lit(f)
+        aggs += [F.sum(F.when(in_fit, expr)).alias(f"{name}__{f}") for name, expr in terms.items()]
+    row = rows.agg(*aggs).first()
+    return {f: {name: row[f"{name}__{f}"] for name in terms}
+            for f in range(n_fits) if row[f"n__{f}"]}
 
 
 def fit_logistic_many(rows: DataFrame, features, n_fits: int, label: str = "labels",
@@ -158,7 +172,7 @@ def fit_logistic_many(rows: DataFrame, features, n_fits: int, label: str = "labe
 def fit_logistic(train: DataFrame, features, label: str = "labels", weight: str | None = None,
                  l2: float = 1.0, max_iter: int = 50) -> LogisticModel:
     """One fit; unweighted when ``weight`` is None."""
-    rows = train.withColumn("fit", F.lit(0))
+    rows = train.withColumn("fit", F.lit(0).cast("int"))
     if weight is None:
         rows = rows.withColumn("_unit_weight", F.lit(1.0))
         weight = "_unit_weight"

@@ -13,14 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartcast.operators import audit
-from cartcast.operators.prepare import catalog_item_ids, quarantined_log, valid_log
+from cartcast.operators.prepare import catalog_item_ids
 from cartcast.plans.shop import ShopData
 from cartcast.plans.shop_sql import with_shop
 
 
 def scan_behavior_log(spark: SparkSession, folder: str) -> DataFrame:
     """Valid log rows with declared types, the event hour, its day and time of day."""
-    return valid_log(ShopData.from_folder(spark, folder).log)
+    return ShopData.from_folder(spark, folder).valid_log()
 
 
 SCAN_BEHAVIOR_LOG_SQL = with_shop("""
@@ -33,7 +33,7 @@ FROM valid_rows
 
 def quarantine_bad_log_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Invalid log rows, every column as read, with the reason they were set aside."""
-    return quarantined_log(ShopData.from_folder(spark, folder).log)
+    return ShopData.from_folder(spark, folder).quarantined_log()
 
 
 QUARANTINE_BAD_LOG_ROWS_SQL = with_shop("""
@@ -141,7 +141,8 @@ UNION ALL SELECT 'arrived_at', 'timestamp_ntz', count(*), count(arrived_at) FROM
 
 def late_arrivals_by_day(spark: SparkSession, folder: str) -> DataFrame:
     """Per event day: valid rows, late rows, rows arriving on a later date, largest delay."""
-    return audit.late_arrivals_by_day(ShopData.from_folder(spark, folder).log)
+    shop = ShopData.from_folder(spark, folder)
+    return audit.late_arrivals_by_day(shop.log, times=shop.times)
 
 
 LATE_ARRIVALS_BY_DAY_SQL = with_shop("""
@@ -155,7 +156,8 @@ FROM valid_rows GROUP BY 1
 
 def log_sorted_by_time(spark: SparkSession, folder: str) -> DataFrame:
     """Valid rows numbered in event-time order with explicit tie-breakers."""
-    return audit.log_sorted_by_time(ShopData.from_folder(spark, folder).log)
+    shop = ShopData.from_folder(spark, folder)
+    return audit.log_sorted_by_time(shop.log, shop.times)
 
 
 LOG_SORTED_BY_TIME_SQL = with_shop("""
@@ -168,4 +170,4 @@ FROM valid_rows
 
 def valid_row_total(spark: SparkSession, folder: str) -> int:
     """Number of valid log rows (a helper for laws in tests and reports)."""
-    return valid_log(ShopData.from_folder(spark, folder).log).select(F.lit(1)).count()
+    return ShopData.from_folder(spark, folder).valid_log().select(F.lit(1)).count()

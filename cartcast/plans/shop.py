@@ -2,7 +2,8 @@
 
 ``ShopData`` holds the inputs and derives the catalog log, the daily counts
 and the feature sets on demand.  All derived tables are lazy DataFrames; the
-only values computed eagerly are the first and last event day (two dates).
+only values computed eagerly are the first and last event day (two dates)
+and the small table of parsed time texts (see ``prepare.time_lookup``).
 """
 
 from __future__ import annotations
@@ -14,7 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartcast.operators import activity, features
-from cartcast.operators.prepare import catalog_log, day_bounds, valid_events
+from cartcast.operators.prepare import (catalog_log, day_bounds, time_lookup, valid_events,
+                                       valid_log, quarantined_log)
+from cartcast.session import freeze
 from cartcast.sources.tables import ShopTables
 
 
@@ -49,14 +52,25 @@ class ShopData:
         return self.tables.allowlist(self.spark)
 
     # -- derived tables ---------------------------------------------------
+    @cached_property
+    def times(self) -> DataFrame | None:
+        """Parsed event hour of each distinct time text (None if too many)."""
+        return time_lookup(self.log)
+
     @cached_property
     def catalog_log(self) -> DataFrame:
-        return catalog_log(self.log, self.catalog)
+        return catalog_log(self.log, self.catalog, self.times)
 
     @cached_property
     def bounds(self) -> tuple[dt.date | None, dt.date | None]:
         """(first, last) event day among valid log rows."""
-        return day_bounds(self.log)
+        return day_bounds(self.log, self.times)
+
+    def valid_log(self) -> DataFrame:
+        return valid_log(self.log, self.times)
+
+    def quarantined_log(self) -> DataFrame:
+        return quarantined_log(self.log, self.times)
 
     @property
     def first_day(self) -> dt.date:
@@ -74,8 +88,13 @@ class ShopData:
 
     @cached_property
     def daily_counts_all(self) -> DataFrame:
-        """Counts per (day, user, catalog item) for every user."""
-        return activity.daily_counts_all(self.catalog_log)
+        """Counts per (day, user, catalog item) for every user.
+
+        Frozen once (checkpointed to the shared folder when one is set): the
+        buyer list, the buyer filter and every feature table read this
+        aggregate instead of scanning the log again.
+        """
+        return freeze(activity.daily_counts_all(self.catalog_log))
 
     @cached_property
     def buyer_ids(self) -> DataFrame:
@@ -123,4 +142,4 @@ class ShopData:
         return features.last_day_rows(self.daily_counts, self.last_day)
 
     def valid_events(self) -> DataFrame:
-        return valid_events(self.log)
+        return valid_events(self.log, self.times)
