@@ -63,7 +63,7 @@ def cross_validate_logistic(folded: DataFrame, features, label: str = "labels",
     recall and F1 on that fold) and a fold -1 row with totals and means.
     """
     fits = F.filter(F.array(*[F.lit(i) for i in range(folds)]), lambda x: x != F.col("fold"))
-    rows = folded.withColumn("fit", F.explode(fits).cast("int"))
+    rows = folded.withColumn("fit", F.explode(fits.cast("array<int>")))
     if balanced:
         rows = rows.withColumn("_weight", _weight_column(_per_fit_weights(folded, label, folds), label))
     else:
