@@ -30,8 +30,9 @@ DAILY_COUNT_COLUMNS = ("time_day", "user_id", "item_id", "type_1", "type_2", "ty
 
 
 def write_table(df: DataFrame, path: str, fmt: str = "parquet", partition_by=None) -> None:
-    """Overwrite ``path`` with ``df`` (dynamic partition overwrite when partitioned)."""
-    writer = df.write.mode("overwrite").format(fmt)
+    """Replace everything at ``path`` with ``df`` (static overwrite, so the commit
+    leaves a ``_SUCCESS`` marker at the root even for partitioned tables)."""
+    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static").format(fmt)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(path)
