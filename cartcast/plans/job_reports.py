@@ -139,7 +139,7 @@ def incremental_daily_counts_merge(spark: SparkSession, folder: str) -> DataFram
     """Daily counts kept current by merging the log one arrival day at a time."""
     shop = ShopData.from_folder(spark, folder)
     out = fresh_location(spark, "incremental_daily_counts")
-    incremental.merge_by_arrival_day(spark, shop.log, shop.catalog, out)
+    incremental.merge_by_arrival_day(spark, shop.log, shop.catalog, out, times=shop.times)
     return incremental.stored_daily_counts(spark, out)
 
 

@@ -2,14 +2,17 @@
 
 Batches are the log rows of one calendar date of ``arrived_at``, oldest
 first.  Each batch's counts (valid rows on catalog items) are written as a
-delta table under ``deltas/arrival_day=<date>``; Spark's ``_SUCCESS`` marker
-records that the batch finished, so a restart skips finished batches and
-redoes (overwrites) an interrupted one.  The stored table is the sum of the
-deltas per (day, user, item): existing keys are increased, new keys inserted,
-and late rows add to their own event day.
-
-Because the log is stored in arrival order, the per-batch filter on
-``arrived_at`` skips most Parquet row groups by their min/max statistics.
+delta table under ``deltas/arrival_day=<date>``, and a marker under
+``_merged/<date>`` is written once the job that produced it has committed.  A
+restart skips marked days and redoes (overwrites) unmarked ones, so no batch
+is skipped or counted twice.  The stored table is the sum of the marked
+deltas per (day, user, item): existing keys are increased, new keys
+inserted, and late rows add to their own event day.
+
+When several days are pending (catching up after a pause), consecutive days
+are computed by one job, each still written to its own folder.  Because the
+log is stored in arrival order, the filter on ``arrived_at`` lets Parquet
+skip row groups outside the pending days by their min/max statistics.
 """
 
 from __future__ import annotations
@@ -17,12 +20,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartcast.operators.activity import COUNT_COLUMNS, daily_counts_all
-from cartcast.operators.prepare import catalog_log
+from cartcast.operators.activity import COUNT_COLUMNS, type_count_aggs
+from cartcast.operators.prepare import restrict_to_catalog, with_event_time
 from cartcast.plans.staging import path_exists
-from cartcast.sources.stage import write_table
 
 KEYS = ("time_day", "user_id", "item_id")
+SCHEMA = "time_day date, user_id bigint, item_id bigint, " + \
+    ", ".join(f"{c} bigint" for c in COUNT_COLUMNS)
 
 
 def arrival_days(log: DataFrame) -> list:
@@ -31,42 +35,80 @@ def arrival_days(log: DataFrame) -> list:
     return [r["d"] for r in rows if r["d"] is not None]
 
 
-def delta_path(out_dir: str, day) -> str:
-    return f"{out_dir.rstrip('/')}/deltas/arrival_day={day.isoformat()}"
+def _fs_path(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
-def merge_batch(spark: SparkSession, log: DataFrame, catalog: DataFrame, out_dir: str, day) -> bool:
-    """Merge one arrival day; False when it was already merged."""
-    target = delta_path(out_dir, day)
-    if path_exists(spark, f"{target}/_SUCCESS"):
-        return False
-    batch = log.filter(F.to_date("arrived_at") == F.lit(day))
-    write_table(daily_counts_all(catalog_log(batch, catalog)), target)
-    return True
+def marker_path(out_dir: str, day) -> str:
+    return f"{out_dir.rstrip('/')}/_merged/{day.isoformat()}"
 
 
-def merge_by_arrival_day(spark: SparkSession, log: DataFrame, catalog: DataFrame, out_dir: str,
-                         max_batches: int | None = None) -> list:
-    """Merge every unmerged arrival day in order; returns the days merged in this run.
+def merged_days(spark: SparkSession, out_dir: str) -> list[str]:
+    """Arrival days whose merge has committed, as ISO dates."""
+    root, fs = _fs_path(spark, f"{out_dir.rstrip('/')}/_merged")
+    if not fs.exists(root):
+        return []
+    return sorted(s.getPath().getName() for s in fs.listStatus(root))
+
+
+def _mark_merged(spark: SparkSession, out_dir: str, day) -> None:
+    path, fs = _fs_path(spark, marker_path(out_dir, day))
+    fs.create(path, True).close()
+
+
+def merge_batches(spark: SparkSession, log: DataFrame, catalog: DataFrame, out_dir: str,
+                  days, times: DataFrame | None = None) -> None:
+    """Merge the given arrival days with one Spark job.
 
-    ``max_batches`` stops after that many new batches (a run can be resumed).
+    Each day's counts go to its own ``arrival_day`` folder (dynamic partition
+    overwrite replaces just those folders); the days are marked merged only
+    after the job has committed, so a failure leaves them all pending.
+    """
+    days = list(days)
+    keyed = (log.withColumn("arrival_day", F.to_date("arrived_at"))
+             .filter(F.col("arrival_day").isin(*days))
+             .select("user_id", "item_id", "behavior_type", "time", "arrival_day")
+             .filter(F.col("user_id").isNotNull() & F.col("item_id").isNotNull()))
+    events = with_event_time(keyed, times).filter(F.col("event_time").isNotNull())
+    on_catalog = restrict_to_catalog(events, catalog)
+    counts = (on_catalog.groupBy("arrival_day", F.to_date("event_time").alias("time_day"),
+                                 "user_id", "item_id")
+              .agg(*type_count_aggs()))
+    (counts.repartition("arrival_day").write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("arrival_day")
+     .parquet(f"{out_dir.rstrip('/')}/deltas"))
+    for day in days:
+        _mark_merged(spark, out_dir, day)
+
+
+def merge_by_arrival_day(spark: SparkSession, log: DataFrame, catalog: DataFrame, out_dir: str,
+                         max_batches: int | None = None, days_per_job: int = 8,
+                         times: DataFrame | None = None) -> list:
+    """Merge every unmerged arrival day, oldest first; returns the days merged now.
+
+    A day is the unit of merging and of restart.  When several days are
+    pending, up to ``days_per_job`` consecutive days are computed by one job
+    instead of one scan each.  ``max_batches`` stops after that many new days
+    (a later run resumes).
     """
-    merged = []
-    for day in arrival_days(log):
-        if max_batches is not None and len(merged) >= max_batches:
-            break
-        if merge_batch(spark, log, catalog, out_dir, day):
-            merged.append(day)
-    return merged
+    done = set(merged_days(spark, out_dir))
+    pending = [d for d in arrival_days(log) if d.isoformat() not in done]
+    if max_batches is not None:
+        pending = pending[:max_batches]
+    for start in range(0, len(pending), days_per_job):
+        merge_batches(spark, log, catalog, out_dir, pending[start:start + days_per_job], times)
+    return pending
 
 
 def stored_daily_counts(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The table as merged so far: the per-key sum of every finished delta."""
+    """The table as merged so far: the per-key sum of every committed delta."""
     root = out_dir.rstrip("/")
-    if not path_exists(spark, f"{root}/deltas"):
-        schema = "time_day date, user_id bigint, item_id bigint, " + \
-            ", ".join(f"{c} bigint" for c in COUNT_COLUMNS)
-        return spark.createDataFrame([], schema)
+    days = merged_days(spark, out_dir)
+    if not days or not path_exists(spark, f"{root}/deltas"):
+        return spark.createDataFrame([], SCHEMA)
     deltas = (spark.read.option("basePath", f"{root}/deltas").parquet(f"{root}/deltas")
+              .filter(F.col("arrival_day").cast("string").isin(*days))
               .select(*KEYS, *COUNT_COLUMNS))
     return deltas.groupBy(*KEYS).agg(*[F.sum(c).alias(c) for c in COUNT_COLUMNS])
