@@ -145,6 +145,15 @@ def fit_logistic_many(rows: DataFrame, features, n_fits: int, label: str = "labe
                 current_obj[f] = r["f"] + 0.5 * l2 * float(beta[f] @ beta[f])
                 step = np.linalg.solve(h, g)
                 proposal[f] = beta[f] - step_scale[f] * step
+                # Newton converges quadratically: once a full step is this small
+                # the remaining error is about its square, so accept it without
+                # another pass over the rows.
+                if step_scale[f] == 1.0 and float(np.max(np.abs(step))) < 1e-7 * max(
+                        1.0, float(np.max(np.abs(beta[f])))):
+                    beta[f] = proposal[f]
+                    done[f] = True
+            if done.all():
+                break
             new_stats = _step_aggregates(rows, features, proposal, label, weight)
             for f in range(n_fits):
                 if done[f] or f not in new_stats:
