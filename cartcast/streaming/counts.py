@@ -81,7 +81,10 @@ def _finish(query: StreamingQuery, trigger) -> StreamingQuery:
 # -- daily counts ----------------------------------------------------------------
 
 def daily_changelog(out_dir: str) -> ChangeLog:
-    return ChangeLog(f"{out_dir.rstrip('/')}/daily_counts", DAILY_KEYS, COUNT_COLUMNS)
+    """Daily-count versions, stored as ``batch_id=N/time_day=D`` so a reader that
+    needs a few days prunes every other day's folders."""
+    return ChangeLog(f"{out_dir.rstrip('/')}/daily_counts", DAILY_KEYS, COUNT_COLUMNS,
+                     partition_by=["time_day"])
 
 
 def _daily_aggregate(stream: DataFrame, catalog: DataFrame) -> DataFrame:
