@@ -7,7 +7,10 @@ logistic model is the exact minimiser of its objective (see
 
 from __future__ import annotations
 
+import dataclasses
 import datetime as dt
+import functools
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
@@ -183,12 +186,44 @@ def _best_flags(values: list[float]) -> list[bool]:
     return [i == best for i in range(len(values))]
 
 
+def staged_cv_auc(folded: DataFrame, settings: trees.BoostedSettings, rounds: list[int],
+                  folds: int = evaluation.NUM_FOLDS, parallelism: int = 5) -> list[float]:
+    """Mean held-out exact AUC over the folds after each number of trees in ``rounds``.
+
+    Spark grows boosted trees in order with a per-round seed, so the first n
+    trees of a longer fit are exactly the n-tree model.  One fit per fold
+    with the largest count therefore scores every count: the held-out rows
+    get the running score after each listed round, and one grouped exact-AUC
+    pass gives every (fold, round) pair.  AUC is unchanged by the monotone
+    map from margin to probability.
+    """
+    top = max(rounds)
+
+    def fold_scores(fold: int) -> DataFrame:
+        train = folded.filter(F.col("fold") != F.lit(fold))
+        test = folded.filter(F.col("fold") == F.lit(fold))
+        model = trees.fit_classifier(dataclasses.replace(settings, trees=top).classifier(), train)
+        staged = trees.staged_scores(model, test, keep=["labels"])
+        pairs = F.array(*[F.struct(F.lit(r).alias("round"), F.col(f"score_{r}").alias("score"))
+                          for r in rounds if r <= len(model.trees)])
+        return staged.select(F.lit(fold).alias("fold"), "labels",
+                             F.explode(pairs).alias("p")).select("fold", "labels", "p.*")
+
+    with ThreadPoolExecutor(max_workers=parallelism) as pool:
+        parts = list(pool.map(fold_scores, range(folds)))
+    scored = functools.reduce(DataFrame.unionByName, parts)
+    aucs = evaluation.exact_auc(scored, "score", "labels", groups=["fold", "round"])
+    means = {r["round"]: r["mean_auc"]
+             for r in aucs.groupBy("round").agg(F.avg("auc").alias("mean_auc")).collect()}
+    return [float(means[r]) if means.get(r) is not None else float("nan") for r in rounds]
+
+
 def tune_tree_count(spark: SparkSession, folder: str) -> DataFrame:
     """Five-fold mean AUC of boosted trees with 20, 30, ..., 80 trees."""
     counts = list(range(20, 81, 10))
-    base = dict(max_depth=8, learning_rate=0.1, min_leaf=20, min_split=300,
-                feature_subset="sqrt", row_sample=0.8, seed=10)
-    aucs = _grid_search(_folded(spark, folder), [dict(base, trees=n) for n in counts])
+    settings = trees.BoostedSettings(max_depth=8, learning_rate=0.1, min_leaf=20, min_split=300,
+                                     feature_subset="sqrt", row_sample=0.8, seed=10)
+    aucs = staged_cv_auc(_folded(spark, folder), settings, counts)
     rows = [(n, a, b) for n, a, b in zip(counts, aucs, _best_flags(aucs))]
     return spark.createDataFrame(rows, "trees int, mean_auc double, best boolean")
 
