@@ -57,6 +57,21 @@ WHERE a.time_day + 3 BETWEEN (SELECT s + 3 FROM bounds) AND (SELECT l - 1 FROM b
 """)
 
 
+def test_set_range(spark: SparkSession, folder: str) -> DataFrame:
+    """Labelled rows of every target day from the fourth log day through the last,
+    stacked with ``target_day``: out-of-time evaluation over many days."""
+    shop = ShopData.from_folder(spark, folder)
+    return features.training_rows_range(shop.daily_counts, shop.first_day + 3 * DAY,
+                                        shop.last_day)
+
+
+TEST_SET_RANGE_SQL = with_shop(f"""
+SELECT a.time_day + 3 AS target_day, a.user_id, a.item_id, {FEATURE_SELECT}, {LABEL_SELECT}
+{candidate_join()}
+WHERE a.time_day + 3 BETWEEN (SELECT s + 3 FROM bounds) AND (SELECT l FROM bounds)
+""")
+
+
 def training_set_no_leak(spark: SparkSession, folder: str, target_day: dt.date | None = None,
                          buyers_before: dt.date | None = None) -> DataFrame:
     """The training set with buyers chosen only from purchases before a cut-off
