@@ -14,8 +14,8 @@ Each step is **one** aggregation over the rows: every row contributes its
 gradient (d + 1 sums) and Hessian (upper triangle) terms, combined map-side
 and reduced to a few dozen numbers; only the (d+1)x(d+1) solve runs on the
 driver.  Several fits (for example the five cross-validation fits) share each
-pass: rows carry a ``fit`` id and the per-fit coefficients are joined to
-them from a tiny broadcast table, so k fits cost one scan per step, not k.
+pass: rows carry a ``fit`` id and the per-fit coefficients are picked by it,
+so k fits cost one scan per step, not k.
 """
 
 from __future__ import annotations
@@ -72,23 +72,22 @@ def _step_aggregates(rows: DataFrame, features, beta: np.ndarray, label: str, we
 
     A global aggregate with one conditional sum per fit and term: partial
     sums are combined inside each task and only one small row per task is
-    merged, so a step needs no shuffle stage.  The coefficients arrive as a
-    broadcast table of one row per fit (not as literals), so every step runs
-    the same generated code and Spark compiles it once.
+    merged, so a step needs no shuffle stage.  The coefficients are literals in
+    the expression (one small array per term, indexed by the fit id), so a
+    step is a single job with no broadcast.
     """
-    spark = rows.sparkSession
     d = beta.shape[1]
-    # One row per fit, built on the JVM side (no Python-side data source).
-    fit_id = F.col("id").cast("int")
-    coef = spark.range(beta.shape[0]).select(
-        fit_id.alias("fit"),
-        *[F.element_at(F.array(*[F.lit(float(v)) for v in beta[:, j]]), fit_id + F.lit(1))
-          .alias(f"_b{j}") for j in range(d)])
-    rows = rows.join(F.broadcast(coef), "fit")
+
+    def coef(j: int) -> Column:
+        values = [F.lit(float(v)) for v in beta[:, j]]
+        if len(values) == 1:
+            return values[0]
+        return F.element_at(F.array(*values), F.col("fit") + F.lit(1))
+
     xs = [F.lit(1.0)] + [F.col(f).cast("double") for f in features]
-    margin = F.col("_b0")
+    margin = coef(0)
     for j, x in enumerate(xs[1:], start=1):
-        margin = margin + F.col(f"_b{j}") * x
+        margin = margin + coef(j) * x
     rows = rows.select("fit", F.col(label).cast("double").alias("_y"),
                        F.col(weight).cast("double").alias("_w"),
                        *[x.alias(f"_x{j}") for j, x in enumerate(xs)],

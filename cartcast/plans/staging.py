@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import json
 import logging
+import time
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -37,6 +38,7 @@ class StageRunner:
         self.out_dir = out_dir.rstrip("/")
         self.ran: list[str] = []
         self.skipped: list[str] = []
+        self.seconds: dict[str, float] = {}
 
     def path(self, name: str) -> str:
         return f"{self.out_dir}/{name}"
@@ -55,9 +57,11 @@ class StageRunner:
             self.skipped.append(name)
             log.info("stage %s already complete at %s", name, target)
         else:
+            started = time.perf_counter()
             write(build(), target)
+            self.seconds[name] = round(time.perf_counter() - started, 3)
             self.ran.append(name)
-            log.info("stage %s written to %s", name, target)
+            log.info("stage %s written to %s in %.1f s", name, target, self.seconds[name])
         return read(self.spark, target)
 
     def report(self, name: str, values: dict) -> dict:
