@@ -12,8 +12,6 @@ import datetime as dt
 import functools
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -152,33 +150,54 @@ def boosted_regressor_fit(spark: SparkSession, folder: str) -> DataFrame:
 
 # -- tuning -----------------------------------------------------------------
 
-def _grid_search(folded: DataFrame, candidates: list[dict], parallelism: int = 8) -> list[float]:
-    """Mean held-out exact AUC over the folds for each candidate setting.
+def _can_split(settings: trees.BoostedSettings, train_rows: int) -> bool:
+    """Whether any tree can split its root: each child needs ``minInstancesPerNode``
+    rows, so a node with fewer than twice that many is never split."""
+    return train_rows >= 2 * trees.min_instances(settings.min_leaf, settings.min_split)
 
-    Uses ``CrossValidator`` with the precomputed folds (``foldCol``) and an
-    exact AUC (``numBins=0``); candidates that map to the same Spark settings
-    are fitted once.
+
+def _grid_search(folded: DataFrame, candidates: list[dict], parallelism: int = 8,
+                 folds: int = evaluation.NUM_FOLDS) -> list[float]:
+    """Mean held-out exact AUC (ties half) over the folds for each candidate.
+
+    Each (candidate, fold) fit trains on the other folds and scores the held
+    out one; fits run concurrently from a small thread pool.  Candidates with
+    the same Spark settings are fitted once.  When the training rows of a
+    fold are too few for any split, every tree is a single leaf and the score
+    is constant, so that fold's AUC is 0.5 without fitting.  A fold without
+    both labels has no AUC and is left out of the mean.
     """
-    estimator = trees.BoostedSettings().classifier()
-    spark_params = [trees.BoostedSettings(**c).classifier().extractParamMap() for c in candidates]
-    keys, unique = [], []
-    for pm in spark_params:
-        sig = tuple(sorted((p.name, str(v)) for p, v in pm.items()))
-        if sig not in keys:
-            keys.append(sig)
-            unique.append({estimator.getParam(p.name): v for p, v in pm.items()})
-    grid = ParamGridBuilder().build()
-    grid = unique or grid
-    evaluator = BinaryClassificationEvaluator(rawPredictionCol="probability", labelCol="labels",
-                                              metricName="areaUnderROC", numBins=0)
-    cv = CrossValidator(estimator=estimator, estimatorParamMaps=grid, evaluator=evaluator,
-                        foldCol="fold", numFolds=evaluation.NUM_FOLDS,
-                        parallelism=parallelism, seed=10)
-    assembled = trees.assemble(folded).withColumn("fold", F.col("fold").cast("int"))
-    metrics = cv.fit(assembled).avgMetrics
-    by_sig = dict(zip(keys, metrics))
-    return [float(by_sig[tuple(sorted((p.name, str(v)) for p, v in pm.items()))])
-            for pm in spark_params]
+    settings = [trees.BoostedSettings(**c) for c in candidates]
+    signature = [tuple(sorted((p.name, str(v)) for p, v in s.classifier().extractParamMap().items()))
+                 for s in settings]
+    unique = list(dict.fromkeys(signature))
+    first = {sig: settings[signature.index(sig)] for sig in unique}
+    sizes = {r["fold"]: r["n"] for r in folded.groupBy("fold")
+             .agg(F.count(F.lit(1)).alias("n")).collect()}
+    total = sum(sizes.values())
+
+    def run(task) -> DataFrame:
+        k, fold = task
+        setting = first[unique[k]]
+        test = folded.filter(F.col("fold") == F.lit(fold))
+        if not _can_split(setting, total - sizes.get(fold, 0)):
+            scored = test.select("labels", F.lit(0.5).alias("probability"))
+        else:
+            train = folded.filter(F.col("fold") != F.lit(fold))
+            model = trees.fit_classifier(setting.classifier(), train)
+            scored = trees.score_classifier(model, test, keep=["labels"])
+        return scored.select(F.lit(k).alias("candidate"), F.lit(fold).alias("fold"),
+                             "labels", "probability")
+
+    tasks = [(k, fold) for k in range(len(unique)) for fold in range(folds)]
+    with ThreadPoolExecutor(max_workers=parallelism) as pool:
+        parts = list(pool.map(run, tasks))
+    scored = functools.reduce(DataFrame.unionByName, parts)
+    aucs = evaluation.exact_auc(scored, "probability", "labels", groups=["candidate", "fold"])
+    means = {r["candidate"]: r["mean_auc"]
+             for r in aucs.groupBy("candidate").agg(F.avg("auc").alias("mean_auc")).collect()}
+    return [float(means[unique.index(sig)]) if means.get(unique.index(sig)) is not None
+            else float("nan") for sig in signature]
 
 
 def _best_flags(values: list[float]) -> list[bool]:
