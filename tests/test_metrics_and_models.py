@@ -214,3 +214,10 @@ def test_grid_search_shortcut_agrees_with_a_real_fit(spark):
     model = trees.fit_classifier(trees.BoostedSettings(**large).classifier(), train)
     scores = {r["probability"] for r in trees.score_classifier(model, folded).collect()}
     assert len(scores) == 1
+
+
+def test_forest_trained_on_one_class_scores_zero(spark):
+    only_negative = _planted(spark, n=60).withColumn("labels", F.lit(0.0))
+    model = trees.fit_classifier(trees.forest(trees=3), only_negative)
+    rows = trees.score_classifier(model, only_negative, keep=["user_id"]).collect()
+    assert {(r["probability"], r["prediction"]) for r in rows} == {(0.0, 0)}
