@@ -1,4 +1,4 @@
-"""Scalar expressions for labels, fixed reference scores and ratios."""
+"""Scalar expressions for labels, fixed model-free scores and ratios."""
 
 from __future__ import annotations
 
