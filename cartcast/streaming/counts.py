@@ -103,7 +103,8 @@ def run_daily_counts(stream: DataFrame, catalog: DataFrame, out_dir: str, checkp
     """
     log = daily_changelog(out_dir)
     writer = (_daily_aggregate(stream, catalog).writeStream.outputMode("update")
-              .foreachBatch(lambda batch, batch_id: log.write_batch(batch, batch_id)))
+              .foreachBatch(lambda batch, batch_id: log.write_batch(batch, batch_id,
+                                                                    DAILY_SCHEMA)))
     return _finish(_start(writer, checkpoint, trigger), trigger)
 
 
@@ -150,7 +151,8 @@ def run_hourly_counts_with_cutoff(stream: DataFrame, catalog: DataFrame, out_dir
                .groupBy(*HOURLY_KEYS, "_wm").agg(*type_count_aggs())
                .drop("_wm"))
     writer = (counted.writeStream.outputMode("update")
-              .foreachBatch(lambda batch, batch_id: counts_log.write_batch(batch, batch_id)))
+              .foreachBatch(lambda batch, batch_id: counts_log.write_batch(batch, batch_id,
+                                                                           HOURLY_SCHEMA)))
     main = _start(writer, f"{checkpoint}/counts", trigger)
     _finish(side, trigger)
     return _finish(main, trigger)
@@ -181,7 +183,7 @@ def run_daily_features(stream: DataFrame, catalog: DataFrame, out_dir: str, chec
     log = daily_changelog(out_dir)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        log.write_batch(batch, batch_id)
+        log.write_batch(batch, batch_id, DAILY_SCHEMA)
         days = [r["time_day"] for r in batch.select("time_day").distinct().collect()]
         if not days:
             return

@@ -115,3 +115,17 @@ def test_streamed_daily_counts_survive_a_restart(spark, shop_folder, tmp_path):
         stream = counts.read_log_stream(spark, f"{landing}/*", max_files_per_trigger=1)
         counts.run_daily_counts(stream, shop.catalog, out, ckpt)
     assert _rows(counts.current_daily_counts(spark, out)) == _rows(shop.daily_counts_all)
+
+
+def test_change_log_snapshots_read_the_same_as_the_full_history(spark, tmp_path):
+    from cartcast.streaming.changelog import ChangeLog
+    schema = "k bigint, v bigint"
+    log = ChangeLog(str(tmp_path / "versions"), ["k"], ["v"], compact_every=2)
+    latest = {}
+    for batch_id in range(6):
+        # made-up versions: each batch updates a few keys with new totals
+        rows = [(k, batch_id * 10 + k) for k in range(batch_id % 3, 6, 2)]
+        latest.update(dict(rows))
+        log.write_batch(spark.createDataFrame(rows, schema), batch_id, schema)
+    assert log.latest_snapshot(spark) == 4
+    assert dict(map(tuple, log.current(spark, schema).collect())) == latest
