@@ -7,6 +7,7 @@ reordered file can never be read as ``user_id``.
 
 from __future__ import annotations
 
+import os
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -89,7 +90,7 @@ class ShopTables:
     @classmethod
     def in_folder(cls, folder: str, fmt: str = "parquet") -> "ShopTables":
         """The conventional layout: ``<folder>/<table>.<fmt>``."""
-        base = folder.rstrip("/")
+        base = os.fspath(folder).rstrip("/")
         return cls(f"{base}/behavior_log.{fmt}", f"{base}/item_catalog.{fmt}",
                    f"{base}/user_allowlist.{fmt}", fmt)
 
