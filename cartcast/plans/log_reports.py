@@ -10,7 +10,6 @@ plain SQL over views of those tables.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cartcast.operators import audit
 from cartcast.operators.prepare import catalog_item_ids
@@ -166,8 +165,3 @@ SELECT row_number() OVER (ORDER BY event_time, user_id, item_id,
        user_id, item_id, behavior_type, event_time, arrived_at
 FROM valid_rows
 """)
-
-
-def valid_row_total(spark: SparkSession, folder: str) -> int:
-    """Number of valid log rows (a helper for laws in tests and reports)."""
-    return ShopData.from_folder(spark, folder).valid_log().select(F.lit(1)).count()
