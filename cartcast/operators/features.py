@@ -162,10 +162,11 @@ def label_rate_by_day(daily: DataFrame, first_target: dt.date, last_target: dt.d
                       F.try_divide(positives.cast("double"), rows.cast("double")).alias("positive_rate"))
 
 
-def candidate_coverage(daily: DataFrame, first_target: dt.date, last_target: dt.date) -> DataFrame:
+def candidate_coverage(daily: DataFrame, first_target: dt.date, last_target: dt.date,
+                       lookback: int = LOOKBACK_DAYS) -> DataFrame:
     """Per target day: purchased pairs, candidates, purchased candidates and their share."""
     spark = daily.sparkSession
-    cands = (candidate_rows(daily, first_target, last_target)
+    cands = (candidate_rows(daily, first_target, last_target, lookback)
              .groupBy("target_day")
              .agg(F.count(F.lit(1)).alias("candidates"),
                   F.count_if(F.col("labels") > 0).alias("covered")))
@@ -182,3 +183,15 @@ def candidate_coverage(daily: DataFrame, first_target: dt.date, last_target: dt.
                       z("candidates").alias("candidates"), z("covered").alias("covered"),
                       F.try_divide(z("covered").cast("double"),
                                    z("purchased").cast("double")).alias("coverage"))
+
+
+def candidate_coverage_by_lookback(daily: DataFrame, first_target: dt.date, last_target: dt.date,
+                                   lookbacks=(1, 2, 3)) -> DataFrame:
+    """``candidate_coverage`` for each candidate rule "active on each of the last N
+    days", stacked with ``lookback``: the recall ceiling of each rule."""
+    parts = [candidate_coverage(daily, first_target, last_target, n)
+             .select(F.lit(n).alias("lookback"), "*") for n in lookbacks]
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out

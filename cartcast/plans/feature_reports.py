@@ -157,6 +157,14 @@ def label_rate_by_day(spark: SparkSession, folder: str) -> DataFrame:
     return features.label_rate_by_day(shop.daily_counts, shop.first_day + 3 * DAY, shop.last_day)
 
 
+def candidate_coverage_by_lookback(spark: SparkSession, folder: str) -> DataFrame:
+    """Coverage of each day's purchases by the rules "active on each of the last 1,
+    2 or 3 days", per target day from the fourth log day through the last."""
+    shop = ShopData.from_folder(spark, folder)
+    return features.candidate_coverage_by_lookback(shop.daily_counts, shop.first_day + 3 * DAY,
+                                                   shop.last_day)
+
+
 DAY_SPINE_CTE = """
 spine AS (
     SELECT CAST(range AS DATE) AS target_day

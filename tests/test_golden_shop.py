@@ -103,3 +103,13 @@ def test_no_leak_buyers_use_only_earlier_purchases(spark, shop_folder):
     rows = feature_reports.training_set_no_leak(spark, shop_folder).collect()
     # user 4 bought only on the last day, so with buyers chosen before 12-17 it is gone
     assert {(r["user_id"], r["item_id"]) for r in rows} == {(2, 10)}
+
+
+def test_coverage_by_lookback_contains_the_three_day_rule(spark, shop_folder):
+    by_rule = feature_reports.candidate_coverage_by_lookback(spark, shop_folder)
+    three = sorted(tuple(r)[1:] for r in by_rule.filter(F.col("lookback") == 3).collect())
+    plain = sorted(tuple(r) for r in feature_reports.candidate_coverage(spark, shop_folder).collect())
+    assert three == plain
+    for day in {r["target_day"] for r in by_rule.collect()}:
+        cands = {r["lookback"]: r["candidates"] for r in by_rule.collect() if r["target_day"] == day}
+        assert cands[1] >= cands[2] >= cands[3]
