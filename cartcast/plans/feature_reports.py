@@ -233,3 +233,37 @@ SELECT (SELECT count(*) FROM score_candidates) AS rows_before,
        (SELECT count(DISTINCT user_id) FROM scoring) AS users_after,
        CAST(8 AS BIGINT) AS columns
 """, SCORING_SET_CTE)
+
+
+COVERAGE_BY_LOOKBACK_CTES = DAY_SPINE_CTE + """,
+rules AS (SELECT * FROM (VALUES (1), (2), (3)) AS t(lookback)),
+by_rule AS (
+    SELECT 1 AS lookback, c.time_day + 1 AS target_day, coalesce(d.type_4, 0) > 0 AS bought
+    FROM daily c
+    LEFT JOIN daily d ON d.user_id = c.user_id AND d.item_id = c.item_id
+                     AND d.time_day = c.time_day + 1
+    UNION ALL
+    SELECT 2, c.time_day + 1, coalesce(d.type_4, 0) > 0
+    FROM daily b
+    JOIN daily c ON c.user_id = b.user_id AND c.item_id = b.item_id AND c.time_day = b.time_day + 1
+    LEFT JOIN daily d ON d.user_id = c.user_id AND d.item_id = c.item_id
+                     AND d.time_day = c.time_day + 1
+    UNION ALL
+    SELECT 3, target_day, bought FROM labelled
+),
+bought_pairs AS (
+    SELECT time_day AS target_day, count(*) AS purchased FROM daily WHERE type_4 > 0 GROUP BY 1
+)
+"""
+
+CANDIDATE_COVERAGE_BY_LOOKBACK_SQL = with_shop("""
+SELECT r.lookback, s.target_day, coalesce(p.purchased, 0) AS purchased,
+       count(c.target_day) AS candidates,
+       CAST(count(*) FILTER (WHERE c.bought) AS BIGINT) AS covered,
+       CASE WHEN coalesce(p.purchased, 0) = 0 THEN NULL
+            ELSE count(*) FILTER (WHERE c.bought) / p.purchased END AS coverage
+FROM rules r CROSS JOIN spine s
+LEFT JOIN bought_pairs p ON p.target_day = s.target_day
+LEFT JOIN by_rule c ON c.lookback = r.lookback AND c.target_day = s.target_day
+GROUP BY r.lookback, s.target_day, p.purchased
+""", COVERAGE_BY_LOOKBACK_CTES)
