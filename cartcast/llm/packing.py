@@ -21,10 +21,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartcast.llm.textbytes import runs, text_bytes
-from cartcast.llm.tokens import PieceTokenizer
+from cartcast.llm.tokens import piece_tokenizer
 
 # Examples waiting for a place in one task.
-WAITING = 512
+WAITING = 256
 _SEQUENCE_BITS = 33
 
 
@@ -129,7 +129,7 @@ def pack_texts(df: DataFrame, key: str, text: str, tokenizer_path: str, end_id:
                                   F.lit(0)).alias("prompt"))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer, packer = PieceTokenizer(tokenizer_path), Packer(limits)
+        tokenizer, packer = piece_tokenizer(tokenizer_path), Packer(limits)
         first_id = TaskContext.get().partitionId() << _SEQUENCE_BITS
 
         def rows(placed) -> pa.RecordBatch:
@@ -149,7 +149,7 @@ def pack_texts(df: DataFrame, key: str, text: str, tokenizer_path: str, end_id:
         for batch in batches:
             data, starts = text_bytes(batch.column("text"))
             keys, prompts = batch.column("key").to_pylist(), batch.column("prompt").to_numpy()
-            for lo, hi in runs(starts, 8 << 20):
+            for lo, hi in runs(starts, 2 << 20):
                 own = starts[lo:hi + 1]
                 ids, first = tokenizer.encode(data[own[0]:own[-1]], own - own[0])
                 texts = [np.append(ids[a:b], end_id).astype("<i4") for a, b in zip(first[:-1], first[1:])]

@@ -9,13 +9,15 @@ pieces that the process has not seen go to the tokenizer.
 
 from __future__ import annotations
 
+from functools import lru_cache
+
 import numpy as np
 from tokenizers import Tokenizer
 
 from cartcast.llm.textbytes import IS_SPACE, LOWER, expand, prefix_hashes, span_hashes
 
 # Known pieces are forgotten beyond this number, which only costs encoding them again.
-KNOWN_PIECES = 2_000_000
+KNOWN_PIECES = 1_500_000
 
 _LETTER = np.zeros(256, bool)
 _LETTER[97:123] = True
@@ -44,14 +46,15 @@ class PieceTokenizer:
         return np.fromiter((i for ids in found for i in ids), np.int32, int(count.sum())), count
 
     def _learn(self, hashes: np.ndarray, texts: list[str]) -> None:
+        """Add pieces by ascending hash."""
         if len(self.hashes) > KNOWN_PIECES:
             self._forget()
         ids, count = self._encode(texts)
         first = len(self.ids) + np.cumsum(count) - count
-        order = np.argsort(merged := np.concatenate([self.hashes, hashes]), kind="stable")
-        self.hashes = merged[order]
-        self.first = np.concatenate([self.first, first])[order]
-        self.count = np.concatenate([self.count, count])[order]
+        at = np.searchsorted(self.hashes, hashes)
+        self.hashes = np.insert(self.hashes, at, hashes)
+        self.first = np.insert(self.first, at, first)
+        self.count = np.insert(self.count, at, count)
         self.ids = np.concatenate([self.ids, ids])
 
     def encode(self, data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -87,3 +90,9 @@ class PieceTokenizer:
         ids = self.ids[expand(self.first[at], count)]
         before = np.concatenate([[0], np.cumsum(count)])
         return ids, before[np.searchsorted(begin, starts)]
+
+
+@lru_cache(maxsize=2)
+def piece_tokenizer(path: str) -> PieceTokenizer:
+    """The process's tokenizer of a file, with what it has learned in earlier tasks."""
+    return PieceTokenizer(path)
