@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartcast.llm import language_id, line_dedup, mixing, packing, toxicity
+from cartcast.llm import language_id, line_dedup, mixing, ngram_join, packing, substring_dedup, toxicity
 from cartcast.operators.ordering import with_position
 
 END_OF_TEXT = 1
@@ -69,3 +69,13 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     prototypes = language_id.learn_prototypes(docs.where(~held_out), "text", "lang")
     return language_id.identify(docs.select("doc_id", held_out.alias("held_out"), "text"), "text",
                                 prototypes).drop("text")
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share 85 % of their four-word shingles."""
+    return ngram_join.similar_documents(documents(spark, folder), "doc_id", "text", ngram_join.Similarity(4, 85))
+
+
+def deduplicated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What stays of every document without the passages of 50 bytes that earlier ones hold."""
+    return substring_dedup.drop_repeated_passages(documents(spark, folder), "doc_id", "text")
