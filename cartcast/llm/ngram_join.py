@@ -28,7 +28,7 @@ from cartcast.session import freeze
 # that share a cell look more frequent than they are, which changes speed, not results.
 FREQUENCY_BITS = 20
 # So are the sets to be compared: a false hit only moves a set that is not needed.
-FILTER_BITS = 24
+FILTER_BITS = 22
 # The suffix filter compares how n-grams spread over this many classes.
 CLASSES = 8
 
@@ -122,7 +122,7 @@ class NgramJoin:
         """(ngram, id, n, at) of sets that share an n-gram of their prefixes, and the group's first."""
         words, prefix = self.similarity.words, self.similarity.prefix
         frequency = _count_table(self.texts, lambda batches: (s[2] for s in _sets(batches, words)), 1 << FREQUENCY_BITS)
-        rarity = np.minimum(255, np.log2(frequency + 1) * 8).astype(np.uint64)  # steps of 9 %
+        rarity = np.minimum(255, np.log2(frequency + 1) * 8).astype(np.uint8)  # steps of 9 %
 
         def prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             seen: set[int] = set()

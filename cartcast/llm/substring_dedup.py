@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartcast.llm.suffix_sort import SuffixSorter
-from cartcast.llm.textbytes import expand, prefix_hashes, runs, span_hashes, text_bytes
+from cartcast.llm.textbytes import RUN_BYTES, expand, prefix_hashes, runs, span_hashes, text_bytes
 
 LENGTH = 50
 ANCHOR = 20
@@ -166,13 +166,30 @@ def shared_strings(table: pa.Table, hashes: pa.Table, parts: int) -> pa.Table:
 
 def repeated_spans(table: pa.Table) -> pa.Table:
     """Step 3: which of the strings around shared anchors stand in an earlier document."""
-    anchor, before = _joined(table, "anchor", "<u4").astype(np.int64), _joined(table, "before", "u1").astype(np.int64)
-    count, doc = _joined(table, "windows", "u1").astype(np.int64), _joined(table, "doc", "<i8")
-    row, start = _joined(table, "row", "<u4"), _joined(table, "start", "<u4").astype(np.int64)
+    names = {"anchor": "<u4", "before": "u1", "windows": "u1", "doc": "<i8", "row": "<u4", "start": "<u4"}
+    anchor, before, count, doc, row, start = (_joined(table, name, kind).astype(np.int64) for name, kind in names.items())
     blocks = np.repeat(table.column("block").to_numpy(), [len(a) // 4 for a in table.column("anchor").to_pylist()])
+    data, length = _joined(table, "bytes", "u1"), count + LENGTH - 1
+    offset = np.cumsum(length) - length
+    # Anchors are independent, so they are compared a few at a time, which bounds memory.
+    turns = len(data) // RUN_BYTES + 1
+    turn = anchor * 2654435761 % 2**32 * turns >> 32
+    found = []
+    for own in np.split(order := np.argsort(turn, kind="stable"), _group_starts(turn[order])[1:]):
+        at, begin, finish = _spans(anchor[own], before[own], count[own], doc[own], data[expand(offset[own], length[own])])
+        found.append((own[at], start[own[at]] + begin, start[own[at]] + finish))
+    at, begin, finish = (np.concatenate(x) for x in zip(*found))
+    by_block = np.argsort(blocks[at], kind="stable")
+    return _binary_rows(_SPANS, [(int(blocks[at[own[0]]]), row[at[own]].astype("<u4"), begin[own].astype("<u4"), finish[own].astype("<u4"))
+                                 for own in np.split(by_block, _group_starts(blocks[at[by_block]])[1:]) if len(own)])
+
+
+def _spans(anchor: np.ndarray, before: np.ndarray, count: np.ndarray, doc: np.ndarray,
+           data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(text, begin, end) of what earlier documents hold of the texts, which fill ``data``."""
     length = count + LENGTH - 1
     offset = np.cumsum(length) - length
-    sorter = SuffixSorter(_joined(table, "bytes", "u1"))
+    sorter = SuffixSorter(data)
     # Equal texts first: all but those of the smallest document go as a whole.
     order, found = sorter.sort(offset, length, (anchor << 16) | (before << 8) | count)
     opens = _group_starts(found)
@@ -181,7 +198,8 @@ def repeated_spans(table: pa.Table) -> pa.Table:
     later[order] = doc[order] > smallest[found]
     # Then texts that differ but share an anchor: compare their strings one by one.
     text = order[opens]
-    several = np.bincount(np.unique(anchor[text], return_inverse=True)[1])[np.unique(anchor[text], return_inverse=True)[1]] > 1
+    _, name, texts = np.unique(anchor[text], return_inverse=True, return_counts=True)
+    several = texts[name] > 1
     text, text_doc, text_class = text[several], smallest[several], np.flatnonzero(several)
     owner = np.repeat(np.arange(len(text)), count[text])
     shift = expand(np.zeros(len(text), np.int64), count[text])
@@ -203,12 +221,8 @@ def repeated_spans(table: pa.Table) -> pa.Table:
     spans = np.diff(first_span)[occurrence_class[keeps]]
     which = expand(first_span[occurrence_class[keeps]], spans)
     whole, partly = np.flatnonzero(later), np.repeat(keeps, spans)
-    all_rows = np.concatenate([whole, partly])
-    begin = np.concatenate([start[whole], start[partly] + span_from[which]])
-    finish = np.concatenate([start[whole] + length[whole], start[partly] + span_to[which]])
-    by_block = np.argsort(blocks[all_rows], kind="stable")
-    return _binary_rows(_SPANS, [(int(blocks[all_rows[own[0]]]), row[all_rows[own]], begin[own].astype("<u4"), finish[own].astype("<u4"))
-                                 for own in np.split(by_block, _group_starts(blocks[all_rows[by_block]])[1:]) if len(own)])
+    return (np.concatenate([whole, partly]), np.concatenate([np.zeros(len(whole), np.int64), span_from[which]]),
+            np.concatenate([length[whole], span_to[which]]))
 
 
 def cut_spans(table: pa.Table, spans: pa.Table, with_text: bool) -> pa.Table:

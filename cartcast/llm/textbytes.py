@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 
 # Texts are hashed in runs of about this many bytes, which bounds memory; a
 # single longer text makes a run of its own.
-RUN_BYTES = 1 << 20
+RUN_BYTES = 1 << 19
 
 _rng = np.random.default_rng(20240607)
 BYTE_VALUES = _rng.integers(1, 2**64, 256, dtype=np.uint64, endpoint=False) | np.uint64(1)
