@@ -5,9 +5,10 @@ and two documents as similar as asked for share one among their first few.
 Documents meet on these; lengths, positions and the spread of the rest of the
 n-grams rule out most pairs, and what is left is compared in full, once a pair.
 
-Documents with equal n-gram sets count as one.  In a group that shares an n-gram, all are
-compared with its first member; after that only pairs that are not yet
-connected are looked at, so a group of near copies costs in proportion to its size.
+Documents with equal n-gram sets count as one.  In a group that shares an
+n-gram, each is first compared with its neighbours in size; after that only pairs
+that are not yet connected are looked at, so a group of near copies costs about in
+proportion to its size.
 """
 
 from __future__ import annotations
@@ -31,6 +32,8 @@ FREQUENCY_BITS = 20
 FILTER_BITS = 22
 # The suffix filter compares how n-grams spread over this many classes.
 CLASSES = 8
+# Members of a group that each member is compared with at first.
+NEIGHBOURS = 8
 
 
 @dataclass(frozen=True)
@@ -119,7 +122,7 @@ class NgramJoin:
             F.min("key").alias("key"), F.first("n").alias("n"), F.first("classes").alias("classes"))
 
     def _shared_prefixes(self) -> DataFrame:
-        """(ngram, id, n, at) of sets that share an n-gram of their prefixes, and the group's first."""
+        """(ngram, id, n, at, seat, near) of sets that share an n-gram of their prefixes."""
         words, prefix = self.similarity.words, self.similarity.prefix
         frequency = _count_table(self.texts, lambda batches: (s[2] for s in _sets(batches, words)), 1 << FREQUENCY_BITS)
         rarity = np.minimum(255, np.log2(frequency + 1) * 8).astype(np.uint8)  # steps of 9 %
@@ -144,38 +147,51 @@ class NgramJoin:
                      pa.array(size[owner].astype(np.int32)), pa.array(at.astype(np.int32))], ["ngram", "id", "n", "at"])
 
         def shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            """Keep n-grams that two sets have; rows come by n-gram, size and id."""
-            head = last = None  # the group's first row and the last row, which may wait for a partner
-            waits = False
+            """Keep n-grams that two sets have, and find each row's neighbours; rows come by
+            n-gram, size and id.  The last row waits for the next batch."""
+            rows, done = np.zeros((0, 5), np.int64), 0
             for batch in batches:
-                rows = np.stack([c.to_numpy().astype(np.int64) for c in batch.columns], 1)
-                if last is not None:
-                    rows = np.concatenate([last[None], rows])
-                distinct = np.ones(len(rows), bool)
-                distinct[1:] = (rows[1:, :2] != rows[:-1, :2]).any(1)
-                rows = rows[distinct]
-                opens = np.ones(len(rows), bool)
-                opens[1:] = rows[1:, 0] != rows[:-1, 0]
-                group = np.cumsum(opens) - 1
-                heads = rows[opens]
-                if head is not None and heads[0, 0] == head[0]:
-                    heads[0] = head
-                more = np.zeros(len(rows), bool)
-                more[:-1] |= ~opens[1:]
-                more[1:] |= ~opens[1:]
-                if last is not None and not waits:
-                    more[0] = False  # it went out with the batch before
-                out = np.hstack([rows, heads[group][:, 1:]])[more]
-                joined = len(rows) > 1 and not opens[-1]
-                waits = not joined and (len(rows) > 1 or last is None or waits)
-                head, last = heads[-1], rows[-1]
-                yield pa.RecordBatch.from_arrays([pa.array(out[:, i], kind) for i, kind in enumerate(kinds)], names)
-
-        names = ["ngram", "id", "n", "at", "first_id", "first_n", "first_at"]
-        kinds = [pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.int64(), pa.int32(), pa.int32()]
+                new = np.stack([c.to_numpy().astype(np.int64) for c in batch.columns] + [np.zeros(len(batch), np.int64)], 1)
+                rows = np.concatenate([rows, new])
+                repeats = np.zeros(len(rows), bool)
+                repeats[1:] = (rows[1:, :2] == rows[:-1, :2]).all(1)
+                rows = rows[~repeats]
+                yield neighbours(rows, done, len(rows) - 1)
+                done = min(NEIGHBOURS, len(rows) - 1)
+                rows = rows[-done - 1:]
+            if len(rows):
+                yield neighbours(rows, done, len(rows))
+
+        def neighbours(rows: np.ndarray, begin: int, end: int) -> pa.RecordBatch:
+            """Rows begin to end that share their n-gram, with the ids of similar-sized rows just before."""
+            ngram, ids, n, at, seat = rows.T  # seat: the row's number in its group
+            opens = np.ones(len(rows), bool)
+            opens[1:] = ngram[1:] != ngram[:-1]
+            first = np.maximum.accumulate(np.where(opens, np.arange(len(rows)), 0))
+            seat[:] = np.arange(len(rows)) - first + seat[first]
+            mine = np.arange(begin, end)
+            partner = mine[:, None] - np.arange(1, NEIGHBOURS + 1)
+            near = (partner >= first[mine][:, None]) & possible(n[mine][:, None], at[mine][:, None], n[partner], at[partner])
+            together = np.zeros(len(rows), bool)
+            together[1:] = ~opens[1:]
+            together[:-1] |= ~opens[1:]
+            keep = together[mine] | (seat[mine] > 0)
+            counts = np.concatenate([[0], np.cumsum(near[keep].sum(1))])
+            return pa.RecordBatch.from_arrays(
+                [pa.array(ngram[mine][keep]), pa.array(ids[mine][keep]), pa.array(n[mine][keep].astype(np.int32)),
+                 pa.array(at[mine][keep].astype(np.int32)), pa.array(seat[mine][keep]),
+                 ragged(ids[partner][keep][near[keep]], counts, pa.int64())], ["ngram", "id", "n", "at", "seat", "near"])
+
+        percent = self.similarity.percent
+
+        def possible(n: np.ndarray, at: np.ndarray, other_n: np.ndarray, other_at: np.ndarray) -> np.ndarray:
+            """Length and positional filter, as _possible."""
+            return ((np.minimum(n, other_n) * 100 >= np.maximum(n, other_n) * percent)
+                    & (np.minimum(n - at, other_n - other_at) * (100 + percent) >= (n + other_n) * percent))
+
         rows = self.texts.mapInArrow(prefixes, "ngram bigint, id bigint, n int, at int")
         return freeze(rows.repartition("ngram").sortWithinPartitions("ngram", "n", "id").mapInArrow(
-            shared, "ngram bigint, id bigint, n int, at int, first_id bigint, first_n int, first_at int"))
+            shared, "ngram bigint, id bigint, n int, at int, seat bigint, near array<bigint>"))
 
     def _possible(self, n: str, at: str, other_n: str, other_at: str) -> Column:
         """Length and positional filter at the first n-gram that two sets share."""
@@ -219,17 +235,20 @@ class NgramJoin:
     def links(self) -> DataFrame:
         """(a, b): links between set ids that connect all similar documents."""
         rows = self._shared_prefixes()
-        first = rows.where((F.col("id") != F.col("first_id")) & self._possible("n", "at", "first_n", "first_at"))
-        links = self._verified(first.select(F.least("id", "first_id").alias("a"), F.greatest("id", "first_id").alias("b")))
+        near = rows.select("id", F.explode("near").alias("other"))
+        links = self._verified(near.select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")))
         parts = connected_components(links)
-        rows = (rows.where("id != first_id").select("ngram", "id", "n", "at")
+        large = rows.where(F.col("seat") == NEIGHBOURS + 1).select("ngram")
+        rows = (rows.drop("near").join(large, "ngram", "left_semi")
                 .join(parts.withColumnRenamed("node", "id"), "id", "left")
                 .withColumn("part", F.coalesce("component", "id")).drop("component"))
         open_groups = rows.groupBy("ngram").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low != high")
-        rows = freeze(rows.join(open_groups.select("ngram"), "ngram", "left_semi"))
-        other = rows.toDF("ngram", "other_id", "other_n", "other_at", "other_part")
-        rest = rows.join(other, "ngram").where((F.col("id") < F.col("other_id")) & (F.col("part") != F.col("other_part"))
-                                               & self._possible("n", "at", "other_n", "other_at"))
+        rows = freeze(rows.join(open_groups.select("ngram"), "ngram", "left_semi").select("ngram", "id", "n", "at", "seat", "part"))
+        other = rows.toDF("ngram", "other_id", "other_n", "other_at", "other_seat", "other_part")
+        rest = rows.join(other, "ngram").where(
+            (F.col("seat") + NEIGHBOURS < F.col("other_seat")) & (F.col("part") != F.col("other_part"))
+            & self._possible("n", "at", "other_n", "other_at"))
+        rest = rest.select(F.least("id", "other_id").alias("id"), F.greatest("id", "other_id").alias("other_id"))
         return links.union(self._verified(rest.select(F.col("id").alias("a"), F.col("other_id").alias("b"))))
 
 

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartcast.llm import language_id, line_dedup, mixing, ngram_join, packing, substring_dedup, toxicity
+from cartcast.llm import embedding_links, language_id, line_dedup, mixing, ngram_join, packing, substring_dedup, toxicity
 from cartcast.operators.ordering import with_position
 
 END_OF_TEXT = 1
@@ -79,3 +79,8 @@ def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
 def deduplicated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What stays of every document without the passages of 50 bytes that earlier ones hold."""
     return substring_dedup.drop_repeated_passages(documents(spark, folder), "doc_id", "text")
+
+
+def embedding_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of embeddings that are nearly the same (cosine of at least 0.95)."""
+    return embedding_links.link_embeddings(spark.read.parquet(f"{folder}/embeddings.parquet"), "vec_id", "embedding")

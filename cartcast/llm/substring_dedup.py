@@ -6,7 +6,8 @@ comparing where anchors agree:
 
 1. Documents are dealt into blocks.  A block sends the hashes of its anchors, a few
    bytes for every 16 bytes of text, to find those that other blocks have too.
-2. Around each shared anchor it sends the short text that its strings cover.
+2. Around each shared anchor it sends the short text that its strings cover, unless an earlier
+   document of the same block has the same.
 3. These texts are sorted as suffixes (see ``suffix_sort``), equal strings get their
    smallest document id, and what later documents repeat goes back as spans.
 4. The block cuts the spans out of its documents.
@@ -83,6 +84,32 @@ class _Block:
         text = text.take(pa.array(order)) if isinstance(text, pa.Array) else pa.concat_arrays(text.chunks).take(pa.array(order))
         self.data, self.starts = text_bytes(text)
 
+    def all_strings(self) -> tuple[np.ndarray, ...]:
+        """The output of ``strings`` in one piece, and which texts around anchors the block itself
+        holds in a document with a smaller id; equal hashes are confirmed by the bytes."""
+        found = [(*run, self._text_hashes(run[2], run[3])) for run in self.strings()]
+        if not found:
+            return (*(np.zeros(0, np.int64),) * 5, np.zeros(0, bool))
+        hashes, anchor, first, count, row, text = (np.concatenate(x) for x in zip(*found))
+        order = np.lexsort((row, text))  # rows are in order of their ids
+        opens = _group_starts(text[order])
+        size = np.diff(np.append(opens, len(order)))
+        earliest = np.repeat(order[opens], size)
+        later = np.flatnonzero((self.ids[row[order]] > self.ids[row[earliest]]) & (count[order] == count[earliest]))
+        repeats = np.zeros(len(row), bool)
+        for lo in range(0, len(later), 1 << 13):
+            part = later[lo:lo + (1 << 13)]
+            length = count[order[part]] + LENGTH - 1
+            differ = self.data[expand(first[order[part]], length)] != self.data[expand(first[earliest[part]], length)]
+            repeats[order[part]] = ~np.logical_or.reduceat(differ, np.cumsum(length) - length)
+        return hashes, anchor, first, count, row, repeats
+
+    def _text_hashes(self, first: np.ndarray, count: np.ndarray) -> np.ndarray:
+        if not len(first):
+            return np.zeros(0, np.uint64)
+        base, end = first[0], first[-1] + count[-1] + LENGTH - 1
+        return span_hashes(prefix_hashes(self.data[base:end]), first - base, first - base + count + LENGTH - 1)
+
     def strings(self) -> Iterator[tuple[np.ndarray, ...]]:
         """(hash, anchor, first string, strings, row) in runs, by position in the block's bytes."""
         for lo, hi in runs(self.starts):
@@ -140,10 +167,9 @@ def shared_strings(table: pa.Table, hashes: pa.Table, parts: int) -> pa.Table:
         counts = [len(h) // 4 for h in hashes.column("hashes").to_pylist()]
         elsewhere = np.unique(np.repeat(hashes.column("part").to_numpy().astype(np.uint64), counts) << np.uint64(32)
                               | _joined(hashes, "hashes", "<u4").astype(np.uint64))
-    found = [np.concatenate(x) for x in zip(*block.strings())]
-    if not found:
+    anchors, anchor, first, count, row, repeats = block.all_strings()
+    if not len(row):
         return _binary_rows(_STRINGS, [])
-    anchors, anchor, first, count, row = found
     key = _part(anchors, parts).astype(np.uint64) << np.uint64(32) | anchors.astype("<u4").astype(np.uint64)
     order = np.argsort(key, kind="stable")
     groups = _group_starts(key[order])
@@ -151,6 +177,7 @@ def shared_strings(table: pa.Table, hashes: pa.Table, parts: int) -> pa.Table:
     mixed = np.maximum.reduceat(row[order], groups) != np.minimum.reduceat(row[order], groups) if len(groups) else groups
     wanted = np.isin(key[order[groups]], elsewhere) | mixed
     chosen = order[np.repeat(wanted, size)]
+    chosen = chosen[~repeats[chosen]]
     if not len(chosen):
         return _binary_rows(_STRINGS, [])
     part = (key[chosen] >> np.uint64(32)).astype(np.int64)
@@ -230,8 +257,11 @@ def cut_spans(table: pa.Table, spans: pa.Table, with_text: bool) -> pa.Table:
     block = _Block(table)
     row = _joined(spans, "row", "<u4").astype(np.int64)
     size = len(block.data) + 1
-    edges = (np.bincount(block.starts[row] + _joined(spans, "begin", "<u4"), minlength=size)
-             - np.bincount(block.starts[row] + _joined(spans, "finish", "<u4"), minlength=size))
+    _, _, first, count, _, repeats = block.all_strings()
+    first, count = first[repeats], count[repeats]
+    begin = np.concatenate([first, block.starts[row] + _joined(spans, "begin", "<u4")])
+    finish = np.concatenate([first + count + LENGTH - 1, block.starts[row] + _joined(spans, "finish", "<u4")])
+    edges = np.bincount(begin, minlength=size) - np.bincount(finish, minlength=size)
     gone = np.cumsum(edges)[:-1] > 0
     begins = gone.copy()
     begins[1:] &= ~gone[:-1]
