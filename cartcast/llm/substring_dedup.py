@@ -32,7 +32,7 @@ LENGTH = 50
 ANCHOR = 20
 WINDOW = LENGTH - ANCHOR + 1
 # Text in a block, about.
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 8 << 20
 
 _BLOCK = "block int, doc_id bigint, tie bigint, text string"
 _HASHES = "part int, block int, hashes binary"
