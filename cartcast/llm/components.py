@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartcast.session import freeze
+from cartcast.llm.storage import freeze
 
 
 def connected_components(links: DataFrame) -> DataFrame:

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartcast.llm.components import connected_components
-from cartcast.session import freeze
+from cartcast.llm.storage import freeze
 
 # Vectors of a cell, about; a cell is the unit that tasks compare.
 CELL_ROWS = 4096

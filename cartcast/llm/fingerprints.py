@@ -22,6 +22,8 @@ from cartcast.llm.textbytes import mix, text_shingles
 SHINGLE_WORDS = 5
 BIN_BITS = 9
 BINS = 1 << BIN_BITS
+# Texts whose bins are held at a time.
+ROWS = 2048
 _NOTHING = np.uint64(2**64 - 1)
 _DIGITS = np.frombuffer(b"0123456789abcdef", np.uint8)
 
@@ -62,9 +64,13 @@ def fingerprint(text: Column) -> Column:
     @F.arrow_udf("string")
     def digits(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for column in texts:
-            values, some = fingerprint_digits(column)
-            offsets = np.concatenate([[0], np.cumsum(some * BINS)]).astype(np.int32)
-            yield pa.StringArray.from_buffers(len(column), pa.py_buffer(offsets), pa.py_buffer(_DIGITS[values[some]].tobytes()))
+            parts = [pa.array([], pa.string())]
+            for lo in range(0, len(column), ROWS):
+                values, some = fingerprint_digits(column.slice(lo, ROWS))
+                offsets = np.concatenate([[0], np.cumsum(some * BINS)]).astype(np.int32)
+                parts.append(pa.StringArray.from_buffers(len(some), pa.py_buffer(offsets),
+                                                         pa.py_buffer(_DIGITS[values[some]].tobytes())))
+            yield pa.concat_arrays(parts)
 
     return digits(text)
 

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartcast.llm.textbytes import IS_SPACE, mix, prefix_hashes, runs, shingle_hashes, span_hashes, text_bytes
-from cartcast.session import freeze
+from cartcast.llm.storage import freeze
 
 WINDOW_LINES = 3
 

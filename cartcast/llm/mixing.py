@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cartcast.session import freeze
+from cartcast.llm.storage import freeze
 
 WORD = r"[^\x20\x09-\x0D]+"
 # Groups of a source: size classes (eight to a doubling) times this many hash parts.

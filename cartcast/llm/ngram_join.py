@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from cartcast.llm.components import connected_components
 from cartcast.llm.textbytes import mix, ragged, text_shingles
-from cartcast.session import freeze
+from cartcast.llm.storage import freeze
 
 # N-gram frequencies are counted in a table of this many cells, whatever the corpus.  N-grams
 # that share a cell look more frequent than they are, which changes speed, not results.
