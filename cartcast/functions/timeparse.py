@@ -13,7 +13,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Exact shape of a readable event hour after trimming.
-EVENT_HOUR_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}$"
+EVENT_HOUR_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}\z"
 # Characters stripped from both ends before parsing: space and tab only.
 TRIM_CHARACTERS = " \t"
 
