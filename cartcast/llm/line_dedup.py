@@ -29,7 +29,7 @@ def _windows(data: np.ndarray, starts: np.ndarray, size: int) -> tuple[np.ndarra
     border[starts] = True
     border[1:] |= feed
     begin = np.flatnonzero(border[:-1])
-    end = np.append(begin[1:], len(data))
+    end = np.append(begin, len(data))[1:]
     end = end - ((end > begin) & feed[end - 1])
     inked = np.concatenate([[0], np.cumsum(~IS_SPACE[data])])
     full = inked[end] > inked[begin]
