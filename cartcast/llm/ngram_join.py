@@ -30,8 +30,8 @@ from cartcast.llm.storage import freeze
 FREQUENCY_BITS = 20
 # So are the sets to be compared: a false hit only moves a set that is not needed.
 FILTER_BITS = 22
-# The suffix filter compares how n-grams spread over this many classes.
-CLASSES = 8
+# The suffix filter knows, for this many classes of n-grams, whether a set has an odd number of them.
+CLASSES = 256
 # Members of a group that each member is compared with at first.
 NEIGHBOURS = 8
 
@@ -113,13 +113,14 @@ class NgramJoin:
             for keys, owner, hashes, first, ids in _sets(batches, words):
                 classes = np.bincount(owner * CLASSES + (hashes % np.uint64(CLASSES)).astype(np.int64),
                                       minlength=len(keys) * CLASSES)
+                odd = np.packbits((classes & 1).astype(bool)).view(np.int64)
                 yield pa.RecordBatch.from_arrays(
                     [keys, pa.array(np.diff(first)), pa.array(ids.view(np.int64)),
-                     ragged(classes, np.arange(len(keys) + 1) * CLASSES, pa.int32())], ["key", "n", "id", "classes"])
+                     ragged(odd, np.arange(len(keys) + 1) * (CLASSES // 64), pa.int64())], ["key", "n", "id", "odd"])
 
-        self.documents = freeze(self.texts.mapInArrow(described, "key bigint, n bigint, id bigint, classes array<int>"))
+        self.documents = freeze(self.texts.mapInArrow(described, "key bigint, n bigint, id bigint, odd array<bigint>"))
         self.sets = self.documents.where("n > 0").groupBy("id").agg(
-            F.min("key").alias("key"), F.first("n").alias("n"), F.first("classes").alias("classes"))
+            F.min("key").alias("key"), F.first("n").alias("n"), F.first("odd").alias("odd"))
 
     def _shared_prefixes(self) -> DataFrame:
         """(ngram, id, n, at, seat, near) of sets that share an n-gram of their prefixes."""
@@ -148,7 +149,8 @@ class NgramJoin:
 
         def shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             """Keep n-grams that two sets have, and find each row's neighbours; rows come by
-            n-gram, size and id.  The last row waits for the next batch."""
+            n-gram and size, and else in an order of the n-gram's own, so that near copies meet
+            other partners at each n-gram they share.  The last row waits for the next batch."""
             rows, done = np.zeros((0, 5), np.int64), 0
             for batch in batches:
                 new = np.stack([c.to_numpy().astype(np.int64) for c in batch.columns] + [np.zeros(len(batch), np.int64)], 1)
@@ -163,7 +165,7 @@ class NgramJoin:
                 yield neighbours(rows, done, len(rows))
 
         def neighbours(rows: np.ndarray, begin: int, end: int) -> pa.RecordBatch:
-            """Rows begin to end that share their n-gram, with the ids of similar-sized rows just before."""
+            """Rows begin to end that share their n-gram, with the ids of possible partners just before."""
             ngram, ids, n, at, seat = rows.T  # seat: the row's number in its group
             opens = np.ones(len(rows), bool)
             opens[1:] = ngram[1:] != ngram[:-1]
@@ -190,7 +192,7 @@ class NgramJoin:
                     & (np.minimum(n - at, other_n - other_at) * (100 + percent) >= (n + other_n) * percent))
 
         rows = self.texts.mapInArrow(prefixes, "ngram bigint, id bigint, n int, at int")
-        return freeze(rows.repartition("ngram").sortWithinPartitions("ngram", "n", "id").mapInArrow(
+        return freeze(rows.repartition("ngram").sortWithinPartitions("ngram", "n", F.xxhash64("ngram", "id"), "id").mapInArrow(
             shared, "ngram bigint, id bigint, n int, at int, seat bigint, near array<bigint>"))
 
     def _possible(self, n: str, at: str, other_n: str, other_at: str) -> Column:
@@ -201,15 +203,19 @@ class NgramJoin:
         return ((F.least(a, b) * 100 >= F.greatest(a, b) * percent)
                 & (rest * (100 + percent) >= self.similarity.least_shared(a, b)))
 
+    def _alike(self, n: str, odd: str, other_n: str, other_odd: str) -> Column:
+        """Suffix filter: each class that is odd in one set only holds an n-gram that the other lacks."""
+        apart = sum((F.bit_count(F.col(odd)[i].bitwiseXOR(F.col(other_odd)[i])) for i in range(CLASSES // 64)), F.lit(0))
+        a, b = F.col(n), F.col(other_n)
+        return (a + b - apart) * (100 + self.similarity.percent) >= 2 * self.similarity.least_shared(a, b)
+
     def _verified(self, pairs: DataFrame) -> DataFrame:
         """The pairs (a, b) of set ids that are similar, each compared once."""
-        facts = self.sets.select("id", "n", "classes")
-        pairs = (pairs.distinct().join(facts.toDF("a", "n_a", "classes_a"), "a").join(facts.toDF("b", "n_b", "classes_b"), "b"))
-        # Suffix filter: at least this many n-grams are in only one of the sets.
-        apart = F.aggregate(F.zip_with("classes_a", "classes_b", lambda x, y: F.abs(x - y)), F.lit(0), lambda s, x: s + x)
+        facts = self.sets.select("id", "n", "odd")
+        pairs = (pairs.distinct().join(facts.toDF("a", "n_a", "odd_a"), "a").join(facts.toDF("b", "n_b", "odd_b"), "b"))
         needed = self.similarity.least_shared(F.col("n_a"), F.col("n_b"))
         share = 100 + self.similarity.percent
-        pairs = freeze(pairs.where((F.col("n_a") + F.col("n_b") - apart) * share >= 2 * needed).select("a", "b", "n_a", "n_b"))
+        pairs = freeze(pairs.where(self._alike("n_a", "odd_a", "n_b", "odd_b")).select("a", "b", "n_a", "n_b"))
         wanted = pairs.select("a").union(pairs.select("b")).distinct()
         hits = _count_table(wanted, lambda batches: (mix(b.column(0).to_numpy().view(np.uint64)) for b in batches),
                             1 << FILTER_BITS)
@@ -243,11 +249,12 @@ class NgramJoin:
                 .join(parts.withColumnRenamed("node", "id"), "id", "left")
                 .withColumn("part", F.coalesce("component", "id")).drop("component"))
         open_groups = rows.groupBy("ngram").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low != high")
-        rows = freeze(rows.join(open_groups.select("ngram"), "ngram", "left_semi").select("ngram", "id", "n", "at", "seat", "part"))
-        other = rows.toDF("ngram", "other_id", "other_n", "other_at", "other_seat", "other_part")
+        rows = rows.join(open_groups.select("ngram"), "ngram", "left_semi").join(self.sets.select("id", "odd"), "id")
+        rows = freeze(rows.select("ngram", "id", "n", "at", "seat", "part", "odd"))
+        other = rows.toDF("ngram", "other_id", "other_n", "other_at", "other_seat", "other_part", "other_odd")
         rest = rows.join(other, "ngram").where(
             (F.col("seat") + NEIGHBOURS < F.col("other_seat")) & (F.col("part") != F.col("other_part"))
-            & self._possible("n", "at", "other_n", "other_at"))
+            & self._possible("n", "at", "other_n", "other_at") & self._alike("n", "odd", "other_n", "other_odd"))
         rest = rest.select(F.least("id", "other_id").alias("id"), F.greatest("id", "other_id").alias("other_id"))
         return links.union(self._verified(rest.select(F.col("id").alias("a"), F.col("other_id").alias("b"))))
 
