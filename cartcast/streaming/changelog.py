@@ -74,8 +74,10 @@ class ChangeLog:
     def exists(self, spark: SparkSession) -> bool:
         return path_exists(spark, self.path)
 
-    def versions(self, spark: SparkSession) -> DataFrame:
-        return spark.read.option("basePath", self.path).parquet(self.path)
+    def versions(self, spark: SparkSession, schema: str) -> DataFrame:
+        """All row versions; the schema is given because batches can be empty."""
+        return (spark.read.schema(f"{schema}, batch_id bigint").option("basePath", self.path)
+                .parquet(self.path))
 
     def current(self, spark: SparkSession, schema: str) -> DataFrame:
         """The latest version of every key (an empty table before the first batch)."""
@@ -87,7 +89,7 @@ class ChangeLog:
         snap = self.latest_snapshot(spark)
         if snap is not None and upto is not None and snap > upto:
             snap = None
-        versions = self.versions(spark)
+        versions = self.versions(spark, schema)
         if upto is not None:
             versions = versions.filter(F.col("batch_id") <= F.lit(upto))
         columns = [*self.keys, *self.values]

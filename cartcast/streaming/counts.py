@@ -124,10 +124,9 @@ def run_hourly_counts_with_cutoff(stream: DataFrame, catalog: DataFrame, out_dir
     """Hourly counts of rows that arrive at most ``cutoff_hours`` after the start
     of their event hour; later rows are written to a ``dropped`` side table.
 
-    The rule is applied per row from ``arrived_at``.  The event-time watermark
-    only lets Spark evict state of hours that can no longer change; its delay
-    (the cutoff plus a day) is longer than the cutoff, so it never drops a row
-    the rule keeps when rows arrive after their event hour starts.
+    The rule is applied per row from ``arrived_at`` alone.  There is no event-time
+    watermark: one row dated in the future would move it ahead and make Spark drop
+    good rows.  So the state keeps every (hour, user, item) key, as for daily counts.
     """
     root = out_dir.rstrip("/")
     counts_log = hourly_changelog(out_dir)
@@ -142,14 +141,9 @@ def run_hourly_counts_with_cutoff(stream: DataFrame, catalog: DataFrame, out_dir
         batch.unpersist()
 
     side = _start(flagged.writeStream.foreachBatch(publish), f"{checkpoint}/dropped", trigger)
-    # Watermarks need a zoned timestamp: group on a zoned copy of the hour as
-    # well (a function of the key, so groups are unchanged) and drop it after.
     counted = (flagged.filter(~F.col("_late"))
-               .select("user_id", "item_id", "behavior_type", F.col("event_time").alias("time"),
-                       F.col("event_time").cast("timestamp").alias("_wm"))
-               .withWatermark("_wm", f"{cutoff_hours + 24} hours")
-               .groupBy(*HOURLY_KEYS, "_wm").agg(*type_count_aggs())
-               .drop("_wm"))
+               .select("user_id", "item_id", "behavior_type", F.col("event_time").alias("time"))
+               .groupBy(*HOURLY_KEYS).agg(*type_count_aggs()))
     writer = (counted.writeStream.outputMode("update")
               .foreachBatch(lambda batch, batch_id: counts_log.write_batch(batch, batch_id,
                                                                            HOURLY_SCHEMA)))

@@ -5,7 +5,9 @@ first.  Each batch's counts (valid rows on catalog items) are written as a
 delta table under ``deltas/arrival_day=<date>``, and a marker under
 ``_merged/<date>`` is written once the job that produced it has committed.  A
 restart skips marked days and redoes (overwrites) unmarked ones, so no batch
-is skipped or counted twice.  The stored table is the sum of the marked
+is skipped or counted twice.  The newest arrival day of the log can still get
+rows, so its marker says ``.open`` and the next run merges it again, replacing
+its counts.  The stored table is the sum of the marked
 deltas per (day, user, item): existing keys are increased, new keys
 inserted, and late rows add to their own event day.
 
@@ -24,6 +26,8 @@ from cartcast.operators.activity import COUNT_COLUMNS, type_count_aggs
 from cartcast.operators.prepare import restrict_to_catalog, with_event_time
 from cartcast.plans.staging import path_exists
 
+# Ends the marker of a day that was the log's newest when it was merged.
+OPEN = ".open"
 KEYS = ("time_day", "user_id", "item_id")
 SCHEMA = "time_day date, user_id bigint, item_id bigint, " + \
     ", ".join(f"{c} bigint" for c in COUNT_COLUMNS)
@@ -41,26 +45,35 @@ def _fs_path(spark: SparkSession, path: str):
     return hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
-def marker_path(out_dir: str, day) -> str:
-    return f"{out_dir.rstrip('/')}/_merged/{day.isoformat()}"
+def marker_path(out_dir: str, day, is_open: bool = False) -> str:
+    return f"{out_dir.rstrip('/')}/_merged/{day.isoformat()}{OPEN if is_open else ''}"
 
 
-def merged_days(spark: SparkSession, out_dir: str) -> list[str]:
-    """Arrival days whose merge has committed, as ISO dates."""
+def _markers(spark: SparkSession, out_dir: str) -> list[str]:
     root, fs = _fs_path(spark, f"{out_dir.rstrip('/')}/_merged")
     if not fs.exists(root):
         return []
-    return sorted(s.getPath().getName() for s in fs.listStatus(root))
+    return [s.getPath().getName() for s in fs.listStatus(root)]
+
+
+def merged_days(spark: SparkSession, out_dir: str) -> list[str]:
+    """Arrival days whose merge has committed, open or closed, as ISO dates."""
+    return sorted({name.removesuffix(OPEN) for name in _markers(spark, out_dir)})
+
+
+def closed_days(spark: SparkSession, out_dir: str) -> list[str]:
+    """Merged arrival days that can get no more rows, as ISO dates."""
+    return sorted(name for name in _markers(spark, out_dir) if not name.endswith(OPEN))
 
 
-def _mark_merged(spark: SparkSession, out_dir: str, day) -> None:
-    path, fs = _fs_path(spark, marker_path(out_dir, day))
+def _mark_merged(spark: SparkSession, out_dir: str, day, is_open: bool) -> None:
+    path, fs = _fs_path(spark, marker_path(out_dir, day, is_open))
     fs.create(path, True).close()
 
 
 def merge_batches(spark: SparkSession, log: DataFrame, catalog: DataFrame, out_dir: str,
-                  days, times: DataFrame | None = None) -> None:
-    """Merge the given arrival days with one Spark job.
+                  days, times: DataFrame | None = None, open_day=None) -> None:
+    """Merge the given arrival days with one Spark job; ``open_day`` can still get rows.
 
     Each day's counts go to its own ``arrival_day`` folder (dynamic partition
     overwrite replaces just those folders); the days are marked merged only
@@ -80,25 +93,27 @@ def merge_batches(spark: SparkSession, log: DataFrame, catalog: DataFrame, out_d
      .option("partitionOverwriteMode", "dynamic").partitionBy("arrival_day")
      .parquet(f"{out_dir.rstrip('/')}/deltas"))
     for day in days:
-        _mark_merged(spark, out_dir, day)
+        _mark_merged(spark, out_dir, day, is_open=day == open_day)
 
 
 def merge_by_arrival_day(spark: SparkSession, log: DataFrame, catalog: DataFrame, out_dir: str,
                          max_batches: int | None = None, days_per_job: int = 8,
                          times: DataFrame | None = None) -> list:
-    """Merge every unmerged arrival day, oldest first; returns the days merged now.
+    """Merge every arrival day not merged as closed, oldest first; returns the days merged now.
 
     A day is the unit of merging and of restart.  When several days are
     pending, up to ``days_per_job`` consecutive days are computed by one job
     instead of one scan each.  ``max_batches`` stops after that many new days
     (a later run resumes).
     """
-    done = set(merged_days(spark, out_dir))
-    pending = [d for d in arrival_days(log) if d.isoformat() not in done]
+    done = set(closed_days(spark, out_dir))
+    days = arrival_days(log)
+    pending = [d for d in days if d.isoformat() not in done]
     if max_batches is not None:
         pending = pending[:max_batches]
     for start in range(0, len(pending), days_per_job):
-        merge_batches(spark, log, catalog, out_dir, pending[start:start + days_per_job], times)
+        merge_batches(spark, log, catalog, out_dir, pending[start:start + days_per_job], times,
+                      open_day=days[-1])
     return pending
 
 
