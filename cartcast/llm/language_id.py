@@ -23,6 +23,9 @@ DIMENSIONS = 1024
 # Letter codes: 0 stands between words, a-z have their own, other letters share the rest.
 CODES = 64
 RUN_CHARS = 1 << 20
+# Texts bundled together, and runs whose vectors exist at one time: they bound a task's memory.
+TEXTS_AT_ONCE = 512
+RUNS_AT_ONCE = 4096
 UNDETERMINED = "und"
 
 
@@ -40,14 +43,16 @@ def letter_codes() -> np.ndarray:
 @lru_cache(maxsize=1)
 def letter_vectors() -> np.ndarray:
     signs = np.random.default_rng(7).integers(0, 2, (CODES, DIMENSIONS), np.int8)
-    return (2 * signs - 1).astype(np.float32)
+    return 2 * signs - 1
 
 
 def run_vectors(runs: np.ndarray) -> np.ndarray:
     """Bound vectors of letter runs, given as base-64 numbers of three codes."""
     letters = letter_vectors()
-    return (np.roll(letters, 2, 1)[runs >> 12] * np.roll(letters, 1, 1)[(runs >> 6) & 63]
-            * letters[runs & 63])
+    bound = np.roll(letters, 2, 1)[runs >> 12]
+    bound *= np.roll(letters, 1, 1)[(runs >> 6) & 63]
+    bound *= letters[runs & 63]
+    return bound.astype(np.float32)
 
 
 def bundle(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
@@ -57,7 +62,7 @@ def bundle(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
     lo = 0
     while lo < len(texts):
         hi, size, part = lo, 0, []
-        while hi < len(texts) and (hi == lo or size + len(texts[hi] or "") < RUN_CHARS):
+        while hi < min(len(texts), lo + TEXTS_AT_ONCE) and (hi == lo or size + len(texts[hi] or "") < RUN_CHARS):
             part.append(texts[hi] or "")
             size += len(part[-1]) + 2
             hi += 1
@@ -74,8 +79,8 @@ def bundle(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
         used = np.flatnonzero(counts)
         place = np.zeros(CODES**3, np.int64)
         place[used] = np.arange(len(used))
-        for at in range(0, len(used), 8192):  # bounds the tables, whatever the script
-            own = used[at:at + 8192]
+        for at in range(0, len(used), RUNS_AT_ONCE):  # bounds the tables, whatever the script
+            own = used[at:at + RUNS_AT_ONCE]
             mine = (place[runs] >= at) & (place[runs] < at + len(own))
             table = np.bincount(owner[mine] * len(own) + place[runs[mine]] - at,
                                 minlength=len(part) * len(own)).reshape(len(part), len(own))
@@ -98,10 +103,14 @@ class Prototypes:
 
     def compare(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Best language (index), its cosine, and whether there was a letter to judge by."""
-        vectors, has_letter = bundle(texts)
-        cosines = unit(unit(vectors) - self.mean) @ self.vectors.T
-        best = cosines.argmax(1)
-        return best, cosines[np.arange(len(best)), best], has_letter
+        best, cosine = np.zeros(len(texts), np.int64), np.zeros(len(texts), np.float32)
+        known = np.zeros(len(texts), bool)
+        for lo in range(0, len(texts), TEXTS_AT_ONCE):
+            part = slice(lo, lo + TEXTS_AT_ONCE)
+            vectors, known[part] = bundle(texts[part])
+            cosines = unit(unit(vectors) - self.mean) @ self.vectors.T
+            best[part], cosine[part] = cosines.argmax(1), cosines.max(1)
+        return best, cosine, known
 
 
 def learn_prototypes(labelled: DataFrame, text: str, language: str) -> Prototypes:
@@ -110,7 +119,9 @@ def learn_prototypes(labelled: DataFrame, text: str, language: str) -> Prototype
     The number of languages bounds what reaches the driver: tasks send one vector each."""
     def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total: dict[str, np.ndarray] = {}
-        for batch in batches:
+        parts = (batch.slice(lo, TEXTS_AT_ONCE) for batch in batches
+                 for lo in range(0, batch.num_rows, TEXTS_AT_ONCE))
+        for batch in parts:
             names = np.array(batch.column("language").to_pylist())
             vectors, has_letter = bundle(batch.column("text").to_pylist())
             vectors = np.hstack([unit(vectors), np.ones((len(names), 1), np.float32)])
