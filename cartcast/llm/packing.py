@@ -25,6 +25,8 @@ from cartcast.llm.tokens import piece_tokenizer
 
 # Examples waiting for a place in one task.
 WAITING = 256
+# Text bytes tokenized together; they bound what a task holds besides its batch.
+RUN_BYTES = 1 << 19
 _SEQUENCE_BITS = 33
 
 
@@ -149,7 +151,7 @@ def pack_texts(df: DataFrame, key: str, text: str, tokenizer_path: str, end_id:
         for batch in batches:
             data, starts = text_bytes(batch.column("text"))
             keys, prompts = batch.column("key").to_pylist(), batch.column("prompt").to_numpy()
-            for lo, hi in runs(starts, 2 << 20):
+            for lo, hi in runs(starts, RUN_BYTES):
                 own = starts[lo:hi + 1]
                 ids, first = tokenizer.encode(data[own[0]:own[-1]], own - own[0])
                 texts = [np.append(ids[a:b], end_id).astype("<i4") for a, b in zip(first[:-1], first[1:])]
