@@ -9,6 +9,7 @@ pieces that the process has not seen go to the tokenizer.
 
 from __future__ import annotations
 
+import os
 from functools import lru_cache
 
 import numpy as np
@@ -18,6 +19,8 @@ from cartcast.llm.textbytes import IS_SPACE, LOWER, expand, prefix_hashes, span_
 
 # Known pieces are forgotten beyond this number, which only costs encoding them again.
 KNOWN_PIECES = 1_500_000
+# Texts encoded together: the tokenizer's own results are much larger than the ids taken from them.
+ENCODED_AT_ONCE = 2048
 
 _LETTER = np.zeros(256, bool)
 _LETTER[97:123] = True
@@ -30,6 +33,7 @@ class PieceTokenizer:
     """Encodes byte buffers of many texts; keep one for each process."""
 
     def __init__(self, path: str):
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs the tasks side by side
         self.tokenizer = Tokenizer.from_file(path)
         self.special = [t.content.encode() for t in self.tokenizer.get_added_tokens_decoder().values()]
         self._forget()
@@ -41,9 +45,13 @@ class PieceTokenizer:
         self.ids = np.zeros(0, np.int32)
 
     def _encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        found = [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-        count = np.fromiter(map(len, found), np.int64, len(found))
-        return np.fromiter((i for ids in found for i in ids), np.int32, int(count.sum())), count
+        ids, count = [np.zeros(0, np.int32)], np.zeros(len(texts), np.int64)
+        for lo in range(0, len(texts), ENCODED_AT_ONCE):
+            found = [e.ids for e in self.tokenizer.encode_batch_fast(texts[lo:lo + ENCODED_AT_ONCE],
+                                                                     add_special_tokens=False)]
+            count[lo:lo + len(found)] = list(map(len, found))
+            ids.append(np.fromiter((i for own in found for i in own), np.int32))
+        return np.concatenate(ids), count
 
     def _learn(self, hashes: np.ndarray, texts: list[str]) -> None:
         """Add pieces by ascending hash."""
