@@ -30,18 +30,12 @@ def trimmed_time(time: str | Column = "time") -> Column:
 def event_hour(time: str | Column = "time") -> Column:
     """The event hour as ``TIMESTAMP_NTZ``, or null when the text is unreadable.
 
-    Built from its integer parts with ``try_make_timestamp_ntz`` so no session
-    zone applies (a daylight-saving gap hour stays as written) and impossible
-    dates or hour 24 give null instead of an error.
+    No session zone applies (a daylight-saving gap hour stays as written), and
+    impossible dates or hour 24 give null instead of an error.
     """
     text = trimmed_time(time)
-
-    def part(start: int, length: int) -> Column:
-        return F.substring(text, start, length).try_cast("int")
-
-    stamp = F.try_make_timestamp_ntz(part(1, 4), part(6, 2), part(9, 2), part(12, 2),
-                                     F.lit(0), F.lit(0))
-    return F.when(text.rlike(EVENT_HOUR_PATTERN), stamp)
+    return F.when(text.rlike(EVENT_HOUR_PATTERN),
+                  F.concat(text, F.lit(":00:00")).try_cast("timestamp_ntz"))
 
 
 def event_day(hour: str | Column = "event_time") -> Column:

@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cartcast.operators.prepare import restrict_to_catalog
+
 # Action codes of the log: 1 browse, 2 collect, 3 add to cart, 4 purchase.
 ACTION_CODES = (1, 2, 3, 4)
 PURCHASE_CODE = 4
@@ -76,17 +78,18 @@ def user_purchase_totals(cat_log: DataFrame) -> DataFrame:
                  F.count(F.lit(1)).alias("actions")))
 
 
-def daily_action_totals(cat_log: DataFrame) -> DataFrame:
-    """Per event day: rows, rows per code, distinct users and distinct pairs.
+def daily_action_totals(events: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Per event day, for catalog items: rows, rows per code, distinct users and pairs.
 
     Distinct counts are computed from a (day, user, item) pre-aggregation, so
-    each shuffle carries combined rows rather than raw actions.
+    each shuffle carries combined rows rather than raw actions, also the one
+    that looks items up in the catalog.
     """
-    per_pair = (cat_log.select("user_id", "item_id", "behavior_type",
-                               F.to_date("time").alias("time_day"))
+    per_pair = (events.select("user_id", "item_id", "behavior_type",
+                              F.to_date("event_time").alias("time_day"))
                 .groupBy("time_day", "user_id", "item_id")
                 .agg(F.count(F.lit(1)).alias("rows"), *type_count_aggs()))
-    per_user = (per_pair.groupBy("time_day", "user_id")
+    per_user = (restrict_to_catalog(per_pair, catalog).groupBy("time_day", "user_id")
                 .agg(F.sum("rows").alias("rows"),
                      *[F.sum(c).alias(c) for c in COUNT_COLUMNS],
                      F.count(F.lit(1)).alias("pairs")))

@@ -70,7 +70,8 @@ def window_features(daily: DataFrame, lookback: int = LOOKBACK_DAYS) -> DataFram
         cols[f"continuity_3_days_type{k}"] = _sum_over(F.col(f"type_{k}"), -2, 0)
     for n in (1, 2, 3):
         cols[f"u_b_count_in_{n}"] = _sum_over(activity, 1 - n, 0)
-    return daily.withColumns(cols)
+    # Deal rows by pair even if they are already dealt by user, or one heavy user is one task.
+    return daily.repartition(*PAIR_KEYS).withColumns(cols)
 
 
 def candidate_rows(daily: DataFrame, first_target: dt.date | None = None,

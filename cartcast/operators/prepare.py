@@ -8,7 +8,6 @@ log row exactly once.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,69 +20,38 @@ QUARANTINE_COLUMNS = tuple(name for name, _ in LOG_SCHEMA) + ("reason",)
 CATALOG_LOG_COLUMNS = ("user_id", "item_id", "behavior_type", "time")
 
 
-# Most distinct time texts parsed once and broadcast as a lookup table; with
-# more than this, every row is parsed in place instead.
-TIME_LOOKUP_LIMIT = 250_000
+def with_event_time(df: DataFrame) -> DataFrame:
+    """Add ``event_time`` parsed from ``time`` (null when unreadable)."""
+    return df.withColumn("event_time", event_hour("time"))
 
 
-def time_lookup(log: DataFrame, limit: int = TIME_LOOKUP_LIMIT) -> DataFrame | None:
-    """``(time, event_time)`` for every distinct time text of rows that have a
-    user and an item, or None when there are more than ``limit`` of them.
-
-    The log writes hours, so a month of data holds a few hundred distinct
-    texts however many rows it has.  Parsing each text once and joining the
-    result back by broadcast replaces a regex and date construction per row
-    with one hash lookup.  The distinct texts are counted first, and the
-    broadcast only happens under the limit (the table is then a few MB).
-    Rows without a user or an item never need their time parsed: they are
-    invalid whatever it says.
-    """
-    texts = (log.filter(F.col("user_id").isNotNull() & F.col("item_id").isNotNull())
-             .select("time").filter(F.col("time").isNotNull()).distinct())
-    parsed = texts.withColumn("event_time", event_hour("time")).persist(
-        StorageLevel.MEMORY_AND_DISK)
-    if parsed.count() > limit:
-        parsed.unpersist()
-        return None
-    return parsed
-
-
-def with_event_time(df: DataFrame, times: DataFrame | None = None) -> DataFrame:
-    """Add ``event_time`` parsed from ``time``: from the lookup table when given
-    (a broadcast join whose size was checked), else per row."""
-    if times is None:
-        return df.withColumn("event_time", event_hour("time"))
-    joined = df.join(F.broadcast(times), "time", "left")
-    return joined.select(*df.columns, "event_time")
-
-
-def with_validation(log: DataFrame, times: DataFrame | None = None) -> DataFrame:
+def with_validation(log: DataFrame) -> DataFrame:
     """Add ``event_time`` (the event hour, TIMESTAMP_NTZ) and ``reason`` (null if valid)."""
-    parsed = with_event_time(log, times)
+    parsed = with_event_time(log)
     return parsed.withColumn("reason", invalid_reason(parsed=F.col("event_time")))
 
 
-def valid_log(log: DataFrame, times: DataFrame | None = None) -> DataFrame:
+def valid_log(log: DataFrame) -> DataFrame:
     """Valid rows with the event hour, its day and its time of day; repeats kept."""
-    checked = with_validation(log, times).filter(F.col("reason").isNull())
+    checked = with_validation(log).filter(F.col("reason").isNull())
     return checked.select(
         "user_id", "item_id", "behavior_type", "user_geohash", "item_category", "event_time",
         event_day("event_time").alias("time_day"), time_of_day("event_time").alias("time_hour"),
         "arrived_at")
 
 
-def valid_events(log: DataFrame, times: DataFrame | None = None) -> DataFrame:
+def valid_events(log: DataFrame) -> DataFrame:
     """Only the columns the counting work needs: keys, code, event hour."""
     keyed = (log.select("user_id", "item_id", "behavior_type", "time")
              .filter(F.col("user_id").isNotNull() & F.col("item_id").isNotNull()))
-    return (with_event_time(keyed, times)
+    return (with_event_time(keyed)
             .filter(F.col("event_time").isNotNull())
             .drop("time"))
 
 
-def quarantined_log(log: DataFrame, times: DataFrame | None = None) -> DataFrame:
+def quarantined_log(log: DataFrame) -> DataFrame:
     """Invalid rows with every column as read and the reason they were set aside."""
-    return (with_validation(log, times).filter(F.col("reason").isNotNull())
+    return (with_validation(log).filter(F.col("reason").isNotNull())
             .select(*QUARANTINE_COLUMNS))
 
 
@@ -95,29 +63,25 @@ def catalog_item_ids(catalog: DataFrame) -> DataFrame:
 def restrict_to_catalog(events: DataFrame, catalog: DataFrame) -> DataFrame:
     """Keep rows whose item is in the catalog, once each however often it repeats there.
 
-    A left-semi join never multiplies rows.  AQE turns it into a broadcast
-    join only when the measured catalog side is under the broadcast
-    threshold, and otherwise splits skewed (popular-item) partitions.
+    A left-semi join never multiplies rows, so the catalog's repeats can stay:
+    AQE splits the partition of a popular item only when both sides come
+    straight from their shuffle, without a distinct in between.
     """
-    return events.join(catalog_item_ids(catalog), "item_id", "left_semi").select(*events.columns)
+    return events.join(catalog.select("item_id"), "item_id", "left_semi").select(*events.columns)
 
 
-def catalog_log(log: DataFrame, catalog: DataFrame, times: DataFrame | None = None) -> DataFrame:
+def catalog_log(log: DataFrame, catalog: DataFrame) -> DataFrame:
     """Valid log rows on catalog items: user_id, item_id, behavior_type, time (event hour)."""
-    events = restrict_to_catalog(valid_events(log, times), catalog)
+    events = restrict_to_catalog(valid_events(log), catalog)
     return events.select("user_id", "item_id", "behavior_type", F.col("event_time").alias("time"))
 
 
-def day_bounds(log: DataFrame, times: DataFrame | None = None):
+def day_bounds(log: DataFrame):
     """(first, last) event day among valid rows, as ``datetime.date`` (None if empty).
 
-    With the parsed-time table the bounds come from it directly (it holds
-    exactly the time texts of rows with a user and an item); otherwise one
-    aggregate over the pruned key and time columns.  Two values reach the
-    driver.
+    One aggregate over the key and time columns; two values reach the driver.
     """
-    source = times if times is not None else valid_events(log)
-    row = source.agg(F.min("event_time").alias("first"), F.max("event_time").alias("last")).first()
+    row = valid_events(log).agg(F.min("event_time").alias("first"), F.max("event_time").alias("last")).first()
     first = row["first"].date() if row["first"] is not None else None
     last = row["last"].date() if row["last"] is not None else None
     return first, last

@@ -73,7 +73,8 @@ SELECT user_id, count(*) AS purchases FROM catlog WHERE behavior_type = 4 GROUP
 
 def daily_action_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Per event day: rows, rows per action code, active users and active pairs."""
-    return activity.daily_action_totals(ShopData.from_folder(spark, folder).catalog_log)
+    shop = ShopData.from_folder(spark, folder)
+    return activity.daily_action_totals(shop.valid_events(), shop.catalog)
 
 
 DAILY_ACTION_TOTALS_SQL = with_shop(f"""

@@ -79,7 +79,7 @@ def training_set_no_leak(spark: SparkSession, folder: str, target_day: dt.date |
     last = ShopData.from_folder(spark, folder).last_day
     day = target_day or last - DAY
     shop = ShopData.from_folder(spark, folder, buyers_before=buyers_before or day)
-    return features.training_rows(shop.daily_counts, day)
+    return features.training_rows(shop.days_before(day), day)
 
 
 TRAINING_SET_NO_LEAK_SQL = with_shop(
@@ -108,7 +108,8 @@ WHERE a.time_day + 3 BETWEEN (SELECT s + 3 FROM bounds) AND (SELECT l + 1 FROM b
 def lag_counts(spark: SparkSession, folder: str, target_day: dt.date | None = None) -> DataFrame:
     """Per candidate: each feature action's count on each of the three days before D."""
     shop = ShopData.from_folder(spark, folder)
-    return features.lag_rows(shop.daily_counts, target_day or shop.last_day - DAY)
+    day = target_day or shop.last_day - DAY
+    return features.lag_rows(shop.days_before(day), day)
 
 
 LAG_COUNTS_SQL = with_shop(f"""
@@ -125,7 +126,8 @@ def trailing_activity_totals(spark: SparkSession, folder: str,
                              target_day: dt.date | None = None) -> DataFrame:
     """Per forecast candidate: browse + collect + cart actions over the last 1, 2 and 3 days."""
     shop = ShopData.from_folder(spark, folder)
-    return features.trailing_total_rows(shop.daily_counts, target_day or shop.last_day + DAY)
+    day = target_day or shop.last_day + DAY
+    return features.trailing_total_rows(shop.days_before(day), day)
 
 
 TRAILING_ACTIVITY_TOTALS_SQL = with_shop(f"""

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from cartcast.operators import activity, audit, crossval, evaluation, features, trees
 from cartcast.operators.features import PAIR_KEYS
-from cartcast.operators.prepare import catalog_log, quarantined_log, time_lookup, valid_events
+from cartcast.operators.prepare import catalog_log, quarantined_log, valid_events
 from cartcast.operators.logistic import LogisticModel
 from cartcast.plans.model_reports import (LOGISTIC_FEATURES, early_stopping_curve,
                                           fit_balanced_logistic)
@@ -37,14 +37,14 @@ class JobResult:
     skipped: list = field(default_factory=list)
 
 
-def _bounds_table(log: DataFrame, times: DataFrame | None) -> DataFrame:
+def _bounds_table(log: DataFrame) -> DataFrame:
     """First and last event day of the valid rows (one row)."""
-    return valid_events(log, times).agg(F.to_date(F.min("event_time")).alias("first_day"),
+    return valid_events(log).agg(F.to_date(F.min("event_time")).alias("first_day"),
                                  F.to_date(F.max("event_time")).alias("last_day"))
 
 
 def _bounds(runner: StageRunner, log: DataFrame):
-    row = runner.stage("bounds", lambda: _bounds_table(log, time_lookup(log))).first()
+    row = runner.stage("bounds", lambda: _bounds_table(log)).first()
     if row is None or row["last_day"] is None:
         raise ValueError("the behaviour log has no valid rows")
     return row["first_day"], row["last_day"]
@@ -60,20 +60,13 @@ def run_prepare(spark: SparkSession, tables: ShopTables, out_dir: str,
     """
     runner = runner or StageRunner(spark, out_dir)
     log, catalog = tables.log(spark), tables.catalog(spark)
-    parsed = {}
-
-    def times():
-        if "times" not in parsed:
-            parsed["times"] = time_lookup(log)
-        return parsed["times"]
-
-    runner.stage("quarantine", lambda: quarantined_log(log, times()))
+    runner.stage("quarantine", lambda: quarantined_log(log))
     dup = runner.stage("audit/duplicate_rows", lambda: audit.duplicate_row_count(log)).first()
     uniq = runner.stage("audit/catalog_key_unique",
                         lambda: audit.key_uniqueness(catalog, "item_id")).first()
     top = runner.stage("audit/top_item_frequencies",
                        lambda: audit.top_key_frequencies(catalog, "item_id", 5))
-    cat_log = runner.stage("catalog_log", lambda: catalog_log(log, catalog, times()))
+    cat_log = runner.stage("catalog_log", lambda: catalog_log(log, catalog))
     report = runner.report("prepare", {
         "duplicate_rows": dup["duplicate_rows"], "log_rows": dup["rows"],
         "catalog_ids_unique": uniq["is_unique"],

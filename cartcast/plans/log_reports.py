@@ -141,7 +141,7 @@ UNION ALL SELECT 'arrived_at', 'timestamp_ntz', count(*), count(arrived_at) FROM
 def late_arrivals_by_day(spark: SparkSession, folder: str) -> DataFrame:
     """Per event day: valid rows, late rows, rows arriving on a later date, largest delay."""
     shop = ShopData.from_folder(spark, folder)
-    return audit.late_arrivals_by_day(shop.log, times=shop.times)
+    return audit.late_arrivals_by_day(shop.log)
 
 
 LATE_ARRIVALS_BY_DAY_SQL = with_shop("""
@@ -156,7 +156,7 @@ FROM valid_rows GROUP BY 1
 def log_sorted_by_time(spark: SparkSession, folder: str) -> DataFrame:
     """Valid rows numbered in event-time order with explicit tie-breakers."""
     shop = ShopData.from_folder(spark, folder)
-    return audit.log_sorted_by_time(shop.log, shop.times)
+    return audit.log_sorted_by_time(shop.log)
 
 
 LOG_SORTED_BY_TIME_SQL = with_shop("""

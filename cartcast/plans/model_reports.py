@@ -150,42 +150,28 @@ def boosted_regressor_fit(spark: SparkSession, folder: str) -> DataFrame:
 
 # -- tuning -----------------------------------------------------------------
 
-def _can_split(settings: trees.BoostedSettings, train_rows: int) -> bool:
-    """Whether any tree can split its root: each child needs ``minInstancesPerNode``
-    rows, so a node with fewer than twice that many is never split."""
-    return train_rows >= 2 * trees.min_instances(settings.min_leaf, settings.min_split)
-
-
 def _grid_search(folded: DataFrame, candidates: list[dict], parallelism: int = 8,
                  folds: int = evaluation.NUM_FOLDS) -> list[float]:
     """Mean held-out exact AUC (ties half) over the folds for each candidate.
 
     Each (candidate, fold) fit trains on the other folds and scores the held
     out one; fits run concurrently from a small thread pool.  Candidates with
-    the same Spark settings are fitted once.  When the training rows of a
-    fold are too few for any split, every tree is a single leaf and the score
-    is constant, so that fold's AUC is 0.5 without fitting.  A fold without
-    both labels has no AUC and is left out of the mean.
+    the same Spark settings are fitted once.  A fold without both labels has
+    no AUC and is left out of the mean.
     """
     settings = [trees.BoostedSettings(**c) for c in candidates]
     signature = [tuple(sorted((p.name, str(v)) for p, v in s.classifier().extractParamMap().items()))
                  for s in settings]
     unique = list(dict.fromkeys(signature))
     first = {sig: settings[signature.index(sig)] for sig in unique}
-    sizes = {r["fold"]: r["n"] for r in folded.groupBy("fold")
-             .agg(F.count(F.lit(1)).alias("n")).collect()}
-    total = sum(sizes.values())
 
     def run(task) -> DataFrame:
         k, fold = task
         setting = first[unique[k]]
         test = folded.filter(F.col("fold") == F.lit(fold))
-        if not _can_split(setting, total - sizes.get(fold, 0)):
-            scored = test.select("labels", F.lit(0.5).alias("probability"))
-        else:
-            train = folded.filter(F.col("fold") != F.lit(fold))
-            model = trees.fit_classifier(setting.classifier(), train)
-            scored = trees.score_classifier(model, test, keep=["labels"])
+        train = folded.filter(F.col("fold") != F.lit(fold))
+        model = trees.fit_classifier(setting.classifier(), train)
+        scored = trees.score_classifier(model, test, keep=["labels"])
         return scored.select(F.lit(k).alias("candidate"), F.lit(fold).alias("fold"),
                              "labels", "probability")
 

@@ -72,7 +72,7 @@ def _mark_merged(spark: SparkSession, out_dir: str, day, is_open: bool) -> None:
 
 
 def merge_batches(spark: SparkSession, log: DataFrame, catalog: DataFrame, out_dir: str,
-                  days, times: DataFrame | None = None, open_day=None) -> None:
+                  days, open_day=None) -> None:
     """Merge the given arrival days with one Spark job; ``open_day`` can still get rows.
 
     Each day's counts go to its own ``arrival_day`` folder (dynamic partition
@@ -84,12 +84,12 @@ def merge_batches(spark: SparkSession, log: DataFrame, catalog: DataFrame, out_d
              .filter(F.col("arrival_day").isin(*days))
              .select("user_id", "item_id", "behavior_type", "time", "arrival_day")
              .filter(F.col("user_id").isNotNull() & F.col("item_id").isNotNull()))
-    events = with_event_time(keyed, times).filter(F.col("event_time").isNotNull())
-    on_catalog = restrict_to_catalog(events, catalog)
-    counts = (on_catalog.groupBy("arrival_day", F.to_date("event_time").alias("time_day"),
-                                 "user_id", "item_id")
+    events = with_event_time(keyed).filter(F.col("event_time").isNotNull())
+    counts = (events.groupBy("arrival_day", F.to_date("event_time").alias("time_day"),
+                             "user_id", "item_id")
               .agg(*type_count_aggs()))
-    (counts.repartition("arrival_day").write.mode("overwrite")
+    # Counted before items are looked up, so a popular item's rows are combined first.
+    (restrict_to_catalog(counts, catalog).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("arrival_day")
      .parquet(f"{out_dir.rstrip('/')}/deltas"))
     for day in days:
@@ -97,8 +97,7 @@ def merge_batches(spark: SparkSession, log: DataFrame, catalog: DataFrame, out_d
 
 
 def merge_by_arrival_day(spark: SparkSession, log: DataFrame, catalog: DataFrame, out_dir: str,
-                         max_batches: int | None = None, days_per_job: int = 8,
-                         times: DataFrame | None = None) -> list:
+                         max_batches: int | None = None, days_per_job: int = 8) -> list:
     """Merge every arrival day not merged as closed, oldest first; returns the days merged now.
 
     A day is the unit of merging and of restart.  When several days are
@@ -112,7 +111,7 @@ def merge_by_arrival_day(spark: SparkSession, log: DataFrame, catalog: DataFrame
     if max_batches is not None:
         pending = pending[:max_batches]
     for start in range(0, len(pending), days_per_job):
-        merge_batches(spark, log, catalog, out_dir, pending[start:start + days_per_job], times,
+        merge_batches(spark, log, catalog, out_dir, pending[start:start + days_per_job],
                       open_day=days[-1])
     return pending
 

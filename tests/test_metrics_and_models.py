@@ -200,12 +200,11 @@ def test_best_round_stops_after_patience():
     assert trees.pick_best_round([1, 1, 1], 5) == (1, 3)
 
 
-def test_grid_search_shortcut_agrees_with_a_real_fit(spark):
+def test_grid_search_with_leaves_too_large_to_split(spark):
     from cartcast.plans import model_reports
     folded = evaluation.stratified_folds(_planted(spark, n=300))
     # 300 rows: folds train on 240, so a child minimum of 150 can never split
     small, large = dict(trees=5, max_depth=3, min_leaf=5), dict(trees=5, max_depth=3, min_leaf=150)
-    assert not model_reports._can_split(trees.BoostedSettings(**large), 240)
     got = model_reports._grid_search(folded, [small, large])
     assert got[0] > 0.8
     assert got[1] == pytest.approx(0.5)
