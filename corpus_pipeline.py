@@ -43,8 +43,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Tokenize the documents and place them in sequences of 2048 tokens."""
-    return packing.pack_texts(docs, "doc_id", "text", tokenizer_file(), END_OF_TEXT)
+    """Tokenize the documents and place their token ids in sequences of 2048 tokens."""
+    return packing.pack_texts(docs, "doc_id", "text", tokenizer_file(), END_OF_TEXT, with_ids=True)
 
 
 STAGES = [

@@ -13,6 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from cartcast.llm import (chat, embedding_links, fingerprints, language_id, line_dedup, mixing, ngram_join, packing,
                           substring_dedup, toxicity)
 
@@ -89,6 +90,18 @@ def test_packed_pieces_hold_every_token_once(docs, texts):
         assert [r.offset for r in own] == [0, *np.cumsum([r.length for r in own])[:-1]]
 
 
+def test_corpus_ends_in_sequences_of_token_ids(spark, docs, texts):
+    plain = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    pieces = corpus_pipeline.pack_sequences(spark, docs, "")
+    found = [i for r in packing.sequences(pieces).collect() for i in r.ids]
+    want = [i for t in texts for i in [*plain.encode(t or "", add_special_tokens=False).ids, corpus_pipeline.END_OF_TEXT]]
+    assert sorted(found) == sorted(want)
+    by_text = {}
+    for r in sorted(pieces.collect(), key=lambda r: r.start):
+        by_text.setdefault(r.doc_id, []).extend(r.ids)
+    assert [i for k in range(len(texts)) for i in by_text[k]] == want
+
+
 def test_mix_keeps_to_caps_and_columns(spark, docs):
     weights = spark.createDataFrame([("s0", 1), ("s1", 2), ("s2", 30), (None, 1)], "source string, weight int")
     rows = mixing.mix_sources(docs, mixing.word_count(F.col("text")), "source", weights).collect()
