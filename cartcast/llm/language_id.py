@@ -16,7 +16,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 DIMENSIONS = 1024
@@ -144,6 +144,16 @@ def learn_prototypes(labelled: DataFrame, text: str, language: str) -> Prototype
     return Prototypes([name for name, _ in rows], unit(means - mean).astype(np.float32), mean.astype(np.float32))
 
 
+def has_letter(text: Column) -> Column:
+    """Whether a text has a letter to judge by; null texts have none."""
+    @F.arrow_udf("boolean")
+    def found(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for column in texts:
+            yield pa.array([any(map(str.isalpha, t.as_py() or "")) for t in column], pa.bool_())
+
+    return found(text)
+
+
 def identify(df: DataFrame, text: str, prototypes: Prototypes, language: str = "lang_pred",
              score: str = "score") -> DataFrame:
     """Add the predicted language and its score, the cosine cut off at 0 and 1.

@@ -16,8 +16,10 @@ from cartcast.session import fresh_location
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents without a letter to judge by; fill in missing languages."""
+    """Drop documents without a letter to judge by; fill in missing languages, if any are known to learn from."""
     prototypes = language_id.learn_prototypes(docs, "text", "lang")
+    if not prototypes.languages:
+        return docs.where(language_id.has_letter(F.col("text")))
     judged = language_id.identify(docs, "text", prototypes).where(F.col("lang_pred") != language_id.UNDETERMINED)
     return judged.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns)
 

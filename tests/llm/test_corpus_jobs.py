@@ -163,6 +163,13 @@ def test_learned_scores_on_held_out_texts(spark, data_root):
     assert model.weights[1] > 0 and model.weights[3] == 0
 
 
+def test_unlabelled_corpus_keeps_documents_with_letters(spark):
+    rows = [(1, "some words", None), (2, "12 + 3", None), (3, None, None), (4, "", None), (5, "7 \u0436", None)]
+    df = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    kept = corpus_pipeline.keep_known_languages(spark, df, "").collect()
+    assert sorted((r.doc_id, r.text, r.lang) for r in kept) == [(1, "some words", None), (5, "7 \u0436", None)]
+
+
 def test_empty_tables(spark, docs):
     none = docs.where("false")
     assert ngram_join.similar_documents(none, "doc_id", "text").count() == 0
