@@ -243,20 +243,30 @@ class NgramJoin:
         rows = self._shared_prefixes()
         near = rows.select("id", F.explode("near").alias("other"))
         links = self._verified(near.select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")))
-        parts = connected_components(links)
+        rows = self._open_groups(rows, connected_components(links))
+        other = rows.toDF(*(f"other_{c}" if c != "ngram" else c for c in rows.columns))
+        # Two rows outside the largest component meet twice, and are taken once.
+        rest = rows.where("outside").join(other, "ngram").where(
+            (F.abs(F.col("seat") - F.col("other_seat")) > NEIGHBOURS) & (F.col("part") != F.col("other_part"))
+            & (~F.col("other_outside") | (F.col("seat") < F.col("other_seat")))
+            & self._possible("n", "at", "other_n", "other_at") & self._alike("n", "odd", "other_n", "other_odd"))
+        rest = rest.select(F.least("id", "other_id").alias("id"), F.greatest("id", "other_id").alias("other_id"))
+        return links.union(self._verified(rest.select(F.col("id").alias("a"), F.col("other_id").alias("b"))))
+
+    def _open_groups(self, rows: DataFrame, parts: DataFrame) -> DataFrame:
+        """Rows of the n-grams whose sets are not all connected yet, with their component (part).
+
+        Rows ``outside`` the largest component of their n-gram are those to compare with the
+        others, so the members of a large component are never compared among themselves."""
         large = rows.where(F.col("seat") == NEIGHBOURS + 1).select("ngram")
         rows = (rows.drop("near").join(large, "ngram", "left_semi")
                 .join(parts.withColumnRenamed("node", "id"), "id", "left")
                 .withColumn("part", F.coalesce("component", "id")).drop("component"))
-        open_groups = rows.groupBy("ngram").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low != high")
-        rows = rows.join(open_groups.select("ngram"), "ngram", "left_semi").join(self.sets.select("id", "odd"), "id")
-        rows = freeze(rows.select("ngram", "id", "n", "at", "seat", "part", "odd"))
-        other = rows.toDF("ngram", "other_id", "other_n", "other_at", "other_seat", "other_part", "other_odd")
-        rest = rows.join(other, "ngram").where(
-            (F.col("seat") + NEIGHBOURS < F.col("other_seat")) & (F.col("part") != F.col("other_part"))
-            & self._possible("n", "at", "other_n", "other_at") & self._alike("n", "odd", "other_n", "other_odd"))
-        rest = rest.select(F.least("id", "other_id").alias("id"), F.greatest("id", "other_id").alias("other_id"))
-        return links.union(self._verified(rest.select(F.col("id").alias("a"), F.col("other_id").alias("b"))))
+        largest = (rows.groupBy("ngram", "part").count().groupBy("ngram")
+                   .agg(F.max(F.struct("count", "part"))["part"].alias("largest"), F.count(F.lit(1)).alias("parts"))
+                   .where("parts > 1").select("ngram", "largest"))
+        rows = rows.join(largest, "ngram").join(self.sets.select("id", "odd"), "id")
+        return freeze(rows.select("ngram", "id", "n", "at", "seat", "part", "odd", (F.col("part") != F.col("largest")).alias("outside")))
 
 
 def similar_documents(df: DataFrame, key: str, text: str, similarity: Similarity = Similarity()) -> DataFrame:

@@ -56,6 +56,19 @@ def test_similar_documents_match_all_pairs(docs, texts):
         i: (len(s), label[i]) for i, s in enumerate(sets)}
 
 
+def test_connected_near_copies_are_not_compared_again(spark, monkeypatch):
+    base = [f"w{i}" for i in range(200)]
+    copies = [" ".join(base[:i] + ["changed"] + base[i + 1:]) for i in range(0, 200, 4)]
+    outsider = " ".join(base[:100] + [f"x{i}" for i in range(16)])  # shares n-grams, but too few to be similar
+    df = spark.createDataFrame(list(enumerate([*copies, outsider])), "doc_id long, text string")
+    seen, find = [], ngram_join.NgramJoin._open_groups
+    monkeypatch.setattr(ngram_join.NgramJoin, "_open_groups", lambda *a: seen.append(find(*a)) or seen[-1])
+    rows = ngram_join.similar_documents(df, "doc_id", "text").collect()
+    assert {r.doc_id: r.component_id for r in rows} == {i: 0 for i in range(len(copies))} | {len(copies): len(copies)}
+    groups = seen[0].groupBy("ngram").agg(F.count_if("outside").alias("outside"), F.count(F.lit(1)).alias("size")).collect()
+    assert groups and all(g.outside == 1 and g.size > 20 for g in groups)
+
+
 def test_repeated_passages_match_all_substrings(docs, texts):
     first, want = {}, {}
     for i, text in enumerate(texts):
