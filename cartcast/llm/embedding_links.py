@@ -24,6 +24,8 @@ from cartcast.llm.storage import freeze
 
 # Vectors of a cell, about; a cell is the unit that tasks compare.
 CELL_ROWS = 4096
+# Pivots at most; their pairs are all that the driver lists, however many cells there are.
+PIVOTS = 256
 # A node this small is compared vector by vector.
 LEAF = 512
 _SLACK = 1e-9
@@ -92,13 +94,13 @@ def _matrix(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
 
 
 def compare_cells(table: pa.Table, cosine: float) -> pa.Table:
-    """Links between two cells (or inside one): per vector their number and one partner
-    through which the vectors of a group hang together."""
+    """Links between two cells (sides 1 and 2) or inside one (side 0): per vector their number
+    and one partner through which the vectors of a group hang together."""
     side = table.column("side").to_numpy()
     ids, copies = table.column("id").to_numpy(), table.column("copies").to_numpy()
     vectors = _matrix(table.column("unit"))
-    first, second = np.flatnonzero(side == 0), np.flatnonzero(side == 1)
-    inside = not len(second)
+    first, second = np.flatnonzero(side < 2), np.flatnonzero(side == 2)
+    inside = (side == 0).any()
     second = first if inside else second
     if not len(first) or not len(second):
         return pa.table({"id": pa.array([], pa.int64()), "links": pa.array([], pa.int64()), "partner": pa.array([], pa.int64())})
@@ -171,8 +173,8 @@ def _compared(distinct: DataFrame, cosine: float) -> DataFrame:
     """Deal vectors into cells around pivots and compare the pairs of cells that can hold links."""
     n = distinct.count()
     pivots = [np.frombuffer(r["unit"], "<f8") for r in
-              distinct.orderBy(F.xxhash64("unit")).limit(min(256, n // CELL_ROWS + 1)).select("unit").collect()]
-    salts = n // CELL_ROWS // 256 + 1  # more cells around each pivot once all pivots are used
+              distinct.orderBy(F.xxhash64("unit")).limit(min(PIVOTS, n // CELL_ROWS + 1)).select("unit").collect()]
+    salts = n // CELL_ROWS // PIVOTS + 1  # more cells around each pivot once all pivots are used
 
     def celled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -190,17 +192,25 @@ def _compared(distinct: DataFrame, cosine: float) -> DataFrame:
     names = ["id", "copies", "unit", "length", "cell", "pivot", "away"]
     rows = freeze(distinct.select("id", "copies", "unit", "length").mapInArrow(
         celled, "id bigint, copies bigint, unit binary, length int, cell bigint, pivot bigint, away double"))
-    cells = rows.groupBy("cell", "pivot", "length").agg(F.max("away").alias("radius")).collect()  # one row per 4096 vectors
+    met = rows.sparkSession.createDataFrame(_near_pivots(rows, pivots, cosine), "length int, pivot bigint, other bigint")
+    # Every cell of a pivot meets every cell of the other; both sides name the pair alike.
+    others = F.explode(F.sequence(F.col("other") * salts, F.col("other") * salts + (salts - 1)))
+    dealt = rows.join(F.broadcast(met), ["length", "pivot"]).select("length", "cell", "id", "copies", "unit", others.alias("other"))
+    side = F.when(F.col("cell") == F.col("other"), 0).when(F.col("cell") < F.col("other"), 1).otherwise(2)
+    dealt = dealt.select(F.concat_ws("/", "length", F.least("cell", "other"), F.greatest("cell", "other")).alias("pair"),
+                         side.alias("side"), "id", "copies", "unit")
+    return dealt.groupBy("pair").applyInArrow(lambda t: compare_cells(t, cosine), "id bigint, links bigint, partner bigint")
+
+
+def _near_pivots(rows: DataFrame, pivots: list[np.ndarray], cosine: float) -> list[tuple[int, int, int]]:
+    """(length, pivot, other), both ways round, for pivots whose vectors can be linked."""
+    balls = rows.groupBy("pivot", "length").agg(F.max("away").alias("radius")).collect()
     reach = np.sqrt(2 - 2 * cosine) + 1e-7
     pairs = []
-    for x in cells:
-        for y in cells:
-            if x["cell"] <= y["cell"] and x["length"] == y["length"]:
+    for x in balls:
+        for y in balls:
+            if x["length"] == y["length"]:
                 apart = distances(pivots[x["pivot"]][None], pivots[y["pivot"]][None])[0, 0] if min(x["pivot"], y["pivot"]) >= 0 else 0.0
-                if apart - x["radius"] - y["radius"] <= reach:
-                    pairs.append((x["length"], x["cell"], y["cell"]))
-    met = rows.sparkSession.createDataFrame(
-        [(length, cell, side, f"{length}/{x}/{y}") for length, x, y in pairs for side, cell in ((0, x), (1, y)) if side == 0 or x != y],
-        "length int, cell bigint, side int, pair string")
-    dealt = rows.join(F.broadcast(met), ["length", "cell"]).select("pair", "side", "id", "copies", "unit")
-    return dealt.groupBy("pair").applyInArrow(lambda t: compare_cells(t, cosine), "id bigint, links bigint, partner bigint")
+                if x["pivot"] == y["pivot"] or apart - x["radius"] - y["radius"] <= reach:
+                    pairs.append((x["length"], x["pivot"], y["pivot"]))
+    return pairs

@@ -166,6 +166,19 @@ def test_embedding_groups_match_all_pairs(spark):
     assert {r.k for r in found if not r.kept} == {i for i in range(30, 38)}
 
 
+def test_cells_around_one_pivot_meet_without_a_list_of_cells(spark, monkeypatch):
+    monkeypatch.setattr(embedding_links, "CELL_ROWS", 4)
+    monkeypatch.setattr(embedding_links, "PIVOTS", 2)
+    listed, find = [], embedding_links._near_pivots
+    monkeypatch.setattr(embedding_links, "_near_pivots", lambda *a: listed.extend(find(*a)) or listed)
+    vectors = np.random.default_rng(4).normal(size=(40, 3))
+    unit = vectors / np.linalg.norm(vectors, axis=1)[:, None]
+    rows = [(i, v.tolist()) for i, v in enumerate(vectors)]
+    found = embedding_links.link_embeddings(spark.createDataFrame(rows, "k long, v array<double>"), "k", "v").collect()
+    assert {r.k: r.n_links for r in found} == {i: int(n) - 1 for i, n in enumerate((unit @ unit.T >= 0.95).sum(1))}
+    assert 0 < len(listed) <= 4
+
+
 def test_learned_scores_on_held_out_texts(spark, data_root):
     docs = spark.read.parquet(os.path.join(data_root, "sf0.01", "documents.parquet"))
     prototypes = language_id.learn_prototypes(docs.where("doc_id % 4 != 0"), "text", "lang")
