@@ -7,10 +7,13 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartcast.llm import embedding_links, language_id, line_dedup, mixing, ngram_join, packing, substring_dedup, toxicity
+from cartcast.llm import (embedding_links, language_id, lexical_search, line_dedup, mixing, ngram_join, packing,
+                          substring_dedup, token_files, toxicity)
 from cartcast.operators.ordering import with_position
+from cartcast.session import fresh_location
 
 END_OF_TEXT = 1
+END_OF_DOCUMENT = 2  # in token files
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -84,3 +87,19 @@ def deduplicated_passages(spark: SparkSession, folder: str) -> DataFrame:
 def embedding_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of embeddings that are nearly the same (cosine of at least 0.95)."""
     return embedding_links.link_embeddings(spark.read.parquet(f"{folder}/embeddings.parquet"), "vec_id", "embedding")
+
+
+def tokens_in_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each document's token ids stand in files written by ascending id, and their checksum, as read back."""
+    path = fresh_location(spark, "tokens")
+    token_files.write_tokens(documents(spark, folder), "doc_id", "text", tokenizer_file("byte_bpe_50k.json"),
+                             END_OF_DOCUMENT, path)
+    return token_files.read_tokens(spark, path).select(
+        F.col("key").alias("doc_id"), "start", "n_tokens", token_files.ids_crc32(F.col("ids")).alias("ids_crc32"))
+
+
+def benchmark_hits(spark: SparkSession, folder: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best, to find leaked test items."""
+    items = spark.read.parquet(f"{folder}/benchmark.parquet")
+    found = lexical_search.search(documents(spark, folder), "doc_id", "text", items, "item_id", "text", top=50)
+    return found.select("item_id", "rank", "doc_id", "score")

@@ -50,8 +50,11 @@ def runs(starts: np.ndarray, limit: int = RUN_BYTES) -> Iterator[tuple[int, int]
         lo = hi
 
 
-@lru_cache(maxsize=4)
-def _powers(exponent: int, base: int) -> np.ndarray:
+# Powers kept for all texts; a single longer text gets its own, which are not kept.
+_KEPT_POWERS = 20
+
+
+def _new_powers(exponent: int, base: int) -> np.ndarray:
     """base**0 .. base**(2**exponent - 1) modulo 2**64."""
     out = np.ones(1, np.uint64)
     step = base
@@ -61,10 +64,15 @@ def _powers(exponent: int, base: int) -> np.ndarray:
     return out
 
 
+@lru_cache(maxsize=2)
+def _powers(base: int) -> np.ndarray:
+    return _new_powers(_KEPT_POWERS, base)
+
+
 def powers(n: int, inverse: bool = False) -> np.ndarray:
     base = pow(BASE, -1, 2**64) if inverse else BASE
-    exponent = max(20, int(n).bit_length())
-    return _powers(exponent, base)[:n]
+    exponent = int(n).bit_length()
+    return (_powers(base) if exponent <= _KEPT_POWERS else _new_powers(exponent, base))[:n]
 
 
 def prefix_hashes(data: np.ndarray) -> np.ndarray:

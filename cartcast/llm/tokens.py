@@ -1,24 +1,27 @@
 """Token ids of whole texts from a ``tokenizers`` file, encoding each distinct
 piece of text once.
 
-For vocabularies that split text at white space and between letters and
-punctuation before merging (BPE with word ends), ids do not depend on what
-stands outside such a piece.  Pieces are found and hashed with NumPy, and only
-pieces that the process has not seen go to the tokenizer.
+Many vocabularies split a text before they merge symbols, so the ids of a piece
+do not depend on what stands outside it.  Two such rules are known: splitting at
+white space and between letters and punctuation, in lower case (BPE with word
+ends), and starting a piece at the white space before a word (byte-level BPE).
+Pieces are found and hashed with NumPy, and only pieces that the process has not
+seen go to the tokenizer.  With any other vocabulary whole texts are encoded.
 """
 
 from __future__ import annotations
 
+import json
 import os
 from functools import lru_cache
 
 import numpy as np
 from tokenizers import Tokenizer
 
-from cartcast.llm.textbytes import IS_SPACE, LOWER, expand, prefix_hashes, span_hashes
+from cartcast.llm.textbytes import IS_SIGN, IS_SPACE, LOWER, expand, prefix_hashes, span_hashes
 
 # Known pieces are forgotten beyond this number, which only costs encoding them again.
-KNOWN_PIECES = 1_500_000
+KNOWN_PIECES = 500_000
 # Texts encoded together: the tokenizer's own results are much larger than the ids taken from them.
 ENCODED_AT_ONCE = 2048
 
@@ -27,6 +30,49 @@ _LETTER[97:123] = True
 _OTHER = np.zeros(256, bool)
 _OTHER[:128] = True
 _OTHER &= ~_LETTER
+_SIGN = IS_SIGN & ~IS_SPACE
+_SIGN[ord("'")] = False  # may begin an ending such as 's
+# Bytes that begin no white space, also none outside ASCII.
+_BEGINS_WORD = ~IS_SPACE
+_BEGINS_WORD[[0xC2, 0xE1, 0xE2, 0xE3]] = False
+
+
+def lower_case_pieces(low: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Begin and end of runs without white space, cut between letters and other ASCII signs."""
+    inside = np.zeros(len(low) + 2, bool)
+    inside[1:-1] = ~IS_SPACE[low]
+    border = np.zeros(len(low) + 1, bool)
+    letter, other = _LETTER[low], _OTHER[low]
+    if len(low):
+        border[1:-1] = letter[:-1] & other[1:] | other[:-1] & (low[:-1] != ord("'")) & letter[1:]
+    border[starts] = True
+    return (np.flatnonzero(inside[1:] & (~inside[:-1] | border)),
+            np.flatnonzero(inside[:-1] & (~inside[1:] | border)))
+
+
+def spaced_pieces(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Begin and end of pieces that start with the last white space before a word, or with a sign after a letter."""
+    border = np.zeros(len(data) + 1, bool)
+    border[:-2] = IS_SPACE[data[:-1]] & _BEGINS_WORD[data[1:]]
+    border[starts - 1] = False  # white space that ends a text
+    border[1:-1] |= _LETTER[LOWER[data[:-1]]] & _SIGN[data[1:]]
+    border[starts] = True
+    begin = np.flatnonzero(border[:-1])
+    return begin, np.append(begin[1:], len(data))[:len(begin)]
+
+
+def piece_rule(tokenizer: Tokenizer):
+    """How texts may be cut for this vocabulary: a function of bytes and row starts, or None."""
+    normal, split = (json.loads(part.__getstate__()) if part else {}
+                     for part in (tokenizer.normalizer, tokenizer.pre_tokenizer))
+    first = (split.get("pretokenizers") or [split])[0]
+    lowered = {"type": "Lowercase"} in normal.get("normalizers", [normal])
+    if lowered and first.get("type") == "Split" and first["invert"] and first["behavior"] == "Removed" and \
+            first["pattern"].get("Regex", "").endswith(r"|[^\s\p{L}\p{N}]+"):
+        return lower_case_pieces
+    if not normal and split.get("type") == "ByteLevel" and split["use_regex"] and not split["add_prefix_space"]:
+        return spaced_pieces
+    return None
 
 
 class PieceTokenizer:
@@ -35,6 +81,7 @@ class PieceTokenizer:
     def __init__(self, path: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs the tasks side by side
         self.tokenizer = Tokenizer.from_file(path)
+        self.pieces = piece_rule(self.tokenizer)
         self.special = [t.content.encode() for t in self.tokenizer.get_added_tokens_decoder().values()]
         self._forget()
 
@@ -68,20 +115,12 @@ class PieceTokenizer:
     def encode(self, data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all rows of a byte buffer, and each row's first id (n + 1 positions)."""
         raw = data.tobytes()
-        if any(s in raw for s in self.special):  # such a string is one id and may hold piece borders
+        if self.pieces is None or any(s in raw for s in self.special):  # a special string may hold piece borders
             texts = [raw[a:b].decode("utf-8", "replace") for a, b in zip(starts[:-1], starts[1:])]
             ids, count = self._encode(texts)
             return ids, np.concatenate([[0], np.cumsum(count)])
-        low = LOWER[data]
-        inside = np.zeros(len(low) + 2, bool)
-        inside[1:-1] = ~IS_SPACE[low]
-        border = np.zeros(len(low) + 1, bool)
-        letter, other = _LETTER[low], _OTHER[low]
-        if len(low):
-            border[1:-1] = letter[:-1] & other[1:] | other[:-1] & (low[:-1] != ord("'")) & letter[1:]
-        border[starts] = True
-        begin = np.flatnonzero(inside[1:] & (~inside[:-1] | border))
-        end = np.flatnonzero(inside[:-1] & (~inside[1:] | border))
+        low = LOWER[data] if self.pieces is lower_case_pieces else data
+        begin, end = self.pieces(low, starts)
         hashes, one, back = np.unique(span_hashes(prefix_hashes(low), begin, end),
                                       return_index=True, return_inverse=True)
         at = np.searchsorted(self.hashes, hashes)
