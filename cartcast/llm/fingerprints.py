@@ -17,13 +17,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartcast.llm.textbytes import mix, text_shingles
+from cartcast.llm.textbytes import lean, mix, text_shingles
 
 SHINGLE_WORDS = 5
 BIN_BITS = 9
 BINS = 1 << BIN_BITS
 # Texts whose bins are held at a time.
-ROWS = 2048
+ROWS = 1024
 _NOTHING = np.uint64(2**64 - 1)
 _DIGITS = np.frombuffer(b"0123456789abcdef", np.uint8)
 
@@ -56,6 +56,17 @@ def fingerprint_digits(column: pa.Array, size: int = SHINGLE_WORDS) -> tuple[np.
     return (mix(bins) & np.uint64(15)).astype(np.uint8), some
 
 
+def _joined(digits: np.ndarray, some: np.ndarray) -> pa.Array:
+    """Digits as strings; texts without a word have the empty string."""
+    offsets = np.concatenate([[0], np.cumsum(some * BINS)]).astype(np.int32)
+    return pa.StringArray.from_buffers(len(some), pa.py_buffer(offsets), pa.py_buffer(_DIGITS[digits[some]].tobytes()))
+
+
+def _shared(one: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """Estimated share of common shingles, from how many digits agree and how many do so by chance."""
+    return np.clip(((one == other).mean(1) - 1 / 16) / (15 / 16), 0, 1)
+
+
 def fingerprint(text: Column) -> Column:
     """512 hexadecimal digits; the empty string for null and for texts without a word.
 
@@ -66,10 +77,7 @@ def fingerprint(text: Column) -> Column:
         for column in texts:
             parts = [pa.array([], pa.string())]
             for lo in range(0, len(column), ROWS):
-                values, some = fingerprint_digits(column.slice(lo, ROWS))
-                offsets = np.concatenate([[0], np.cumsum(some * BINS)]).astype(np.int32)
-                parts.append(pa.StringArray.from_buffers(len(some), pa.py_buffer(offsets),
-                                                         pa.py_buffer(_DIGITS[values[some]].tobytes())))
+                parts.append(_joined(*fingerprint_digits(column.slice(lo, ROWS))))
             yield pa.concat_arrays(parts)
 
     return digits(text)
@@ -87,7 +95,7 @@ def likeness(one: Column, other: Column) -> Column:
             both = [i for i, (a, b) in enumerate(zip(left, right)) if a and b]
             a, b = (np.frombuffer("".join(side[i] for i in both).encode(), np.uint8).reshape(len(both), BINS)
                     for side in (left, right))
-            result[both] = np.clip(((a == b).mean(1) - 1 / 16) / (15 / 16), 0, 1) if both else 0
+            result[both] = _shared(a, b) if both else 0
             yield pa.array(result)
 
     return compare(one, other)
@@ -96,3 +104,29 @@ def likeness(one: Column, other: Column) -> Column:
 def compare_texts(df: DataFrame, pairs: dict[str, tuple[str, str]]) -> DataFrame:
     """Add a likeness column for each name in ``pairs``, of two fingerprint columns of ``df``."""
     return df.withColumns({name: likeness(F.col(a), F.col(b)) for name, (a, b) in pairs.items()})
+
+
+def compare_new_texts(texts: dict[str, Column], pairs: dict[str, tuple[str, str]]) -> Column:
+    """Fingerprint several texts of a row and compare them, in one pass over them.
+
+    A struct with a fingerprint for each name in ``texts`` and a likeness for each name in
+    ``pairs``, of two of those texts; values are those of ``fingerprint`` and ``likeness``."""
+    names = list(texts)
+    fields = [*(f"`{name}` string" for name in names), *(f"`{name}` double" for name in pairs)]
+
+    @F.arrow_udf(", ".join(fields))
+    @lean
+    def compare(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
+        for columns in batches:
+            parts = []
+            for lo in range(0, max(1, len(columns[0])), ROWS):
+                found = {name: fingerprint_digits(c.slice(lo, ROWS)) for name, c in zip(names, columns)}
+                alike = []
+                for a, b in pairs.values():
+                    (one, some), (other, others) = found[a], found[b]
+                    alike.append(pa.array(np.where(some & others, _shared(one, other), some == others)))
+                parts.append(pa.StructArray.from_arrays([*(_joined(*own) for own in found.values()), *alike],
+                                                        [*names, *pairs]))
+            yield pa.concat_arrays(parts)
+
+    return compare(*texts.values())

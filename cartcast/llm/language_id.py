@@ -19,6 +19,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cartcast.llm.textbytes import lean
+
 DIMENSIONS = 1024
 # Letter codes: 0 stands between words, a-z have their own, other letters share the rest.
 CODES = 64
@@ -101,13 +103,13 @@ class Prototypes:
     vectors: np.ndarray
     mean: np.ndarray
 
-    def compare(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def compare(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Best language (index), its cosine, and whether there was a letter to judge by."""
         best, cosine = np.zeros(len(texts), np.int64), np.zeros(len(texts), np.float32)
         known = np.zeros(len(texts), bool)
         for lo in range(0, len(texts), TEXTS_AT_ONCE):
             part = slice(lo, lo + TEXTS_AT_ONCE)
-            vectors, known[part] = bundle(texts[part])
+            vectors, known[part] = bundle(texts[part].to_pylist())
             cosines = unit(unit(vectors) - self.mean) @ self.vectors.T
             best[part], cosine[part] = cosines.argmax(1), cosines.max(1)
         return best, cosine, known
@@ -132,7 +134,7 @@ def learn_prototypes(labelled: DataFrame, text: str, language: str) -> Prototype
 
     source = labelled.where(labelled[language].isNotNull()).select(
         labelled[text].alias("text"), labelled[language].alias("language"))
-    parts = source.mapInArrow(sums, "language string, total array<double>")
+    parts = source.mapInArrow(lean(sums), "language string, total array<double>")
     summed = (parts.select("language", F.posexplode("total").alias("at", "value"))
               .groupBy("language", "at").agg(F.sum("value").alias("value"))
               .groupBy("language").agg(F.sort_array(F.collect_list(F.struct("at", "value"))).alias("total")))
@@ -146,12 +148,7 @@ def learn_prototypes(labelled: DataFrame, text: str, language: str) -> Prototype
 
 def has_letter(text: Column) -> Column:
     """Whether a text has a letter to judge by; null texts have none."""
-    @F.arrow_udf("boolean")
-    def found(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for column in texts:
-            yield pa.array([any(map(str.isalpha, t.as_py() or "")) for t in column], pa.bool_())
-
-    return found(text)
+    return F.coalesce(text.rlike(r"\p{L}"), F.lit(False))
 
 
 def identify(df: DataFrame, text: str, prototypes: Prototypes, language: str = "lang_pred",
@@ -166,10 +163,11 @@ def identify(df: DataFrame, text: str, prototypes: Prototypes, language: str = "
     kept = [c for c in df.columns if c.lower() not in {a.lower() for a in added}]
 
     @F.arrow_udf("language string, score double")
+    @lean
     def judge(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for column in texts:
             if prototypes.languages:
-                best, cosine, known = prototypes.compare(column.to_pylist())
+                best, cosine, known = prototypes.compare(column)
                 names = np.where(known, np.array(prototypes.languages, object)[best], UNDETERMINED)
                 scores = np.where(known, np.clip(cosine, 0, 1), 0.0)
             else:
@@ -177,7 +175,7 @@ def identify(df: DataFrame, text: str, prototypes: Prototypes, language: str = "
             yield pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(scores, pa.float64())],
                                              ["language", "score"])
 
-    return (df.select(*[df[f"`{c}`"] for c in kept], judge(df[text]).alias("_found"))
-            .select(*[f"`{c}`" for c in kept], F.col("_found.language").alias(language),
-                    F.col("_found.score").alias(score)))
+    rows = df.select(F.struct(*[df[f"`{c}`"] for c in kept]).alias("row"), judge(df[text]).alias("found"))
+    return rows.select(*[F.col(f"row.`{c}`") for c in kept], F.col("found.language").alias(language),
+                       F.col("found.score").alias(score))
 

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartcast.llm.textbytes import IS_SPACE, mix, prefix_hashes, runs, shingle_hashes, span_hashes, text_bytes
+from cartcast.llm.textbytes import IS_SPACE, lean, mix, prefix_hashes, runs, shingle_hashes, span_hashes, text_bytes
 from cartcast.llm.storage import freeze
 
 WINDOW_LINES = 3
@@ -63,7 +63,7 @@ def repeated_lines(df: DataFrame, key: str, text: str, size: int = WINDOW_LINES)
     source = df.select(df[key].cast("long").alias("key"), F.xxhash64(df[text]).alias("text_hash"), df[text].alias("text"))
     place = F.struct("key", "text_hash", "first")
     found = freeze(source.mapInArrow(
-        windows, "key bigint, text_hash bigint, first int, last int, window bigint").distinct())
+        lean(windows), "key bigint, text_hash bigint, first int, last int, window bigint").distinct())
     repeated = (found.groupBy("window").agg(F.min(place).alias("stays"), F.count(F.lit(1)).alias("n"))
                 .where("n > 1").drop("n"))
     later = found.join(repeated, "window").where(place != F.col("stays"))
@@ -80,18 +80,16 @@ def drop_repeated_lines(df: DataFrame, key: str, text: str, size: int = WINDOW_L
     occurrence and are treated alike; null keys come first.  Input columns named as the two new ones are
     replaced; an empty table stays empty.
     """
-    removed = repeated_lines(df, key, text, size).select(
-        F.col("key").alias("_key"), F.col("text_hash").alias("_hash"), F.col("lines").alias("_lines"))
-    added = {"n_lines", "n_removed"}
-    kept = [c for c in df.columns if c.lower() not in added]
-    rows = df.select(*[df[f"`{c}`"] for c in kept], F.coalesce(df[key].cast("long"), F.lit(0)).alias("_row_key"),
-                     F.xxhash64(df[text]).alias("_row_hash"))
-    joined = rows.join(removed, (F.col("_row_key") == F.coalesce("_key", F.lit(0)))
-                       & (F.col("_row_hash") == F.col("_hash")), "left")
-    lines = F.split(F.col(f"`{text}`"), "\n", -1)
-    rest = F.array_join(F.filter(lines, lambda _, i: ~F.array_contains("_lines", i)), "\n")
-    values = {c: F.col(f"`{c}`") for c in kept}
-    values[text] = F.when(F.col("_lines").isNull(), F.col(f"`{text}`")).otherwise(rest)
+    removed = repeated_lines(df, key, text, size).toDF("of_key", "of_hash", "lines")
+    kept = [c for c in df.columns if c.lower() not in ("n_lines", "n_removed")]
+    rows = df.select(F.struct(*[df[f"`{c}`"] for c in kept]).alias("row"), df[key].cast("long").alias("key"),
+                     F.xxhash64(df[text]).alias("hash"))
+    joined = rows.join(removed, F.col("key").eqNullSafe(F.col("of_key")) & (F.col("hash") == F.col("of_hash")), "left")
+    values = {c: F.col(f"row.`{c}`") for c in kept}
+    whole = values[text]
+    lines = F.split(whole, "\n", -1)
+    rest = F.array_join(F.filter(lines, lambda _, i: ~F.array_contains("lines", i)), "\n")
+    values[text] = F.when(F.col("lines").isNull(), whole).otherwise(rest)
     return joined.select(*[v.alias(c) for c, v in values.items()],
-                         F.when(F.col(f"`{text}`").isNull(), 0).otherwise(F.size(lines)).alias("n_lines"),
-                         F.coalesce(F.size("_lines"), F.lit(0)).alias("n_removed"))
+                         F.when(whole.isNull(), 0).otherwise(F.size(lines)).alias("n_lines"),
+                         F.coalesce(F.size("lines"), F.lit(0)).alias("n_removed"))

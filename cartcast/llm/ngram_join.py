@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartcast.llm.components import connected_components
-from cartcast.llm.textbytes import mix, ragged, text_shingles
+from cartcast.llm.textbytes import lean, mix, ragged, text_shingles
 from cartcast.llm.storage import freeze
 
 # N-gram frequencies are counted in a table of this many cells, whatever the corpus.  N-grams
@@ -94,7 +94,7 @@ def _count_table(df: DataFrame, count, cells: int) -> np.ndarray:
                                               "counts": pa.array([v.tobytes() for v in total.values()], pa.binary())})
 
     schema = "part int, counts binary"
-    rows = df.mapInArrow(counted, schema).repartition("part").mapInArrow(added, schema).collect()
+    rows = df.mapInArrow(lean(counted), schema).repartition("part").mapInArrow(lean(added), schema).collect()
     table = np.zeros((parts, cells // parts), np.int32)
     for row in rows:
         table[row["part"]] = np.frombuffer(row["counts"], np.int32)
@@ -118,7 +118,7 @@ class NgramJoin:
                     [keys, pa.array(np.diff(first)), pa.array(ids.view(np.int64)),
                      ragged(odd, np.arange(len(keys) + 1) * (CLASSES // 64), pa.int64())], ["key", "n", "id", "odd"])
 
-        self.documents = freeze(self.texts.mapInArrow(described, "key bigint, n bigint, id bigint, odd array<bigint>"))
+        self.documents = freeze(self.texts.mapInArrow(lean(described), "key bigint, n bigint, id bigint, odd array<bigint>"))
         self.sets = self.documents.where("n > 0").groupBy("id").agg(
             F.min("key").alias("key"), F.first("n").alias("n"), F.first("odd").alias("odd"))
 
@@ -131,7 +131,7 @@ class NgramJoin:
         def prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             seen: set[int] = set()
             for _, owner, hashes, first, ids in _sets(batches, words):
-                if len(seen) > 1_000_000:
+                if len(seen) > 200_000:
                     seen.clear()
                 size = np.diff(first)
                 new = size > 0
@@ -191,9 +191,9 @@ class NgramJoin:
             return ((np.minimum(n, other_n) * 100 >= np.maximum(n, other_n) * percent)
                     & (np.minimum(n - at, other_n - other_at) * (100 + percent) >= (n + other_n) * percent))
 
-        rows = self.texts.mapInArrow(prefixes, "ngram bigint, id bigint, n int, at int")
+        rows = self.texts.mapInArrow(lean(prefixes), "ngram bigint, id bigint, n int, at int")
         return freeze(rows.repartition("ngram").sortWithinPartitions("ngram", "n", F.xxhash64("ngram", "id"), "id").mapInArrow(
-            shared, "ngram bigint, id bigint, n int, at int, seat bigint, near array<bigint>"))
+            lean(shared), "ngram bigint, id bigint, n int, at int, seat bigint, near array<bigint>"))
 
     def _possible(self, n: str, at: str, other_n: str, other_at: str) -> Column:
         """Length and positional filter at the first n-gram that two sets share."""
@@ -231,9 +231,10 @@ class NgramJoin:
                      ragged(hashes.view(np.int64), first, pa.int64()).take(pa.array(keep))], ["key", "id", "ngrams"])
 
         chosen = self.sets.select("id", "key").join(wanted.withColumnRenamed("a", "id"), "id", "left_semi")
-        found = self.texts.mapInArrow(sets, "key bigint, id bigint, ngrams array<bigint>")
-        # Rows with one key can repeat a set; any of them will do.
-        found = found.join(chosen, ["id", "key"], "left_semi").dropDuplicates(["id"]).select("id", "ngrams")
+        found = self.texts.mapInArrow(lean(sets), "key bigint, id bigint, ngrams array<bigint>")
+        # Rows with one key, or with none, can repeat a set; any of them will do.
+        same = (found["id"] == chosen["id"]) & found["key"].eqNullSafe(chosen["key"])
+        found = found.join(chosen, same, "left_semi").dropDuplicates(["id"]).select("id", "ngrams")
         full = pairs.join(found.toDF("a", "of_a"), "a").join(found.toDF("b", "of_b"), "b")
         common = F.size(F.array_intersect("of_a", "of_b"))
         return freeze(full.where(common * share >= needed).select("a", "b"))

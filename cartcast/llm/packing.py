@@ -20,7 +20,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartcast.llm.textbytes import runs, text_bytes
+from cartcast.llm.textbytes import lean, runs, text_bytes
 from cartcast.llm.tokens import piece_tokenizer
 
 # Examples waiting for a place in one task.
@@ -161,7 +161,7 @@ def pack_texts(df: DataFrame, key: str, text: str, tokenizer_path: str, end_id:
         yield rows(packer.finish())
 
     schema = f"`{key}` bigint, " + ", ".join(f"{name} bigint" for name, _ in PIECE_FIELDS)
-    return source.mapInArrow(pack, schema + (", ids array<int>" if with_ids else ""))
+    return source.mapInArrow(lean(pack), schema + (", ids array<int>" if with_ids else ""))
 
 
 def sequences(pieces: DataFrame) -> DataFrame:

@@ -22,7 +22,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cartcast.llm.textbytes import ragged, runs, text_bytes
+from cartcast.llm.textbytes import lean, ragged, runs, text_bytes
 from cartcast.llm.tokens import piece_tokenizer
 
 FILE_SCHEMA = "key bigint, part int, begin bigint, n_tokens bigint, ids array<int>"
@@ -78,7 +78,7 @@ def write_tokens(df: DataFrame, key: str, text: str, tokenizer_path: str, end_id
                     ["key", "part", "begin", "n_tokens", "ids"])
                 begin += int(first[-1])
 
-    rows.mapInArrow(encode, FILE_SCHEMA).write.options(**layout.options()).parquet(path)
+    rows.mapInArrow(lean(encode), FILE_SCHEMA).write.options(**layout.options()).parquet(path)
 
 
 def part_starts(files: DataFrame) -> DataFrame:

@@ -201,3 +201,34 @@ def test_empty_tables(spark, docs):
     assert ngram_join.similar_documents(none, "doc_id", "text").count() == 0
     assert substring_dedup.drop_repeated_passages(none, "doc_id", "text").count() == 0
     assert line_dedup.drop_repeated_lines(none, "doc_id", "text").count() == 0
+
+
+def test_rows_without_a_key_keep_their_lines(spark):
+    three = "a b\nc d\ne f"
+    df = spark.createDataFrame([(None, three, 1, "x"), (0, three, 2, "x"), (None, "only\nthese\nlines", 3, "x")],
+                               "doc_id long, text string, lines int, key string")
+    rows = {r.lines: (r.text, r.n_removed) for r in line_dedup.drop_repeated_lines(df, "doc_id", "text").collect()}
+    assert rows == {1: (three, 0), 2: ("", 3), 3: ("only\nthese\nlines", 0)}
+
+
+def test_a_document_without_a_key_links_others(spark):
+    words = [f"w{i}" for i in range(100)]
+    texts = [(1, " ".join(words[:92])), (None, " ".join(words)), (2, " ".join(words[8:]))]
+    rows = ngram_join.similar_documents(spark.createDataFrame(texts, "id long, text string"), "id", "text",
+                                        ngram_join.Similarity(5, 90)).collect()
+    assert {r.id: r.component_id for r in rows} == {1: 1, 2: 1, None: 1}
+
+
+def test_clashing_columns_of_judged_texts(spark):
+    df = spark.createDataFrame([(1, "some words", "x", "y")], "doc_id long, text string, found string, row string")
+    judged = language_id.identify(df, "text", language_id.learn_prototypes(df.withColumn("lang", F.lit("en")), "text", "lang"))
+    assert [(r.found, r.row, r.lang_pred) for r in judged.collect()] == [("x", "y", "en")]
+
+
+def test_fingerprints_compared_in_one_pass(spark, docs):
+    both = docs.select("text", F.lit("one").alias("other"), fingerprints.fingerprint(F.col("text")).alias("a"),
+                       fingerprints.fingerprint(F.lit("one")).alias("b"))
+    want = fingerprints.compare_texts(both, {"near": ("a", "b")}).select("text", "a", "b", "near").collect()
+    found = docs.select("text", fingerprints.compare_new_texts(
+        {"a": F.col("text"), "b": F.lit("one")}, {"near": ("a", "b")}).alias("f")).select("text", "f.*").collect()
+    assert sorted(found, key=str) == sorted(want, key=str)
