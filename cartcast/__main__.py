@@ -19,7 +19,7 @@ from cartcast.session import build_session
 from cartcast.sources.tables import ShopTables
 
 REPORT_MODULES = ("log_reports", "activity_reports", "feature_reports", "metric_reports",
-                  "model_reports", "job_reports")
+                  "model_reports", "forecast_reports", "job_reports")
 
 
 def available_reports() -> dict:
@@ -45,6 +45,7 @@ def main(argv=None) -> None:
     fc.add_argument("--input", required=True, help="folder with the three shop tables")
     fc.add_argument("--output", required=True, help="output folder (reuse it to resume)")
     fc.add_argument("--format", default="parquet", choices=["parquet", "csv"])
+    fc.add_argument("--single-file", action="store_true", help="write the predicted pairs as one CSV file")
     rp = sub.add_parser("report", help="write one report table")
     rp.add_argument("name", choices=sorted(available_reports()))
     rp.add_argument("--input", required=True)
@@ -55,7 +56,7 @@ def main(argv=None) -> None:
     spark = build_session(master=args.master, checkpoint_dir=args.checkpoint_dir)
     if args.command == "forecast":
         result = jobs.run_next_day_forecast(spark, ShopTables.in_folder(args.input, args.format),
-                                            args.output)
+                                            args.output, args.single_file)
         print(json.dumps({"output": result.out_dir, "ran": result.ran, "skipped": result.skipped,
                           "reports": result.reports}, default=str))
     else:

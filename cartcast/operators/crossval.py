@@ -21,6 +21,14 @@ from cartcast.operators.evaluation import NUM_FOLDS, fold_report
 from cartcast.operators.logistic import LogisticModel, fit_logistic_many
 
 
+def balanced_weight_by_fit(rows: DataFrame, label: str = "labels") -> Column:
+    """Weight n / (2 n_c) of each row within its ``fit``, from at most two counts a fit."""
+    counts = {(r["fit"], float(r[label])): r["n"]
+              for r in rows.groupBy("fit", label).agg(F.count(F.lit(1)).alias("n")).collect()}
+    totals = {fit: sum(n for (f, _), n in counts.items() if f == fit) for fit, _ in counts}
+    return _weight_column({(fit, c): totals[fit] / (2.0 * n) for (fit, c), n in counts.items()}, label)
+
+
 def _per_fit_weights(folded: DataFrame, label: str, folds: int) -> dict[tuple[int, float], float]:
     """Balanced weight n / (2 n_c) of each (fit, label), from at most 2 * folds counts."""
     counts = {(r["fold"], float(r[label])): r["n"]
@@ -43,7 +51,7 @@ def _weight_column(weights: dict[tuple[int, float], float], label: str) -> Colum
     return expr
 
 
-def _fold_margin(models: list[LogisticModel]) -> Column:
+def fold_margin(models: list[LogisticModel]) -> Column:
     """Margin of each row under the model that did not train on its fold."""
     def pick(values):
         return F.element_at(F.array(*[F.lit(float(v)) for v in values]), F.col("fold") + F.lit(1))
@@ -69,7 +77,7 @@ def cross_validate_logistic(folded: DataFrame, features, label: str = "labels",
     else:
         rows = rows.withColumn("_weight", F.lit(1.0))
     models = fit_logistic_many(rows, features, folds, label, "_weight")
-    probability = sigmoid(_fold_margin(models))
+    probability = sigmoid(fold_margin(models))
     scored = folded.withColumns({
         "probability": probability,
         "prediction": F.when(probability > F.lit(threshold), F.lit(1)).otherwise(F.lit(0)),

@@ -10,10 +10,10 @@ penalises the intercept and zeroes constant columns, so it cannot minimise
 this objective.  The objective is smooth and strictly convex with a Hessian
 of at least ``l2 * I``, so Newton's method converges in a handful of steps.
 
-Each step is **one** aggregation over the rows: every row contributes its
-gradient (d + 1 sums) and Hessian (upper triangle) terms, combined map-side
-and reduced to a few dozen numbers; only the (d+1)x(d+1) solve runs on the
-driver.  Several fits (for example the five cross-validation fits) share each
+Equal rows are first combined into one with their number.  Each step is then
+**one** aggregation: every row contributes its gradient (d + 1 sums) and Hessian
+(upper triangle) terms, combined map-side and reduced to a few dozen numbers per
+fit; only the (d+1)x(d+1) solve runs on the driver.  Several fits (for example the five cross-validation fits) share each
 pass: rows carry a ``fit`` id and the per-fit coefficients are picked by it,
 so k fits cost one scan per step, not k.
 """
@@ -67,47 +67,35 @@ class LogisticModel:
         return spark.createDataFrame(rows, "term string, coefficient double")
 
 
-def _step_aggregates(rows: DataFrame, features, beta: np.ndarray, label: str, weight: str):
-    """One pass: objective, gradient and Hessian sums per fit (without the penalty).
+def _combined(rows: DataFrame, features, label: str, weight: str) -> DataFrame:
+    """Equal rows of a fit as one, with their number: features are small counts, so few remain."""
+    columns = [F.col("fit"), F.col(label).cast("double").alias("y"), F.col(weight).cast("double").alias("w"),
+               *[F.col(f).cast("double").alias(f"x{j}") for j, f in enumerate(features, start=1)]]
+    return rows.select(*columns).groupBy("fit", "y", "w", *[f"x{j}" for j in range(1, len(features) + 1)]).agg(
+        F.count(F.lit(1)).alias("n"))
 
-    A global aggregate with one conditional sum per fit and term: partial
-    sums are combined inside each task and only one small row per task is
-    merged, so a step needs no shuffle stage.  The coefficients are literals in
-    the expression (one small array per term, indexed by the fit id), so a
-    step is a single job with no broadcast.
+
+def _step_aggregates(rows: DataFrame, beta: np.ndarray):
+    """One pass over combined rows: objective, gradient and Hessian sums per fit (without the penalty).
+
+    The coefficients are literals in the expression (one small array per term, indexed by
+    the fit id), so a step needs no broadcast; one row per fit reaches the driver.
     """
     d = beta.shape[1]
 
     def coef(j: int) -> Column:
-        values = [F.lit(float(v)) for v in beta[:, j]]
-        if len(values) == 1:
-            return values[0]
-        return F.element_at(F.array(*values), F.col("fit") + F.lit(1))
-
-    xs = [F.lit(1.0)] + [F.col(f).cast("double") for f in features]
-    margin = coef(0)
-    for j, x in enumerate(xs[1:], start=1):
-        margin = margin + coef(j) * x
-    rows = rows.select("fit", F.col(label).cast("double").alias("_y"),
-                       F.col(weight).cast("double").alias("_w"),
-                       *[x.alias(f"_x{j}") for j, x in enumerate(xs)],
-                       margin.alias("_m"))
-    p = sigmoid(F.col("_m"))
-    y, w, m = F.col("_y"), F.col("_w"), F.col("_m")
+        return F.element_at(F.array(*[F.lit(float(v)) for v in beta[:, j]]), F.col("fit") + F.lit(1))
+
+    x = [F.lit(1.0)] + [F.col(f"x{j}") for j in range(1, d)]
+    margin = sum((coef(j) * x[j] for j in range(1, d)), coef(0))
+    rows = rows.withColumns({"m": margin, "w": F.col("w") * F.col("n")})
+    p, y, w, m = sigmoid(F.col("m")), F.col("y"), F.col("w"), F.col("m")
     loss = F.greatest(m, F.lit(0.0)) + F.log1p(F.exp(-F.abs(m))) - y * m
-    d = len(xs)
     terms = {"f": w * loss}
-    terms.update({f"g{j}": w * (p - y) * F.col(f"_x{j}") for j in range(d)})
-    terms.update({f"h{j}_{k}": w * p * (F.lit(1.0) - p) * F.col(f"_x{j}") * F.col(f"_x{k}")
-                  for j in range(d) for k in range(j, d)})
-    n_fits = beta.shape[0]
-    aggs = [F.count_if(F.col("fit") == F.lit(f)).alias(f"n__{f}") for f in range(n_fits)]
-    for f in range(n_fits):
-        in_fit = F.col("fit") == F.lit(f)
-        aggs += [F.sum(F.when(in_fit, expr)).alias(f"{name}__{f}") for name, expr in terms.items()]
-    row = rows.agg(*aggs).first()
-    return {f: {name: row[f"{name}__{f}"] for name in terms}
-            for f in range(n_fits) if row[f"n__{f}"]}
+    terms.update({f"g{j}": w * (p - y) * x[j] for j in range(d)})
+    terms.update({f"h{j}_{k}": w * p * (F.lit(1.0) - p) * x[j] * x[k] for j in range(d) for k in range(j, d)})
+    found = rows.groupBy("fit").agg(*[F.sum(expr).alias(name) for name, expr in terms.items()])
+    return {row["fit"]: row.asDict() for row in found.collect()}
 
 
 def fit_logistic_many(rows: DataFrame, features, n_fits: int, label: str = "labels",
@@ -121,12 +109,12 @@ def fit_logistic_many(rows: DataFrame, features, n_fits: int, label: str = "labe
     """
     features = tuple(features)
     d = len(features) + 1
-    rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
+    rows = _combined(rows, features, label, weight).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         beta = np.zeros((n_fits, d))
-        stats = _step_aggregates(rows, features, beta, label, weight)
+        stats = _step_aggregates(rows, beta)
         iterations = 0
-        done = np.zeros(n_fits, dtype=bool)
+        done = np.array([f not in stats for f in range(n_fits)])  # a fit without rows stays at zero
         step_scale = np.ones(n_fits)
         for iterations in range(1, max_iter + 1):
             proposal = beta.copy()
@@ -153,7 +141,7 @@ def fit_logistic_many(rows: DataFrame, features, n_fits: int, label: str = "labe
                     done[f] = True
             if done.all():
                 break
-            new_stats = _step_aggregates(rows, features, proposal, label, weight)
+            new_stats = _step_aggregates(rows, proposal)
             for f in range(n_fits):
                 if done[f] or f not in new_stats:
                     continue

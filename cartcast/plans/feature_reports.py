@@ -12,33 +12,48 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartcast.operators import features
+from cartcast.operators import context, features
 from cartcast.plans.shop import ShopData
 from cartcast.plans.shop_sql import (FEATURE_SELECT, LABEL_SELECT, SCORING_SET_CTE,
                                      candidate_join, training_rows_sql, with_shop)
+from cartcast.plans.staging import StageRunner
+from cartcast.session import fresh_location
+from cartcast.sources.stage import written
 
 DAY = dt.timedelta(days=1)
 
 
-def training_set(spark: SparkSession, folder: str, target_day: dt.date | None = None) -> DataFrame:
-    """Nine trailing features and the next-day label; default target: the day before the last."""
-    return ShopData.from_folder(spark, folder).training_set(target_day)
+def training_set(spark: SparkSession, folder: str, target_day: dt.date | None = None,
+                 out_dir: str | None = None) -> DataFrame:
+    """Nine trailing features and the next-day label; default target: the day before the last.
+
+    The set is written to ``out_dir`` (default: a fresh folder), replacing what is there."""
+    rows = ShopData.from_folder(spark, folder).training_set(target_day)
+    return written(rows, out_dir or fresh_location(spark, "training_set"))
 
 
 TRAINING_SET_SQL = with_shop(training_rows_sql("(SELECT l - 1 FROM bounds)"))
 
 
-def test_set(spark: SparkSession, folder: str, target_day: dt.date | None = None) -> DataFrame:
-    """The same rows one day later (target: the last event day), an out-of-time test set."""
-    return ShopData.from_folder(spark, folder).test_set(target_day)
+def test_set(spark: SparkSession, folder: str, target_day: dt.date | None = None,
+             out_dir: str | None = None) -> DataFrame:
+    """The same rows one day later (target: the last event day), an out-of-time test set, written likewise."""
+    rows = ShopData.from_folder(spark, folder).test_set(target_day)
+    return written(rows, out_dir or fresh_location(spark, "test_set"))
 
 
 TEST_SET_SQL = with_shop(training_rows_sql("(SELECT l FROM bounds)"))
 
 
 def scoring_set(spark: SparkSession, folder: str) -> DataFrame:
-    """Unlabelled features for the day after the log ends, listed users only."""
-    return ShopData.from_folder(spark, folder).scoring_set()
+    """Unlabelled features for the day after the log ends, listed users only; reports the number
+    of rows before and after the allowlist."""
+    shop = ShopData.from_folder(spark, folder)
+    runner = StageRunner(spark, fresh_location(spark, "scoring_set"))
+    rows = runner.stage("all_users", lambda: shop.scoring_set(allowlisted=False))
+    listed = features.restrict_to_allowlist(rows, shop.allowlist)
+    runner.report("rows", {"before_allowlist": rows.count(), "after_allowlist": listed.count()})
+    return listed
 
 
 SCORING_SET_SQL = with_shop("SELECT * FROM scoring", SCORING_SET_CTE)
@@ -46,8 +61,9 @@ SCORING_SET_SQL = with_shop("SELECT * FROM scoring", SCORING_SET_CTE)
 
 def training_set_range(spark: SparkSession, folder: str) -> DataFrame:
     """Training rows of every target day from the fourth log day to the day before
-    the last, stacked with ``target_day``."""
-    return ShopData.from_folder(spark, folder).training_set_range()
+    the last, stacked with ``target_day`` and written in one folder per day."""
+    rows = ShopData.from_folder(spark, folder).training_set_range()
+    return written(rows, fresh_location(spark, "training_set_range"), partition_by="target_day")
 
 
 TRAINING_SET_RANGE_SQL = with_shop(f"""
@@ -105,6 +121,62 @@ WHERE a.time_day + 3 BETWEEN (SELECT s + 3 FROM bounds) AND (SELECT l + 1 FROM b
 """)
 
 
+def candidate_context_features(spark: SparkSession, folder: str) -> DataFrame:
+    """For every candidate pair: the user's activity, the item's popularity and the user's
+    interest in other items of its category over the three days before the target day."""
+    shop = ShopData.from_folder(spark, folder)
+    catalog = shop.tables.catalog(spark, ("item_id", "item_category"))
+    first = shop.first_day + features.LOOKBACK_DAYS * DAY
+    return context.candidate_context(shop.daily_counts, catalog, first, shop.last_day + DAY)
+
+
+CANDIDATE_CONTEXT_FEATURES_SQL = with_shop("""
+SELECT k.target_day, k.user_id, k.item_id,
+       CAST(u.actions AS BIGINT) AS user_actions, CAST(u.purchases AS BIGINT) AS user_purchases,
+       CAST(i.actions AS BIGINT) AS item_actions, CAST(i.purchases AS BIGINT) AS item_purchases, i.users AS item_users,
+       CAST(coalesce(r.actions, 0) AS BIGINT) AS rival_actions
+FROM cand k
+JOIN (SELECT c.target_day, c.user_id, sum(d.type_1 + d.type_2 + d.type_3) AS actions, sum(d.type_4) AS purchases
+      FROM (SELECT DISTINCT target_day, user_id FROM cand) c JOIN daily d
+        ON d.user_id = c.user_id AND d.time_day BETWEEN c.target_day - 3 AND c.target_day - 1
+      GROUP BY 1, 2) u ON u.target_day = k.target_day AND u.user_id = k.user_id
+JOIN (SELECT c.target_day, c.item_id, sum(d.type_1 + d.type_2 + d.type_3) AS actions, sum(d.type_4) AS purchases,
+             count(DISTINCT d.user_id) AS users
+      FROM (SELECT DISTINCT target_day, item_id FROM cand) c JOIN daily d
+        ON d.item_id = c.item_id AND d.time_day BETWEEN c.target_day - 3 AND c.target_day - 1
+      GROUP BY 1, 2) i ON i.target_day = k.target_day AND i.item_id = k.item_id
+LEFT JOIN (SELECT c.target_day, c.user_id, c.item_id, sum(d.type_1 + d.type_2 + d.type_3) AS actions
+      FROM cand c JOIN category own ON own.item_id = c.item_id
+      JOIN daily d ON d.user_id = c.user_id AND d.item_id <> c.item_id
+                  AND d.time_day BETWEEN c.target_day - 3 AND c.target_day - 1
+      JOIN category other ON other.item_id = d.item_id AND other.category = own.category
+      GROUP BY 1, 2, 3) r ON r.target_day = k.target_day AND r.user_id = k.user_id AND r.item_id = k.item_id
+""", f"""cand AS (
+    SELECT a.time_day + 3 AS target_day, a.user_id, a.item_id {candidate_join()}
+    WHERE a.time_day + 3 BETWEEN (SELECT s + 3 FROM bounds) AND (SELECT l + 1 FROM bounds)),
+category AS (SELECT item_id, min(item_category) AS category FROM item_catalog GROUP BY item_id)""")
+
+
+def purchase_lead_time(spark: SparkSession, folder: str) -> DataFrame:
+    """How many days before a purchase users last browsed, collected or carted the item."""
+    return context.purchase_lead_time(ShopData.from_folder(spark, folder).daily_counts)
+
+
+PURCHASE_LEAD_TIME_SQL = with_shop("""
+SELECT behavior_type, days_before, purchases,
+       CASE WHEN days_before > 0 THEN
+           sum(purchases) FILTER (WHERE days_before > 0) OVER (PARTITION BY behavior_type ORDER BY days_before)
+           / CAST((SELECT count(*) FROM daily WHERE type_4 > 0) AS DOUBLE) END AS reached_share
+FROM (SELECT k AS behavior_type, CAST(coalesce(time_day - latest, -1) AS INT) AS days_before, count(*) AS purchases
+      FROM (SELECT k.k, p.time_day, max(e.time_day) AS latest
+            FROM daily p CROSS JOIN (VALUES (1), (2), (3)) k(k)
+            LEFT JOIN daily e ON e.user_id = p.user_id AND e.item_id = p.item_id AND e.time_day < p.time_day
+                AND CASE k.k WHEN 1 THEN e.type_1 WHEN 2 THEN e.type_2 ELSE e.type_3 END > 0
+            WHERE p.type_4 > 0 GROUP BY k.k, p.time_day, p.user_id, p.item_id)
+      GROUP BY 1, 2)
+""")
+
+
 def lag_counts(spark: SparkSession, folder: str, target_day: dt.date | None = None) -> DataFrame:
     """Per candidate: each feature action's count on each of the three days before D."""
     shop = ShopData.from_folder(spark, folder)

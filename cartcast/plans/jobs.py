@@ -13,12 +13,13 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartcast.operators import activity, audit, crossval, evaluation, features, trees
+from cartcast.operators import activity, audit, boosting, crossval, evaluation, features, trees
 from cartcast.operators.features import PAIR_KEYS
 from cartcast.operators.prepare import catalog_log, quarantined_log, valid_events
 from cartcast.operators.logistic import LogisticModel
 from cartcast.plans.model_reports import (LOGISTIC_FEATURES, early_stopping_curve,
                                           fit_balanced_logistic)
+from cartcast.plans.shop import ShopData
 from cartcast.plans.staging import StageRunner
 from cartcast.session import freeze
 from cartcast.sources.stage import (read_daily_counts, read_pairs_csv, write_daily_counts,
@@ -99,8 +100,11 @@ def _logistic_scored(model, df: DataFrame) -> DataFrame:
                      model.prediction().alias("prediction"))
 
 
-def forecast_logistic_from(runner: StageRunner, train: DataFrame, scoring: DataFrame) -> JobResult:
-    """Balanced logistic forecast from a training set and an allowlisted scoring set."""
+def forecast_logistic_from(runner: StageRunner, train: DataFrame, scoring: DataFrame, keys=PAIR_KEYS,
+                           single_file: bool = False) -> JobResult:
+    """Balanced logistic forecast from a training set and an allowlisted scoring set.
+
+    ``keys`` identify a training row; ``single_file`` writes the predicted pairs as one CSV file."""
     spark = runner.spark
     if not runner.done("model_terms"):
         train = freeze(train)
@@ -112,7 +116,7 @@ def forecast_logistic_from(runner: StageRunner, train: DataFrame, scoring: DataF
                    for r in evaluation.class_balance(train).collect()}
         fitted_positives = train.filter(model.prediction() == 1).count()
         cv_report, _, _ = crossval.cross_validate_logistic(
-            freeze(evaluation.stratified_folds(train)), LOGISTIC_FEATURES)
+            freeze(evaluation.stratified_folds(train, keys=keys)), LOGISTIC_FEATURES)
         means = cv_report.filter(F.col("fold") == -1).first()
         report = runner.report("forecast_logistic", {
             **balance, "training_predicted_positives": fitted_positives,
@@ -123,20 +127,39 @@ def forecast_logistic_from(runner: StageRunner, train: DataFrame, scoring: DataF
         })
     scored = runner.stage("scored", lambda: _logistic_scored(model, scoring))
     runner.stage("predictions", lambda: scored.filter(F.col("prediction") == 1).select(*PAIR_KEYS),
-                 write=write_pairs_csv, read=read_pairs_csv)
+                 write=lambda df, path: write_pairs_csv(df, path, single_file), read=read_pairs_csv)
     return JobResult(scored, runner.out_dir, {"forecast": report}, runner.ran, runner.skipped)
 
 
-def run_next_day_forecast(spark: SparkSession, tables: ShopTables, out_dir: str) -> JobResult:
+def forecast_logistic_range_from(runner: StageRunner, shop: ShopData, single_file: bool = False) -> JobResult:
+    """The logistic forecast trained on every target day of the log, with a report of how it and
+    the model of the last day alone do on the newest known day."""
+    result = forecast_logistic_from(runner, shop.training_set_range(), shop.scoring_set(),
+                                    ("target_day", *PAIR_KEYS), single_file)
+    if not runner.done("reports/newest_day"):
+        terms = runner.spark.read.parquet(runner.path("model_terms")).collect()
+        test = freeze(features.training_rows(shop.daily_counts, shop.last_day))
+        models = {"range": LogisticModel.from_terms(terms, LOGISTIC_FEATURES), "one_day": fit_balanced_logistic(
+            features.training_rows(shop.daily_counts, shop.last_day - DAY))}
+        report = {}
+        for name, model in models.items():
+            found = evaluation.classification_metrics(test.withColumn("prediction", model.prediction())).first()
+            report |= {f"{name}_{ratio}": found[ratio] for ratio in ("precision", "recall", "f1")}
+        result.reports["newest_day"] = runner.report("newest_day", report)
+    return result
+
+
+def run_next_day_forecast(spark: SparkSession, tables: ShopTables, out_dir: str,
+                          single_file: bool = False) -> JobResult:
     """From raw inputs to the written next-day purchase pairs, restartable.
 
     Stages: bounds, audits and catalog log, hourly and daily counts, the
     training set (day before the last), the allowlisted scoring set (day
     after the last), the logistic forecast and the predicted-pairs CSV.  A
     rerun after a stop resumes from the last completed stage; a rerun on
-    unchanged input reproduces the output.
+    unchanged input reproduces the output, and one on changed input replaces it.
     """
-    runner = StageRunner(spark, out_dir)
+    runner = StageRunner(spark, out_dir, tables.paths)
     log = tables.log(spark)
     _, last = _bounds(runner, log)
     prep = run_prepare(spark, tables, out_dir, runner)
@@ -148,7 +171,7 @@ def run_next_day_forecast(spark: SparkSession, tables: ShopTables, out_dir: str)
         runner.report("scoring_set", {"rows_after_allowlist": scoring.count(),
                                       "rows_before_allowlist": features.scoring_rows(
                                           daily, last + DAY).count()})
-    result = forecast_logistic_from(runner, train, scoring)
+    result = forecast_logistic_from(runner, train, scoring, single_file=single_file)
     pairs = read_pairs_csv(spark, runner.path("predictions")).distinct()
     return JobResult(pairs, out_dir, {**prep.reports, **result.reports}, runner.ran, runner.skipped)
 
@@ -167,8 +190,8 @@ def forecast_boosted_from(runner: StageRunner, train: DataFrame,
     default = trees.fit_classifier(trees.DEFAULT_BOOSTED.classifier(), train)
     fitted = freeze(trees.score_classifier(default, train, keep=[*PAIR_KEYS, "labels"]))
     default_metrics = evaluation.classification_metrics(fitted).first()
-    tuned = trees.fit_classifier(trees.TUNED_BOOSTED.classifier(), train)
-    tuned_fitted = freeze(trees.score_classifier(tuned, train, keep=[*PAIR_KEYS, "labels"]))
+    tuned = boosting.fit_boosted(train, trees.TUNED_BOOSTED)
+    tuned_fitted = freeze(boosting.score_boosted(tuned, train, [*PAIR_KEYS, "labels"]))
     tuned_metrics = evaluation.classification_metrics(tuned_fitted).first()
     tuned_auc = evaluation.exact_auc(tuned_fitted, "probability", "labels").first()["auc"]
     report = {**_balance(train), "default_training_accuracy": default_metrics["accuracy"],

@@ -15,6 +15,8 @@ from cartcast.operators import audit
 from cartcast.operators.prepare import catalog_item_ids
 from cartcast.plans.shop import ShopData
 from cartcast.plans.shop_sql import with_shop
+from cartcast.session import fresh_location
+from cartcast.sources.stage import write_table, written
 
 
 def scan_behavior_log(spark: SparkSession, folder: str) -> DataFrame:
@@ -31,8 +33,11 @@ FROM valid_rows
 
 
 def quarantine_bad_log_rows(spark: SparkSession, folder: str) -> DataFrame:
-    """Invalid log rows, every column as read, with the reason they were set aside."""
-    return ShopData.from_folder(spark, folder).quarantined_log()
+    """Invalid log rows, every column as read, with the reason they were set aside; written
+    beside the valid log."""
+    shop, out = ShopData.from_folder(spark, folder), fresh_location(spark, "checked_log")
+    write_table(shop.valid_log(), f"{out}/valid")
+    return written(shop.quarantined_log(), f"{out}/quarantine")
 
 
 QUARANTINE_BAD_LOG_ROWS_SQL = with_shop("""

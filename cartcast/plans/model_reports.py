@@ -17,11 +17,13 @@ from pyspark.sql import functions as F
 
 from cartcast.functions.scores import safe_ratio
 from cartcast.operators import crossval, evaluation, trees
+from cartcast.operators.boosting import fit_boosted, score_boosted, useful_depth
 from cartcast.operators.features import BEFORE1_COLUMNS, CONTINUITY2_COLUMNS, PAIR_KEYS
 from cartcast.operators.logistic import LogisticModel, fit_logistic
 from cartcast.plans.metric_reports import DEFAULT_SPLIT_SEED
 from cartcast.plans.shop import ShopData
-from cartcast.session import freeze
+from cartcast.plans.staging import StageRunner
+from cartcast.session import freeze, fresh_location
 
 # The six trailing-day features of the logistic model.
 LOGISTIC_FEATURES = BEFORE1_COLUMNS + CONTINUITY2_COLUMNS
@@ -64,26 +66,43 @@ def _tree_scores(model, train: DataFrame) -> DataFrame:
     return trees.score_classifier(model, train, keep=[*PAIR_KEYS, "labels"])
 
 
+def new_runner(spark: SparkSession, name: str) -> StageRunner:
+    """Stages and reports in a fresh folder of the shared work location."""
+    return StageRunner(spark, fresh_location(spark, name))
+
+
+def reported_fit(runner: StageRunner, scored: DataFrame) -> DataFrame:
+    """Write scored training rows, and report class balance, accuracy, predicted positives and AUC."""
+    scored = runner.stage("scored", lambda: scored)
+    found = evaluation.classification_metrics(scored).first()
+    runner.report("fit", {"rows_label_1": found["tp"] + found["fn"], "rows_label_0": found["fp"] + found["tn"],
+                          "accuracy": found["accuracy"], "predicted_positives": found["tp"] + found["fp"],
+                          "auc": evaluation.exact_auc(scored, "probability").first()["auc"]})
+    return scored
+
+
 def boosted_classifier_fit(spark: SparkSession, folder: str) -> DataFrame:
-    """Default boosted trees (100 trees, depth 3, rate 0.1) scored on the training rows."""
+    """Default boosted trees (100 trees, depth 3, rate 0.1) scored on the training rows; reports
+    accuracy and the number predicted positive."""
     train = _train(spark, folder)
     model = trees.fit_classifier(trees.DEFAULT_BOOSTED.classifier(), train)
-    return _tree_scores(model, train)
+    return reported_fit(new_runner(spark, "boosted_classifier_fit"), _tree_scores(model, train))
 
 
 def tuned_boosted_classifier_fit(spark: SparkSession, folder: str) -> DataFrame:
     """Tuned boosted trees (20 trees, depth 5, leaf >= 70, split >= 800, sqrt features,
-    80% rows) scored on the training rows."""
+    80% rows) scored on the training rows; reports accuracy and exact AUC."""
     train = _train(spark, folder)
-    model = trees.fit_classifier(trees.TUNED_BOOSTED.classifier(), train)
-    return _tree_scores(model, train)
+    scored = score_boosted(fit_boosted(train, trees.TUNED_BOOSTED), train, [*PAIR_KEYS, "labels"])
+    return reported_fit(new_runner(spark, "tuned_boosted_classifier_fit"), scored)
 
 
 def random_forest_fit(spark: SparkSession, folder: str) -> DataFrame:
-    """A ten-tree Gini forest scored on the training rows."""
+    """A ten-tree Gini forest scored on the training rows; reports class balance and the number
+    predicted positive."""
     train = _train(spark, folder)
     model = trees.fit_classifier(trees.forest(), train)
-    return _tree_scores(model, train)
+    return reported_fit(new_runner(spark, "random_forest_fit"), _tree_scores(model, train))
 
 
 def _forest_fold(train: DataFrame, test: DataFrame) -> DataFrame:
@@ -91,6 +110,16 @@ def _forest_fold(train: DataFrame, test: DataFrame) -> DataFrame:
     return trees.score_classifier(model, test)
 
 
+def _boosted_fold(train: DataFrame, test: DataFrame) -> DataFrame:
+    return trees.score_classifier(trees.fit_classifier(trees.DEFAULT_BOOSTED.classifier(), train), test)
+
+
+def cross_validate_boosted(spark: SparkSession, folder: str) -> DataFrame:
+    """Per-fold and mean class-1 precision, recall and F1 of the default boosted trees."""
+    report, _ = crossval.cross_validate_estimator(_folded(spark, folder), _boosted_fold)
+    return report
+
+
 def cross_validate_forest(spark: SparkSession, folder: str) -> DataFrame:
     """Per-fold and mean class-1 precision, recall and F1 of the random forest."""
     report, _ = crossval.cross_validate_estimator(_folded(spark, folder), _forest_fold)
@@ -141,11 +170,17 @@ def early_stopping_regressor(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def boosted_regressor_fit(spark: SparkSession, folder: str) -> DataFrame:
-    """Held-out rows scored by squared-loss boosting at the early-stopping round."""
+    """Held-out rows scored by squared-loss boosting at the early-stopping round; reports their
+    error, feature totals and the sum of scores."""
     fit_rows, holdout = _split(spark, folder)
     _, best, _, staged = early_stopping_curve(fit_rows, holdout)
     score = F.col(f"score_{best}") if best else F.lit(None).cast("double")
-    return staged.select(*PAIR_KEYS, "labels", score.alias("score"))
+    runner = new_runner(spark, "boosted_regressor_fit")
+    scored = runner.stage("scored", lambda: staged.select(*PAIR_KEYS, "labels", score.alias("score")))
+    totals = holdout.agg(*[F.sum(c).alias(f"total_{c}") for c in trees.TREE_FEATURES]).first().asDict()
+    runner.report("fit", {"rmse": evaluation.rmse(scored).first()["rmse"], **totals,
+                          "score_sum": scored.agg(F.sum("score")).first()[0]})
+    return scored
 
 
 # -- tuning -----------------------------------------------------------------
@@ -155,13 +190,14 @@ def _grid_search(folded: DataFrame, candidates: list[dict], parallelism: int = 8
     """Mean held-out exact AUC (ties half) over the folds for each candidate.
 
     Each (candidate, fold) fit trains on the other folds and scores the held
-    out one; fits run concurrently from a small thread pool.  Candidates with
-    the same Spark settings are fitted once.  A fold without both labels has
+    out one; fits run concurrently from a small thread pool.  Candidates that differ
+    only in depths no node can reach are fitted once.  A fold without both labels has
     no AUC and is left out of the mean.
     """
+    rows = folded.count()
     settings = [trees.BoostedSettings(**c) for c in candidates]
-    signature = [tuple(sorted((p.name, str(v)) for p, v in s.classifier().extractParamMap().items()))
-                 for s in settings]
+    signature = [dataclasses.replace(s, max_depth=useful_depth(rows, s)) for s in settings]
+    signature = [s if s.max_depth else None for s in signature]  # no tree can split its rows
     unique = list(dict.fromkeys(signature))
     first = {sig: settings[signature.index(sig)] for sig in unique}
 
@@ -170,8 +206,7 @@ def _grid_search(folded: DataFrame, candidates: list[dict], parallelism: int = 8
         setting = first[unique[k]]
         test = folded.filter(F.col("fold") == F.lit(fold))
         train = folded.filter(F.col("fold") != F.lit(fold))
-        model = trees.fit_classifier(setting.classifier(), train)
-        scored = trees.score_classifier(model, test, keep=["labels"])
+        scored = score_boosted(fit_boosted(train, setting), test, ["labels"])
         return scored.select(F.lit(k).alias("candidate"), F.lit(fold).alias("fold"),
                              "labels", "probability")
 
@@ -195,7 +230,7 @@ def staged_cv_auc(folded: DataFrame, settings: trees.BoostedSettings, rounds: li
                   folds: int = evaluation.NUM_FOLDS, parallelism: int = 5) -> list[float]:
     """Mean held-out exact AUC over the folds after each number of trees in ``rounds``.
 
-    Spark grows boosted trees in order with a per-round seed, so the first n
+    Boosted trees grow in order with a seed for each round, so the first n
     trees of a longer fit are exactly the n-tree model.  One fit per fold
     with the largest count therefore scores every count: the held-out rows
     get the running score after each listed round, and one grouped exact-AUC
@@ -207,12 +242,10 @@ def staged_cv_auc(folded: DataFrame, settings: trees.BoostedSettings, rounds: li
     def fold_scores(fold: int) -> DataFrame:
         train = folded.filter(F.col("fold") != F.lit(fold))
         test = folded.filter(F.col("fold") == F.lit(fold))
-        model = trees.fit_classifier(dataclasses.replace(settings, trees=top).classifier(), train)
-        staged = trees.staged_scores(model, test, keep=["labels"])
-        pairs = F.array(*[F.struct(F.lit(r).alias("round"), F.col(f"score_{r}").alias("score"))
-                          for r in rounds if r <= len(model.trees)])
-        return staged.select(F.lit(fold).alias("fold"), "labels",
-                             F.explode(pairs).alias("p")).select("fold", "labels", "p.*")
+        model = fit_boosted(train, dataclasses.replace(settings, trees=top))
+        pairs = F.array(*[F.struct(F.lit(r).alias("round"), model.margin(r).alias("score")) for r in rounds])
+        return test.select(F.lit(fold).alias("fold"), "labels",
+                           F.explode(pairs).alias("p")).select("fold", "labels", "p.*")
 
     with ThreadPoolExecutor(max_workers=parallelism) as pool:
         parts = list(pool.map(fold_scores, range(folds)))

@@ -6,6 +6,9 @@ exists is complete: a restarted run reads it back instead of recomputing
 it, and a stage interrupted mid-write is simply redone (overwrite mode).
 Reading every later stage from the written tables also cuts lineage, so a
 lost executor never forces recomputation back to the raw log.
+
+A runner that knows its job's input files also notes, for every stage, the state
+of the input it was built from, and redoes stages whose input has changed.
 """
 
 from __future__ import annotations
@@ -16,6 +19,7 @@ import time
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cartcast.sources.stage import write_table
 
@@ -30,10 +34,19 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def input_state(spark: SparkSession, paths: list[str]) -> str:
+    """Changes when any file under ``paths`` is added, removed or written again; reads no content."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(paths)
+    row = files.agg(F.count(F.lit(1)).alias("n"),
+                    F.bit_xor(F.xxhash64("path", "length", "modificationTime")).alias("state")).first()
+    return f"{row['n']} files, {row['state']}"
+
+
 class StageRunner:
-    """Run named stages in order under ``out_dir``, skipping completed ones."""
+    """Run named stages in order under ``out_dir``, skipping those completed on the same input."""
 
-    def __init__(self, spark: SparkSession, out_dir: str):
+    def __init__(self, spark: SparkSession, out_dir: str, inputs: list[str] | None = None):
+        self.state = input_state(spark, inputs) if inputs else None
         self.spark = spark
         self.out_dir = out_dir.rstrip("/")
         self.ran: list[str] = []
@@ -44,7 +57,31 @@ class StageRunner:
         return f"{self.out_dir}/{name}"
 
     def done(self, name: str) -> bool:
-        return path_exists(self.spark, f"{self.path(name)}/_SUCCESS")
+        complete = path_exists(self.spark, f"{self.path(name)}/_SUCCESS")
+        return complete and (self.state is None or self._noted(name) == self.state)
+
+    def _note_path(self, name: str):
+        path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(self.path(f"_inputs/{name}"))
+        return path, path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+
+    def _noted(self, name: str) -> str | None:
+        """The state of the input that a stage was built from."""
+        path, fs = self._note_path(name)
+        if not fs.exists(path):
+            return None
+        stream = fs.open(path)
+        try:
+            return stream.readUTF() if fs.getFileStatus(path).getLen() else None
+        finally:
+            stream.close()
+
+    def _note(self, name: str, state: str | None) -> None:
+        if self.state is not None:
+            path, fs = self._note_path(name)
+            stream = fs.create(path, True)
+            if state:
+                stream.writeUTF(state)
+            stream.close()
 
     def stage(self, name: str, build: Callable[[], DataFrame],
               write: Callable[[DataFrame, str], None] | None = None,
@@ -58,7 +95,9 @@ class StageRunner:
             log.info("stage %s already complete at %s", name, target)
         else:
             started = time.perf_counter()
+            self._note(name, None)  # a stage that stops while it is replaced counts as not built
             write(build(), target)
+            self._note(name, self.state)
             self.seconds[name] = round(time.perf_counter() - started, 3)
             self.ran.append(name)
             log.info("stage %s written to %s in %.1f s", name, target, self.seconds[name])
@@ -70,5 +109,6 @@ class StageRunner:
                for k, v in values.items()}
         self.spark.createDataFrame([(json.dumps(row, sort_keys=True),)], "report string") \
             .coalesce(1).write.mode("overwrite").text(self.path(f"reports/{name}"))
+        self._note(f"reports/{name}", self.state)
         log.info("report %s: %s", name, row)
         return row

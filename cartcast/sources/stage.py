@@ -38,6 +38,15 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet", partition_by=Non
     writer.save(path)
 
 
+def written(df: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
+    """Replace the table at ``path`` and read it back; a partitioned one is dealt by it and the pair."""
+    if partition_by:
+        write_table(df.repartitionByRange(partition_by, "user_id", "item_id"), path, partition_by=[partition_by])
+    else:
+        write_table(df, path)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
+
+
 def write_daily_counts(daily: DataFrame, path: str) -> None:
     """Daily counts as Parquet, one folder per day.
 

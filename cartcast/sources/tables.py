@@ -36,25 +36,23 @@ def bind(df: DataFrame, schema, columns=None) -> DataFrame:
     return df.select(*[F.col(f"`{name}`").cast(types[name]).alias(name) for name in wanted])
 
 
-def read_parquet_table(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path)
+def read_table(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
+    """Rows as stored.  CSV files have a header; text fields may be quoted and then hold commas,
+    doubled quotes and line breaks, so a file is read by one task: large tables need many files."""
+    if fmt == "csv":
+        return spark.read.csv(path, header=True, inferSchema=False, multiLine=True, quote='"', escape='"', encoding="UTF-8")
+    return spark.read.format(fmt).load(path)
 
 
 def read_behavior_log(spark: SparkSession, path: str, columns=None, fmt: str = "parquet") -> DataFrame:
     """The behaviour log with declared types; CSV input must have a header."""
-    if fmt == "csv":
-        raw = spark.read.csv(path, header=True, inferSchema=False)
-    else:
-        raw = spark.read.format(fmt).load(path)
+    raw = read_table(spark, path, fmt)
     return bind(raw, LOG_SCHEMA, columns)
 
 
 def read_item_catalog(spark: SparkSession, path: str, columns=("item_id",), fmt: str = "parquet") -> DataFrame:
     """Catalog rows (by default only ``item_id``); repeats and exact copies kept."""
-    if fmt == "csv":
-        raw = spark.read.csv(path, header=True, inferSchema=False)
-    else:
-        raw = spark.read.format(fmt).load(path)
+    raw = read_table(spark, path, fmt)
     return bind(raw, CATALOG_SCHEMA, list(columns) if columns else None)
 
 
@@ -65,10 +63,7 @@ def read_allowlist(spark: SparkSession, path: str, fmt: str = "parquet",
     Semi joins do not need distinct ids, so de-duplication (a shuffle) is
     only done when asked for.
     """
-    if fmt == "csv":
-        raw = spark.read.csv(path, header=True, inferSchema=False)
-    else:
-        raw = spark.read.format(fmt).load(path)
+    raw = read_table(spark, path, fmt)
     ids = bind(raw, ALLOWLIST_SCHEMA).filter(F.col("user_id").isNotNull())
     return ids.distinct() if distinct else ids
 
@@ -87,6 +82,10 @@ class ShopTables:
     user_allowlist: str
     fmt: str = "parquet"
 
+    @property
+    def paths(self) -> list[str]:
+        return [self.behavior_log, self.item_catalog, self.user_allowlist]
+
     @classmethod
     def in_folder(cls, folder: str, fmt: str = "parquet") -> "ShopTables":
         """The conventional layout: ``<folder>/<table>.<fmt>``."""

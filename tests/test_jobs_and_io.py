@@ -80,7 +80,7 @@ def test_next_day_forecast_resumes_after_a_stop(spark, shop_folder, tmp_path):
     expected = _rows(fresh.table)
     # stop after the early stages: run only the preparation into the same folder
     resumed_dir = str(tmp_path / "resumed")
-    jobs.run_prepare(spark, tables, resumed_dir, StageRunner(spark, resumed_dir))
+    jobs.run_prepare(spark, tables, resumed_dir, StageRunner(spark, resumed_dir, tables.paths))
     resumed = jobs.run_next_day_forecast(spark, tables, resumed_dir)
     assert "catalog_log" in resumed.skipped and "training_set" in resumed.ran
     assert _rows(resumed.table) == expected
@@ -129,3 +129,34 @@ def test_change_log_snapshots_read_the_same_as_the_full_history(spark, tmp_path)
         log.write_batch(spark.createDataFrame(rows, schema), batch_id, schema)
     assert log.latest_snapshot(spark) == 4
     assert dict(map(tuple, log.current(spark, schema).collect())) == latest
+
+
+def test_csv_text_with_commas_quotes_and_line_breaks(spark, tmp_path):
+    path = str(tmp_path / "log.csv")
+    with open(path, "w", encoding="utf-8", newline="") as f:
+        # made-up rows; the location text is deliberately awkward
+        f.write('time,user_geohash,user_id,item_id,behavior_type\n" 2014-12-14 09\t","a,""b""\r\nç",1,10,\n2014-12-14 10,,2,20,4\n')
+    df = read_behavior_log(spark, path, ["user_id", "behavior_type", "time", "user_geohash"], fmt="csv")
+    assert {tuple(r) for r in df.collect()} == {(1, None, " 2014-12-14 09\t", 'a,"b"\r\nç'), (2, 4, "2014-12-14 10", None)}
+
+
+def test_changed_input_gives_a_new_forecast(spark, tmp_path):
+    folder, out = write_shop(spark, str(tmp_path / "shop")), str(tmp_path / "out")
+    before = jobs.run_next_day_forecast(spark, ShopTables.in_folder(folder), out)
+    rows = spark.read.parquet(f"{folder}/behavior_log.parquet")
+    more = rows.where("user_id = 1 AND item_id = 10").withColumn("item_id", F.lit(30).cast("bigint"))
+    more.write.mode("append").parquet(f"{folder}/behavior_log.parquet")
+    after = jobs.run_next_day_forecast(spark, ShopTables.in_folder(folder), out, single_file=True)
+    assert "catalog_log" in after.ran and not after.skipped and not before.skipped
+    assert {tuple(r) for r in spark.read.parquet(f"{out}/scoring_set").select("user_id", "item_id").collect()} >= {(1, 10), (1, 30)}
+    assert len(glob.glob(f"{out}/predictions/*.csv")) == 1
+    assert not jobs.run_next_day_forecast(spark, ShopTables.in_folder(folder), out).ran
+
+
+def test_a_merge_rewrites_only_the_days_it_touches(spark, shop_folder, tmp_path):
+    shop, out = ShopData.from_folder(spark, shop_folder), str(tmp_path / "merge")
+    incremental.merge_by_arrival_day(spark, shop.log, shop.catalog, out, days_per_job=1)
+    touched = {os.path.basename(b): {os.path.basename(d) for d in glob.glob(f"{b}/time_day=*")}
+               for b in glob.glob(f"{out}/versions/batch=*")}
+    assert touched["batch=2014-12-16"] == {"time_day=2014-12-16"} and len(touched) > 3
+    assert _rows(incremental.stored_daily_counts(spark, out)) == _rows(shop.daily_counts_all)
