@@ -8,6 +8,9 @@ single task ever ranks all rows.
 
 from __future__ import annotations
 
+import math
+
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -18,6 +21,8 @@ from cartcast.session import freeze
 NUM_FOLDS = 5
 HOLDOUT_SHARE = 0.2
 _HASH_RANGE = float(1 << 32)
+# Distinct scores that one task ranks, about; more scores take more buckets.
+BUCKET_SCORES = 1_000_000
 
 
 def class_balance(train: DataFrame, label: str = "labels") -> DataFrame:
@@ -149,12 +154,12 @@ def _score_counts(scored: DataFrame, score: str, label: str, groups=()) -> DataF
                  F.count_if(F.col(label) <= 0).alias("neg")))
 
 
-def _bucket_of(bounds: list[float]) -> Column:
-    """Index of the range bucket a score falls into (number of bounds below it)."""
+def _with_bucket(rows: DataFrame, bounds: list[float]) -> DataFrame:
+    """Add ``b``, the range bucket that the score ``s`` falls into, found by binary search."""
     if not bounds:
-        return F.lit(0)
-    arr = F.array(*[F.lit(float(b)) for b in bounds])
-    return F.size(F.filter(arr, lambda b: b < F.col("s")))
+        return rows.withColumn("b", F.lit(0))
+    splits = [-math.inf, *bounds, math.inf]
+    return Bucketizer(splits=splits, inputCol="s", outputCol="b", handleInvalid="keep").transform(rows)
 
 
 def _bucket_bounds(counts: DataFrame, buckets: int) -> list[float]:
@@ -177,8 +182,8 @@ def exact_auc(scored: DataFrame, score: str = "score", label: str = "labels",
     """
     groups = list(groups)
     counts = freeze(_score_counts(scored, score, label, groups))
-    bounds = _bucket_bounds(counts, buckets)
-    bucketed = counts.withColumn("b", _bucket_of(bounds))
+    bounds = _bucket_bounds(counts, max(buckets, counts.count() // BUCKET_SCORES))
+    bucketed = _with_bucket(counts, bounds)
     totals = bucketed.groupBy(*groups, "b").agg(F.sum("neg").alias("bneg"))
     # One row per group and bucket: a small table, so the offset window is cheap.
     before = Window.partitionBy(*groups).orderBy("b").rowsBetween(Window.unboundedPreceding, -1)
@@ -216,7 +221,7 @@ def binned_auc(scored: DataFrame, score: str = "score", label: str = "labels",
         F.col(score).cast("double").alias("s"), F.col(label).alias("y"))
     probs = [i / bins for i in range(1, bins)]
     bounds = sorted(set(valid.agg(F.percentile_approx("s", probs, 10_000)).first()[0] or []))
-    per_bin = (valid.withColumn("b", _bucket_of(bounds))
+    per_bin = (_with_bucket(valid, bounds)
                .groupBy("b").agg(F.count_if(F.col("y") > 0).alias("pos"),
                                  F.count_if(F.col("y") <= 0).alias("neg"),
                                  (F.min("s") < F.max("s")).alias("mixed")))

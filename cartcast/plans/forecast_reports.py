@@ -21,7 +21,7 @@ from cartcast.operators.features import PAIR_KEYS
 from cartcast.operators.logistic import LogisticModel, fit_logistic_many
 from cartcast.plans import jobs
 from cartcast.plans.metric_reports import DEFAULT_SPLIT_SEED
-from cartcast.plans.model_reports import LOGISTIC_FEATURES, early_stopping_curve, fit_balanced_logistic
+from cartcast.plans.model_reports import LOGISTIC_FEATURES, early_stopping_curve, fit_balanced_logistic, score_at_round
 from cartcast.plans.shop import ShopData
 from cartcast.plans.staging import StageRunner
 from cartcast.session import freeze, fresh_location
@@ -88,8 +88,6 @@ def _logistic_scores(train: DataFrame, test: DataFrame) -> DataFrame:
 
 def _classifier_scores(estimator: Callable) -> Callable[[DataFrame, DataFrame], DataFrame]:
     def scores(train: DataFrame, test: DataFrame) -> DataFrame:
-        if train.isEmpty():
-            return test.select("labels", F.lit(0.5).alias("score"))
         model = trees.fit_classifier(estimator(), train)
         return trees.score_classifier(model, test, keep=["labels"]).select("labels", F.col("probability").alias("score"))
 
@@ -103,10 +101,8 @@ def _tuned_scores(train: DataFrame, test: DataFrame) -> DataFrame:
 def _regressor_scores(train: DataFrame, test: DataFrame) -> DataFrame:
     flagged = train.withColumn("held_out", evaluation.holdout_flag(DEFAULT_SPLIT_SEED, keys=("target_day", *PAIR_KEYS)))
     fit_rows, held_out = (freeze(flagged.where(F.col("held_out") == flag).drop("held_out")) for flag in (False, True))
-    if fit_rows.isEmpty() or held_out.isEmpty():
-        return test.select("labels", F.lit(0.0).alias("score"))
     _, best, model, _ = early_stopping_curve(fit_rows, held_out)
-    return trees.staged_scores(model, test, keep=["labels"]).select("labels", F.col(f"score_{best}").alias("score"))
+    return trees.staged_scores(model, test, keep=["labels"]).select("labels", score_at_round(best).alias("score"))
 
 
 # Every family: scores of test rows after training, and the score above which a row is predicted.

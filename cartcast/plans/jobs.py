@@ -18,7 +18,7 @@ from cartcast.operators.features import PAIR_KEYS
 from cartcast.operators.prepare import catalog_log, quarantined_log, valid_events
 from cartcast.operators.logistic import LogisticModel
 from cartcast.plans.model_reports import (LOGISTIC_FEATURES, early_stopping_curve,
-                                          fit_balanced_logistic)
+                                          fit_balanced_logistic, score_at_round)
 from cartcast.plans.shop import ShopData
 from cartcast.plans.staging import StageRunner
 from cartcast.session import freeze
@@ -241,7 +241,7 @@ def forecast_regressor_from(runner: StageRunner, train: DataFrame, last_day_rows
     table, best, model, staged = early_stopping_curve(fit_rows, holdout)
     best_row = table.filter(F.col("best")).first()
     totals = holdout.agg(*[F.sum(c).alias(c) for c in trees.TREE_FEATURES]).first()
-    score_sum = staged.agg(F.sum(f"score_{best}").alias("s")).first()["s"] if best else None
+    score_sum = staged.agg(F.sum(score_at_round(best)).alias("s")).first()["s"]
     report = {"best_round": best,
               "holdout_rmse": (best_row["holdout_l2"] ** 0.5) if best_row else None,
               **{f"holdout_total_{c}": totals[c] for c in trees.TREE_FEATURES},
@@ -250,7 +250,7 @@ def forecast_regressor_from(runner: StageRunner, train: DataFrame, last_day_rows
 
     def score() -> DataFrame:
         staged_rows = trees.staged_scores(rounds_model, last_day_rows, keep=list(PAIR_KEYS))
-        s = F.col(f"score_{best}")
+        s = score_at_round(best)
         return staged_rows.select(*PAIR_KEYS, s.alias("score"),
                                   F.when(s > F.lit(threshold), F.lit(1)).otherwise(F.lit(0))
                                   .alias("prediction"))

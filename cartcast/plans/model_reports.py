@@ -12,7 +12,7 @@ import datetime as dt
 import functools
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartcast.functions.scores import safe_ratio
@@ -135,17 +135,29 @@ def _split(spark: SparkSession, folder: str, seed: int = DEFAULT_SPLIT_SEED):
             flagged.filter(F.col("is_holdout")).drop("is_holdout"))
 
 
+CURVE_SCHEMA = "round int, holdout_l2 double, holdout_auc double, best boolean"
+
+
+def score_at_round(best: int) -> Column:
+    """The staged score of a round; 0 where no round was fitted."""
+    return F.col(f"score_{best}") if best else F.lit(0.0)
+
+
 def early_stopping_curve(fit_rows: DataFrame, holdout: DataFrame,
                          settings: trees.RegressorSettings = trees.RegressorSettings()):
     """(per-round table, best round, fitted model) for squared-loss boosting.
 
     The model is fitted once with the round limit; every round's holdout
     score comes from the running sum of the first r trees, so one pass gives
-    the whole curve.
+    the whole curve.  Without holdout rows there is no curve, and the last round counts as the
+    best; without training rows the model is None and the best round 0.
     """
     model = trees.fit_classifier(settings.regressor(), fit_rows)
     staged = freeze(trees.staged_scores(model, holdout, keep=[*PAIR_KEYS, "labels"]))
-    rounds = len(model.trees)
+    rounds = len(model.trees) if model else 0
+    if not rounds or staged.isEmpty():
+        table = fit_rows.sparkSession.createDataFrame([], CURVE_SCHEMA)
+        return table, rounds, model, staged
     l2_row = staged.agg(*[F.avg(F.pow(F.col("labels") - F.col(f"score_{r}"), 2)).alias(f"l{r}")
                           for r in range(1, rounds + 1)]).first()
     l2 = [l2_row[f"l{r}"] for r in range(1, rounds + 1)]
@@ -158,7 +170,7 @@ def early_stopping_curve(fit_rows: DataFrame, holdout: DataFrame,
             for r in evaluation.exact_auc(long, "score", "labels", groups=["round"]).collect()}
     rows = [(r, l2[r - 1], aucs.get(r), r == best) for r in range(1, last + 1)]
     table = fit_rows.sparkSession.createDataFrame(
-        rows, "round int, holdout_l2 double, holdout_auc double, best boolean")
+        rows, CURVE_SCHEMA)
     return table, best, model, staged
 
 
@@ -174,9 +186,8 @@ def boosted_regressor_fit(spark: SparkSession, folder: str) -> DataFrame:
     error, feature totals and the sum of scores."""
     fit_rows, holdout = _split(spark, folder)
     _, best, _, staged = early_stopping_curve(fit_rows, holdout)
-    score = F.col(f"score_{best}") if best else F.lit(None).cast("double")
     runner = new_runner(spark, "boosted_regressor_fit")
-    scored = runner.stage("scored", lambda: staged.select(*PAIR_KEYS, "labels", score.alias("score")))
+    scored = runner.stage("scored", lambda: staged.select(*PAIR_KEYS, "labels", score_at_round(best).alias("score")))
     totals = holdout.agg(*[F.sum(c).alias(f"total_{c}") for c in trees.TREE_FEATURES]).first().asDict()
     runner.report("fit", {"rmse": evaluation.rmse(scored).first()["rmse"], **totals,
                           "score_sum": scored.agg(F.sum("score")).first()[0]})
