@@ -140,6 +140,28 @@ def fold_report(scored: DataFrame, prediction: str = "prediction", label: str =
     return per_fold.unionByName(summary)
 
 
+def feature_drift(train: DataFrame, scoring: DataFrame, features) -> DataFrame:
+    """Per feature: rows and mean in both sets, and the largest distance between their shares of rows
+    up to any value (0: alike, 1: apart)."""
+    def counted(rows: DataFrame, name: str) -> DataFrame:
+        values = F.explode(F.array(*[F.struct(F.lit(f).alias("feature"), F.col(f).alias("value")) for f in features]))
+        return (rows.select(values.alias("v")).groupBy("v.feature", "v.value").agg(F.count(F.lit(1)).alias("n"))
+                .select("feature", "value", F.lit(name).alias("rows"), "n"))
+
+    both = (counted(train, "training").unionByName(counted(scoring, "scoring"))
+            .groupBy("feature", "value").pivot("rows", ["training", "scoring"]).agg(F.sum("n")).fillna(0))
+    every, upto = Window.partitionBy("feature"), Window.partitionBy("feature").orderBy("value")  # one row per value
+    shares = {name: F.try_divide(F.sum(name).over(upto), F.sum(name).over(every)) for name in ("training", "scoring")}
+    found = both.withColumn("apart", F.abs(shares["training"] - shares["scoring"])).groupBy("feature").agg(
+        *[F.sum(name).alias(f"{name}_rows") for name in shares],
+        *[F.try_divide(F.sum(F.col(name) * F.col("value")), F.sum(name)).alias(f"{name}_mean") for name in shares],
+        F.max("apart").alias("distance"))
+    names = train.sparkSession.createDataFrame([(f,) for f in features], "feature string")
+    return names.join(found, "feature", "left").select(
+        "feature", *[F.coalesce(f"{name}_rows", F.lit(0)).alias(f"{name}_rows") for name in shares],
+        "training_mean", "scoring_mean", "distance")
+
+
 def rmse(scored: DataFrame, score: str = "score", label: str = "labels") -> DataFrame:
     """rows and the root mean squared error (null when there are no rows)."""
     err = F.pow(F.col(label) - F.col(score), 2)

@@ -142,6 +142,36 @@ def last_day_rows(daily: DataFrame, last_day: dt.date) -> DataFrame:
                                   for k in FEATURE_CODES]))
 
 
+RECENT_SPANS = (1, 3, 7)
+RECENT_COLUMNS = tuple(f"type_{k}_last_{n}" for n in RECENT_SPANS for k in FEATURE_CODES) + ("days_since_last",)
+
+
+def recent_rows(daily: DataFrame, first_target: dt.date, last_target: dt.date) -> DataFrame:
+    """Rows of every pair touched on any of the seven days before a target day, with action sums over
+    one, three and seven days, the days since the pair's latest row, and the label.
+
+    Each daily row stands for the target days on which it is the pair's latest, so a pair
+    has one row per target day and its window never holds more than seven days."""
+    span = max(RECENT_SPANS)
+    pair = Window.partitionBy(*PAIR_KEYS).orderBy(F.unix_date("time_day"))
+    past = F.collect_list(F.struct("time_day", *[f"type_{k}" for k in FEATURE_CODES])).over(pair.rangeBetween(1 - span, 0))
+    days = daily.filter(F.col("time_day").between(F.lit(first_target - dt.timedelta(days=2 * span)), F.lit(last_target)))
+    rows = days.repartition(*PAIR_KEYS).select(*PAIR_KEYS, "time_day", past.alias("past"), F.lead("time_day").over(pair).alias("next_day"),
+                                               F.lead("type_4").over(pair).alias("next_purchases"))
+    until = F.least(F.date_add("time_day", span), "next_day", F.lit(last_target))
+    rows = (rows.withColumn("until", until).where("until > time_day")
+            .withColumn("target_day", F.explode(F.sequence(F.date_add("time_day", 1), "until")))
+            .where(F.col("target_day") >= F.lit(first_target)))
+
+    def total(code: int, days: int) -> Column:
+        own = F.filter("past", lambda p: p["time_day"] >= F.date_sub("target_day", days))
+        return F.aggregate(own, F.lit(0).cast("bigint"), lambda a, p: a + p[f"type_{code}"])
+
+    bought = F.when(F.col("next_day") == F.col("target_day"), F.col("next_purchases"))
+    return rows.select("target_day", *PAIR_KEYS, *[total(k, n).alias(f"type_{k}_last_{n}") for n in RECENT_SPANS for k in FEATURE_CODES],
+                       F.datediff("target_day", "time_day").alias("days_since_last"), binary_label(bought).alias("labels"))
+
+
 def day_spine(spark, first: dt.date, last: dt.date, name: str = "target_day") -> DataFrame:
     """One row per day in [first, last] (bounded by the log's day span)."""
     if first > last:

@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartcast.operators import context, features
+from cartcast.operators import context, evaluation, features
 from cartcast.plans.shop import ShopData
 from cartcast.plans.shop_sql import (FEATURE_SELECT, LABEL_SELECT, SCORING_SET_CTE,
                                      candidate_join, training_rows_sql, with_shop)
@@ -157,6 +157,33 @@ LEFT JOIN (SELECT c.target_day, c.user_id, c.item_id, sum(d.type_1 + d.type_2 +
 category AS (SELECT item_id, min(item_category) AS category FROM item_catalog GROUP BY item_id)""")
 
 
+def feature_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the features to be scored lie from those the forecast is trained on."""
+    shop = ShopData.from_folder(spark, folder)
+    return evaluation.feature_drift(shop.training_set_range(), shop.scoring_set(),
+                                    features.BEFORE1_COLUMNS + features.CONTINUITY2_COLUMNS)
+
+
+_DRIFTING = ", ".join(features.BEFORE1_COLUMNS + features.CONTINUITY2_COLUMNS)
+FEATURE_DRIFT_SQL = with_shop("""
+SELECT f.feature, f.n_train AS training_rows, f.n_score AS scoring_rows, f.m_train AS training_mean, f.m_score AS scoring_mean,
+       (SELECT max(abs(t.share - s.share)) FROM (SELECT DISTINCT value FROM vals v WHERE v.feature = f.feature) x,
+            LATERAL (SELECT count(*) / CAST(f.n_train AS DOUBLE) AS share FROM vals v
+                     WHERE v.feature = f.feature AND NOT v.scored AND v.value <= x.value) t,
+            LATERAL (SELECT count(*) / CAST(f.n_score AS DOUBLE) AS share FROM vals v
+                     WHERE v.feature = f.feature AND v.scored AND v.value <= x.value) s) AS distance
+FROM (SELECT feature, count(*) FILTER (WHERE NOT scored) AS n_train, count(*) FILTER (WHERE scored) AS n_score,
+             avg(value) FILTER (WHERE NOT scored) AS m_train, avg(value) FILTER (WHERE scored) AS m_score
+      FROM vals GROUP BY feature) f
+""", SCORING_SET_CTE + f""",
+stacked AS (SELECT {FEATURE_SELECT} {candidate_join()}
+    WHERE a.time_day + 3 BETWEEN (SELECT s + 3 FROM bounds) AND (SELECT l - 1 FROM bounds)),
+vals AS (
+    SELECT false AS scored, feature, value FROM (UNPIVOT stacked ON {_DRIFTING} INTO NAME feature VALUE value)
+    UNION ALL
+    SELECT true, feature, value FROM (UNPIVOT scoring ON {_DRIFTING} INTO NAME feature VALUE value))""")
+
+
 def purchase_lead_time(spark: SparkSession, folder: str) -> DataFrame:
     """How many days before a purchase users last browsed, collected or carted the item."""
     return context.purchase_lead_time(ShopData.from_folder(spark, folder).daily_counts)

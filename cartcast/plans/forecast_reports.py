@@ -11,6 +11,7 @@ import math
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
+from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -18,7 +19,7 @@ from cartcast.functions.scores import safe_ratio, sigmoid
 from cartcast.operators import crossval, evaluation, features, trees
 from cartcast.operators.boosting import fit_boosted
 from cartcast.operators.features import PAIR_KEYS
-from cartcast.operators.logistic import LogisticModel, fit_logistic_many
+from cartcast.operators.logistic import LogisticModel, fit_logistic, fit_logistic_many
 from cartcast.plans import jobs
 from cartcast.plans.metric_reports import DEFAULT_SPLIT_SEED
 from cartcast.plans.model_reports import LOGISTIC_FEATURES, early_stopping_curve, fit_balanced_logistic, score_at_round
@@ -37,6 +38,70 @@ def forecast_logistic_range(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.forecast_logistic_range_from(runner, ShopData.from_folder(spark, folder)).table
 
 
+# -- every pair touched lately ------------------------------------------------------
+
+def _found(predicted: DataFrame, bought: DataFrame) -> dict:
+    """Precision, recall and F1 of predicted pairs against all pairs bought."""
+    hits, n, actual = predicted.join(bought, list(PAIR_KEYS), "left_semi").count(), predicted.count(), bought.count()
+    return {"precision": hits / n if n else 0.0, "recall": hits / actual if actual else 0.0,
+            "f1": 2 * hits / (n + actual) if n + actual else 0.0}
+
+
+def forecast_recent(runner: StageRunner, shop: ShopData) -> DataFrame:
+    """Train on all pairs touched in the week before each day, forecast the next day, and report how
+    both this model and the three-day one find the purchases of the newest known day."""
+    last = shop.last_day
+    rows = freeze(features.recent_rows(shop.daily_counts, shop.first_day + 7 * DAY, last + DAY))
+    train = evaluation.with_balanced_weights(rows.where(F.col("target_day") < F.lit(last)), "labels", "weight")
+    model = fit_logistic(train, features.RECENT_COLUMNS, "labels", "weight")
+    coming = features.restrict_to_allowlist(rows.where(F.col("target_day") == F.lit(last + DAY)), shop.allowlist)
+    scored = runner.stage("scored", lambda: coming.select(
+        *PAIR_KEYS, "days_since_last", model.probability().alias("probability"), model.prediction().alias("prediction")))
+    runner.stage("predictions", lambda: scored.where("prediction = 1").select(*PAIR_KEYS),
+                 write=write_pairs_csv, read=read_pairs_csv)
+    bought = shop.daily_counts_all.where((F.col("time_day") == F.lit(last)) & (F.col("type_4") > 0)).select(*PAIR_KEYS)
+    ranged = fit_balanced_logistic(shop.training_set_range())
+    known = features.training_rows(shop.daily_counts, last)
+    found = {"recent": _found(rows.where((F.col("target_day") == F.lit(last)) & (model.prediction() == 1)), bought),
+             "three_days": _found(known.where(ranged.prediction() == 1), bought)}
+    runner.report("newest_day", {f"{name}_{k}": v for name, own in found.items() for k, v in own.items()})
+    return scored
+
+
+def forecast_recent_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    """Chance and prediction of a purchase for every listed user's pairs of the past week."""
+    runner = StageRunner(spark, fresh_location(spark, "forecast_recent_pairs"))
+    return forecast_recent(runner, ShopData.from_folder(spark, folder))
+
+
+# -- from probabilities to chances --------------------------------------------------
+
+def chance_curve(checked: DataFrame):
+    """The never-falling function from ``probability`` to the share of ``labels`` with the least squared
+    error, or None without rows.  Equal probabilities are combined first, so the fit sees few rows."""
+    points = checked.groupBy("probability").agg(F.avg("labels").alias("share"), F.count(F.lit(1)).cast("double").alias("rows"))
+    points = freeze(points)
+    fit = IsotonicRegression(featuresCol="probability", labelCol="share", weightCol="rows", predictionCol="purchase_chance")
+    return None if points.isEmpty() else fit.fit(points)
+
+
+def forecast_purchase_chance(spark: SparkSession, folder: str) -> DataFrame:
+    """Scoring pairs with the model's probability and the share of such pairs that really bought in
+    the last week; reports the expected number of purchases."""
+    shop = ShopData.from_folder(spark, folder)
+    start = shop.first_day + features.LOOKBACK_DAYS * DAY
+    rows = freeze(features.training_rows_range(shop.daily_counts, start, shop.last_day))
+    week = F.col("target_day") > F.lit(shop.last_day - 7 * DAY)
+    model = fit_balanced_logistic(rows.where(~week))
+    curve = chance_curve(rows.where(week).select("labels", model.probability().alias("probability")))
+    scored = shop.scoring_set().select(*PAIR_KEYS, model.probability().alias("probability"))
+    scored = curve.transform(scored) if curve else scored.withColumn("purchase_chance", F.lit(None).cast("double"))
+    runner = StageRunner(spark, fresh_location(spark, "forecast_purchase_chance"))
+    scored = runner.stage("scored", lambda: scored)
+    runner.report("expected", {"purchases": scored.agg(F.sum("purchase_chance")).first()[0]})
+    return scored
+
+
 # -- choosing the cut-off ---------------------------------------------------------
 
 def cutoff_table(scored: DataFrame, actual: int, cutoffs=CUTOFFS) -> DataFrame:

@@ -97,3 +97,31 @@ def test_sets_are_written_and_read_back(spark, folder, tmp_path):
     invalid = log_reports.quarantine_bad_log_rows(spark, folder)
     beside = invalid.inputFiles()[0].rsplit("/quarantine/", 1)[0] + "/valid"
     assert invalid.count() + spark.read.parquet(beside).count() == ShopData.from_folder(spark, folder).log.count()
+
+
+def test_recent_rows_match_day_by_day_sums(spark, folder):
+    shop = ShopData.from_folder(spark, folder)
+    first, last, day = shop.first_day + dt.timedelta(days=7), shop.last_day + dt.timedelta(days=1), dt.timedelta(days=1)
+    counts = {}
+    for r in shop.daily_counts.collect():
+        counts.setdefault((r.user_id, r.item_id), {})[r.time_day] = r
+    want = set()
+    for pair, own in counts.items():
+        for target in (first + n * day for n in range((last - first).days + 1)):
+            latest = next((n for n in range(1, 8) if target - n * day in own), None)
+            if latest:
+                sums = [sum(own[target - i * day][f"type_{k}"] for i in range(1, n + 1) if target - i * day in own)
+                        for n in (1, 3, 7) for k in (1, 2, 3)]
+                want.add((target, *pair, *sums, latest, float(target in own and own[target].type_4 > 0)))
+    rows = [tuple(r) for r in features.recent_rows(shop.daily_counts, first, last).collect()]
+    assert len(rows) == len(want) and set(rows) == want
+
+
+def test_chances_never_fall_and_add_up(spark):
+    rows = [(i % 50 / 50, float((i * 7919) % 100 < i % 50)) for i in range(2000)]
+    checked = spark.createDataFrame(rows, "probability double, labels double")
+    found = forecast_reports.chance_curve(checked).transform(checked).orderBy("probability").collect()
+    chances = [r.purchase_chance for r in found]
+    assert chances == sorted(chances) and 0 <= chances[0] and chances[-1] <= 1
+    assert sum(chances) == pytest.approx(sum(label for _, label in rows))
+    assert forecast_reports.chance_curve(checked.where("false")) is None
