@@ -20,8 +20,10 @@ def _plan(df) -> str:
 
 
 @pytest.mark.parametrize("report", [
-    feature_reports.training_set, feature_reports.training_set_range,
-    feature_reports.candidate_pairs, feature_reports.scoring_set,
+    lambda *shop: ShopData.from_folder(*shop).training_set(),  # the reports return these as written
+    lambda *shop: ShopData.from_folder(*shop).training_set_range(),
+    lambda *shop: ShopData.from_folder(*shop).scoring_set(),
+    feature_reports.candidate_pairs, feature_reports.candidate_context_features,
     activity_reports.hourly_counts, activity_reports.daily_action_totals,
 ])
 def test_no_python_or_cartesian_steps(spark, data_root, report):
@@ -31,7 +33,7 @@ def test_no_python_or_cartesian_steps(spark, data_root, report):
 
 
 def test_feature_window_is_partitioned_by_pair(spark, data_root):
-    plan = _plan(feature_reports.training_set_range(spark, os.path.join(data_root, "sf0.001")))
+    plan = _plan(ShopData.from_folder(spark, os.path.join(data_root, "sf0.001")).training_set_range())
     window_lines = [line for line in plan.splitlines() if "Window [" in line]
     assert window_lines
     assert all("user_id" in line and "item_id" in line for line in window_lines)
