@@ -21,10 +21,12 @@ from cartcast.operators.evaluation import NUM_FOLDS, fold_report
 from cartcast.operators.logistic import LogisticModel, fit_logistic_many
 
 
-def balanced_weight_by_fit(rows: DataFrame, label: str = "labels") -> Column:
-    """Weight n / (2 n_c) of each row within its ``fit``, from at most two counts a fit."""
-    counts = {(r["fit"], float(r[label])): r["n"]
-              for r in rows.groupBy("fit", label).agg(F.count(F.lit(1)).alias("n")).collect()}
+def balanced_weight_by_fit(rows: DataFrame, label: str = "labels", number: str | None = None) -> Column:
+    """Weight n / (2 n_c) of each row within its ``fit``, from at most two counts a fit.
+
+    ``number`` names a column that tells how many equal rows a row stands for."""
+    n = F.sum(number) if number else F.count(F.lit(1))
+    counts = {(r["fit"], float(r[label])): r["n"] for r in rows.groupBy("fit", label).agg(n.alias("n")).collect()}
     totals = {fit: sum(n for (f, _), n in counts.items() if f == fit) for fit, _ in counts}
     return _weight_column({(fit, c): totals[fit] / (2.0 * n) for (fit, c), n in counts.items()}, label)
 

@@ -61,6 +61,11 @@ class LogisticModel:
         return cls(tuple(features), float(values[INTERCEPT]),
                    tuple(float(values[f]) for f in features), 0)
 
+    @classmethod
+    def load(cls, spark, path: str, features) -> "LogisticModel":
+        """The model whose ``terms`` were written to ``path``: one row per feature."""
+        return cls.from_terms(spark.read.parquet(path).collect(), features)
+
     def terms(self, spark) -> DataFrame:
         rows = [(INTERCEPT, float(self.intercept))] + [
             (n, float(w)) for n, w in zip(self.features, self.coefficients)]

@@ -12,7 +12,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartcast.operators import context, evaluation, features
+from cartcast.functions.geohash import ALPHABET
+from cartcast.operators import context, evaluation, features, places
 from cartcast.plans.shop import ShopData
 from cartcast.plans.shop_sql import (FEATURE_SELECT, LABEL_SELECT, SCORING_SET_CTE,
                                      candidate_join, training_rows_sql, with_shop)
@@ -121,6 +122,58 @@ WHERE a.time_day + 3 BETWEEN (SELECT s + 3 FROM bounds) AND (SELECT l + 1 FROM b
 """)
 
 
+def offer_distance(spark: SparkSession, folder: str) -> DataFrame:
+    """For every candidate pair: how far the item's nearest offer lies from where the user was last
+    seen before the target day, in km (null if either place is unknown)."""
+    shop = ShopData.from_folder(spark, folder)
+    first, last = shop.first_day + features.LOOKBACK_DAYS * DAY, shop.last_day + DAY
+    return places.offer_distance(features.candidate_keys(shop.daily_counts, first, last), shop.valid_log(),
+                                 shop.tables.catalog(spark, ("item_id", "item_geohash")), first, last)
+
+
+def _centre_sql(place: str) -> str:
+    """Latitude and longitude of a geohash's centre in degrees, bit by bit."""
+    def axis(first_bit: int, degrees: int) -> str:
+        return f"""{degrees} * (2 * (list_sum([
+            (((instr('{ALPHABET}', substr({place}, b // 5 + 1, 1)) - 1) >> (4 - b % 5)) & 1) * pow(2.0, -(b // 2 + 1))
+            for b in range({first_bit}, 5 * least(length({place}), 20), 2)])
+            + pow(2.0, -((5 * least(length({place}), 20) + {1 - first_bit}) // 2 + 1))) - 1)"""
+
+    return f"{axis(1, 90)} AS lat, {axis(0, 180)} AS lon"
+
+
+OFFER_DISTANCE_SQL = with_shop("""
+SELECT p.target_day, p.user_id, p.item_id,
+       min(2 * 6371 * asin(sqrt(least(1, pow(sin(radians(s.lat - o.lat) / 2), 2)
+           + cos(radians(s.lat)) * cos(radians(o.lat)) * pow(sin(radians(s.lon - o.lon) / 2), 2))))) AS distance_km
+FROM pairs p
+LEFT JOIN seen s ON s.user_id = p.user_id AND s.target_day = p.target_day
+LEFT JOIN offers o ON o.item_id = p.item_id
+GROUP BY ALL
+""", f"""
+pairs AS (
+    SELECT a.time_day + 3 AS target_day, a.user_id, a.item_id
+    {candidate_join()}
+    WHERE a.time_day + 3 BETWEEN (SELECT s + 3 FROM bounds) AND (SELECT l + 1 FROM bounds)
+),
+offers AS (
+    SELECT item_id, {_centre_sql('place')}
+    FROM (SELECT DISTINCT item_id, lower(trim(item_geohash, ' ' || chr(9))) AS place FROM item_catalog)
+    WHERE regexp_full_match(place, '[0-9b-hjkmnp-z]+')
+),
+seen AS (
+    SELECT user_id, target_day, {_centre_sql('place')}
+    FROM (SELECT d.user_id, d.target_day, v.place
+          FROM (SELECT DISTINCT user_id, target_day FROM pairs) d
+          JOIN (SELECT *, lower(trim(user_geohash, ' ' || chr(9))) AS place FROM valid_rows) v
+            ON v.user_id = d.user_id AND CAST(v.event_time AS DATE) < d.target_day
+           AND regexp_full_match(v.place, '[0-9b-hjkmnp-z]+')
+          QUALIFY row_number() OVER (PARTITION BY d.user_id, d.target_day
+                                     ORDER BY v.event_time DESC, v.arrived_at DESC, v.place) = 1)
+)
+""")
+
+
 def candidate_context_features(spark: SparkSession, folder: str) -> DataFrame:
     """For every candidate pair: the user's activity, the item's popularity and the user's
     interest in other items of its category over the three days before the target day."""

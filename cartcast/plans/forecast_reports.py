@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cartcast.functions.scores import safe_ratio, sigmoid
-from cartcast.operators import crossval, evaluation, features, trees
+from cartcast.operators import crossval, evaluation, features, recommend, replay, trees
 from cartcast.operators.boosting import fit_boosted
 from cartcast.operators.features import PAIR_KEYS
 from cartcast.operators.logistic import LogisticModel, fit_logistic, fit_logistic_many
@@ -220,18 +220,35 @@ def fit_before_each_day(rows: DataFrame, days: list[dt.date]) -> list[LogisticMo
     return fit_logistic_many(weighted, LOGISTIC_FEATURES, len(days))
 
 
+def save_model(model: LogisticModel, spark: SparkSession, path: str) -> None:
+    """Write a model's terms as a table, replacing an earlier one."""
+    write_table(model.terms(spark), path)
+
+
+def week_start(shop: ShopData, days: int = 7) -> dt.date:
+    """The first of the last ``days`` target days with a known label; never before the first possible one."""
+    return max(shop.last_day - (days - 1) * DAY, shop.first_day + features.LOOKBACK_DAYS * DAY)
+
+
+def save_model_before_last_week(shop: ShopData, path: str) -> dt.date:
+    """Fit the balanced forecast on all target days before the last week, save it, and return the week's first day."""
+    first, start = week_start(shop), shop.first_day + features.LOOKBACK_DAYS * DAY
+    save_model(fit_balanced_logistic(features.training_rows_range(shop.daily_counts, start, first - DAY)), shop.spark, path)
+    return first
+
+
 def saved_against_fresh(spark: SparkSession, shop: ShopData, out_dir: str, days: int = 7) -> DataFrame:
     """Save a model fitted before the last ``days`` days, load it, and compare it on each of them
     with one trained on all days before."""
     start = shop.first_day + features.LOOKBACK_DAYS * DAY
-    first = max(shop.last_day - (days - 1) * DAY, start)
+    first = week_start(shop, days)
     wanted = [first + i * DAY for i in range((shop.last_day - first).days + 1)]
     schema = "target_day date, rows bigint, positives bigint, saved_auc double, fresh_auc double"
     if not wanted:
         return spark.createDataFrame([], schema)
     rows = freeze(features.training_rows_range(shop.daily_counts, start, shop.last_day))
-    write_table(fit_balanced_logistic(rows.where(F.col("target_day") < F.lit(first))).terms(spark), f"{out_dir}/model")
-    saved = LogisticModel.from_terms(spark.read.parquet(f"{out_dir}/model").collect(), LOGISTIC_FEATURES)
+    save_model(fit_balanced_logistic(rows.where(F.col("target_day") < F.lit(first))), spark, f"{out_dir}/model")
+    saved = LogisticModel.load(spark, f"{out_dir}/model", LOGISTIC_FEATURES)
     fresh = [saved, *(fit_before_each_day(rows, wanted[1:]) if wanted[1:] else [])]  # alike on the first day
     tested = rows.where(F.col("target_day") >= F.lit(first)).withColumn("fold", F.datediff("target_day", F.lit(first)))
     scores = F.explode(F.array(F.struct(F.lit("saved").alias("model"), saved.probability().alias("score")),
@@ -249,3 +266,43 @@ def saved_against_fresh(spark: SparkSession, shop: ShopData, out_dir: str, days:
 def retraining_check(spark: SparkSession, folder: str) -> DataFrame:
     """For each day of the last week: how a week-old saved model does beside a freshly trained one."""
     return saved_against_fresh(spark, ShopData.from_folder(spark, folder), fresh_location(spark, "retraining_check"))
+
+
+# -- night by night, with what was known ---------------------------------------------
+
+def replay_nights(shop: ShopData) -> DataFrame:
+    """Per night from the fifth log day on: how a forecast trained and made from only the log rows that had
+    arrived by then finds the purchases of listed users on that day.  All nights' models share their passes."""
+    first, last = shop.first_day + (features.LOOKBACK_DAYS + 1) * DAY, shop.last_day
+    nights = (last - first).days + 1
+    spine = features.day_spine(shop.spark, first, last)
+    counts = freeze(replay.arriving_counts(shop.valid_log(), shop.catalog))
+    versions = freeze(replay.row_versions(counts, last))
+    train = freeze(replay.training_rows_by_night(versions, first).withColumn("fit", F.datediff("night", F.lit(first))))
+    weight = crossval.balanced_weight_by_fit(train, number="rows") * F.col("rows")
+    models = fit_logistic_many(train.withColumn("weight", weight), LOGISTIC_FEATURES, nights) if nights > 0 else []
+    listed = features.restrict_to_allowlist(replay.candidates_by_night(versions), shop.allowlist)
+    listed = listed.where(F.col("target_day") >= F.lit(first)).withColumn("fold", F.datediff("target_day", F.lit(first)))
+    chance = sigmoid(crossval.fold_margin(models)) if models else F.lit(0.5)
+    bought = features.restrict_to_allowlist(counts.where("type_4 > 0"), shop.allowlist)
+    bought = bought.select(F.col("time_day").alias("target_day"), *PAIR_KEYS).distinct().withColumn("bought", F.lit(True))
+    pairs = listed.select("target_day", *PAIR_KEYS, (chance > 0.5).alias("predicted")).join(bought, ["target_day", *PAIR_KEYS], "full")
+    found = pairs.groupBy("target_day").agg(F.count("predicted").alias("candidates"), F.count_if("predicted").alias("predicted"),
+                                            F.count("bought").alias("actual"), F.count_if(F.col("predicted") & F.col("bought")).alias("hits"))
+    known = spine.join(found, "target_day", "left").na.fill(0)
+    hits, predicted, actual = F.col("hits"), F.col("predicted"), F.col("actual")
+    return known.select("target_day", "candidates", "predicted", "actual", "hits", safe_ratio(hits, predicted).alias("precision"),
+                        safe_ratio(hits, actual).alias("recall"), safe_ratio(2 * hits, predicted + actual).alias("f1"))
+
+
+def replay_nightly_forecasts(spark: SparkSession, folder: str) -> DataFrame:
+    """How good the forecast would really have been on each night, with late log rows still missing."""
+    return replay_nights(ShopData.from_folder(spark, folder))
+
+
+# -- items a user has never touched ---------------------------------------------------
+
+def recommend_new_items(spark: SparkSession, folder: str) -> DataFrame:
+    """Ten catalog items for every listed user that the purchase forecast cannot reach."""
+    shop = ShopData.from_folder(spark, folder)
+    return recommend.recommend_new_items(shop.catalog_log, shop.allowlist)

@@ -11,6 +11,7 @@ The ``current_*`` functions read the published result.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -163,51 +164,62 @@ def dropped_rows(spark: SparkSession, out_dir: str) -> DataFrame:
 
 # -- trailing-day features -----------------------------------------------------------
 
-def run_daily_features(stream: DataFrame, catalog: DataFrame, out_dir: str, checkpoint: str,
-                       trigger="availableNow") -> StreamingQuery:
-    """Candidate pairs and nine trailing features per target day, revised as rows land.
+def revise_days(log: ChangeLog, path: str, schema: str, finish: Callable[[DataFrame], DataFrame],
+                first_target: dt.date | None = None) -> Callable[[DataFrame, int], None]:
+    """A batch handler that keeps one row per target day and candidate pair current in ``path``.
 
     Each micro-batch publishes its changed daily counts, then recomputes the
-    feature rows of every target day those days feed (d + 1 .. d + 3) from
-    the current counts of the days they need, and overwrites just those
-    ``target_day`` partitions of the feature table.
+    candidate rows of every target day those days feed (d + 1 .. d + 3, none
+    before ``first_target``) from the current counts of the days they need,
+    passes them through ``finish`` and overwrites just those ``target_day`` partitions.
     """
-    root = out_dir.rstrip("/")
-    spark = stream.sparkSession
-    log = daily_changelog(out_dir)
+    fields = StructType.fromDDL(schema).fields
 
     def publish(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
         log.write_batch(batch, batch_id, DAILY_SCHEMA)
         days = [r["time_day"] for r in batch.select("time_day").distinct().collect()]
-        if not days:
+        targets = sorted({d + dt.timedelta(days=k) for d in days for k in range(1, LOOKBACK_DAYS + 1)
+                          if first_target is None or d + dt.timedelta(days=k) >= first_target})
+        if not targets:
             return
-        targets = sorted({d + dt.timedelta(days=k) for d in days
-                          for k in range(1, LOOKBACK_DAYS + 1)})
         first, last = targets[0], targets[-1]
         needed = log.current(spark, DAILY_SCHEMA).filter(
             F.col("time_day").between(F.lit(first - dt.timedelta(days=LOOKBACK_DAYS)),
                                       F.lit(last)))
-        rows = (candidate_rows(needed, first, last)
-                .filter(F.col("target_day").isin(*targets))
-                .select("target_day", *PAIR_KEYS, *FEATURE_COLUMNS))
-        # Overwrite only the recomputed days; days with no candidates left are cleared.
-        cleared = spark.createDataFrame([(t,) for t in targets], "target_day date")
-        marker = cleared.withColumn("_empty", F.lit(True))
-        out = rows.withColumn("_empty", F.lit(False)).unionByName(
-            marker.join(rows.select("target_day").distinct(), "target_day", "left_anti")
-            .select("target_day", *[F.lit(None).cast("bigint").alias(c)
-                                    for c in (*PAIR_KEYS, *FEATURE_COLUMNS)], "_empty"))
+        rows = finish(candidate_rows(needed, first, last).filter(F.col("target_day").isin(*targets)))
+        # Overwrite only the recomputed days; a row of nulls clears a day without candidates.
+        cleared = spark.createDataFrame([(t,) for t in targets], "target_day date").select(
+            *[F.col(f.name) if f.name == "target_day" else F.lit(None).cast(f.dataType).alias(f.name) for f in fields],
+            F.lit(True).alias("_empty"))
+        out = rows.select(*[f.name for f in fields], F.lit(False).alias("_empty")).unionByName(cleared)
         (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("target_day").parquet(f"{root}/features"))
+         .partitionBy("target_day").parquet(path))
 
-    writer = (_daily_aggregate(stream, catalog).writeStream.outputMode("update")
-              .foreachBatch(publish))
+    return publish
+
+
+def current_days(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The rows that ``revise_days`` keeps in ``path`` (an empty table before the first batch)."""
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], schema)
+    names = StructType.fromDDL(schema).fieldNames()
+    return spark.read.parquet(path).filter(~F.col("_empty")).select(*names)
+
+
+def run_revised_days(stream: DataFrame, catalog: DataFrame, publish: Callable[[DataFrame, int], None],
+                     checkpoint: str, trigger="availableNow") -> StreamingQuery:
+    """Feed the changed daily counts of each micro-batch to a handler from ``revise_days``."""
+    writer = _daily_aggregate(stream, catalog).writeStream.outputMode("update").foreachBatch(publish)
     return _finish(_start(writer, checkpoint, trigger), trigger)
 
 
+def run_daily_features(stream: DataFrame, catalog: DataFrame, out_dir: str, checkpoint: str,
+                       trigger="availableNow") -> StreamingQuery:
+    """Candidate pairs and nine trailing features per target day, revised as rows land."""
+    publish = revise_days(daily_changelog(out_dir), f"{out_dir.rstrip('/')}/features", FEATURE_SCHEMA, lambda rows: rows)
+    return run_revised_days(stream, catalog, publish, checkpoint, trigger)
+
+
 def current_daily_features(spark: SparkSession, out_dir: str) -> DataFrame:
-    path = f"{out_dir.rstrip('/')}/features"
-    if not path_exists(spark, path):
-        return spark.createDataFrame([], FEATURE_SCHEMA)
-    return (spark.read.parquet(path).filter(~F.col("_empty"))
-            .select("target_day", *PAIR_KEYS, *FEATURE_COLUMNS))
+    return current_days(spark, f"{out_dir.rstrip('/')}/features", FEATURE_SCHEMA)
