@@ -145,7 +145,8 @@ def _centre_sql(place: str) -> str:
 OFFER_DISTANCE_SQL = with_shop("""
 SELECT p.target_day, p.user_id, p.item_id,
        min(2 * 6371 * asin(sqrt(least(1, pow(sin(radians(s.lat - o.lat) / 2), 2)
-           + cos(radians(s.lat)) * cos(radians(o.lat)) * pow(sin(radians(s.lon - o.lon) / 2), 2))))) AS distance_km
+           + cos(radians(s.lat)) * cos(radians(o.lat)) * pow(sin(radians(s.lon - o.lon) / 2), 2)))))
+           FILTER (WHERE s.lat IS NOT NULL AND o.lat IS NOT NULL) AS distance_km
 FROM pairs p
 LEFT JOIN seen s ON s.user_id = p.user_id AND s.target_day = p.target_day
 LEFT JOIN offers o ON o.item_id = p.item_id
