@@ -3,10 +3,12 @@
 A cover tree nests vectors in balls whose radii halve from level to level.  Two
 trees are traversed together: a pair of nodes is dropped as soon as the distance
 of their centres shows that no vector of one can be near one of the other, and
-counted as a whole when all must be.  Vectors are dealt into cells around pivots,
-every cell is one tree, and only pairs of cells that can hold links meet in a
-task.  Tasks return link counts and enough links to connect each group, never
-all pairs of a group.
+counted as a whole when all must be.  Vectors are dealt into parts around pivots,
+the top level of the trees.  Pairs of parts are dropped or counted as a whole in the
+same way; of the others, cells of bounded size meet in tasks, each as one tree.  So the
+vectors of a large tight group are counted without being compared with each other.
+Tasks return link counts and enough links to connect each group, never all pairs
+of a group.
 """
 
 from __future__ import annotations
@@ -28,7 +30,11 @@ CELL_ROWS = 4096
 PIVOTS = 256
 # A node this small is compared vector by vector.
 LEAF = 512
+# Balls with fewer vectors are not worth a node of their own.
+SMALL_BALL = 64
 _SLACK = 1e-9
+# Rounding of distances: bounds this close to the reach decide nothing.
+_NEARLY = 1e-7
 
 
 @dataclass
@@ -48,18 +54,21 @@ def cover_tree(vectors: np.ndarray, rows: np.ndarray | None = None, centre: np.n
     node = Node(rows, centre, float(away.max(initial=0)), [])
     if len(rows) <= LEAF or node.radius < _SLACK:
         return node
-    left, apart = rows, away
-    while len(left):  # each ball of half the radius takes what it covers of the rest
-        centre = vectors[left[np.argmin(apart)]]
-        inside = distances(vectors[left], centre[None])[:, 0] <= node.radius / 2
-        if inside.sum() <= 1 and not node.children:  # nothing near: halving would split off single vectors
-            return node
-        node.children.append(cover_tree(vectors, left[inside], centre))
-        left, apart = left[~inside], apart[~inside]
-        if len(node.children) * LEAF > 2 * len(rows):  # the rest is scattered
-            if len(left):
-                node.children.append(Node(left, vectors[left[0]], float(distances(vectors[left], vectors[left[:1]]).max()), []))
+    left, apart = rows, []
+    for _ in range(2 * len(rows) // LEAF):  # each ball of half the radius takes what it covers of the rest
+        if not len(left):
             break
+        centre = vectors[left[0]]
+        inside = distances(vectors[left], centre[None])[:, 0] <= node.radius / 2
+        if inside.sum() >= SMALL_BALL:
+            node.children.append(cover_tree(vectors, left[inside], centre))
+        else:
+            apart.append(left[inside])
+        left = left[~inside]
+    scattered = np.concatenate([left, *apart])
+    if node.children and len(scattered):
+        centre = vectors[scattered[0]]
+        node.children.append(Node(scattered, centre, float(distances(vectors[scattered], centre[None]).max()), []))
     return node
 
 
@@ -68,14 +77,19 @@ def distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return np.sqrt(np.maximum(0.0, 2 - 2 * (a @ b.T)))
 
 
-def near_pairs(a: np.ndarray, b: np.ndarray, one: Node, other: Node, cosine: float) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """(rows of a, rows of b, matrix of links) for all node pairs that hold links."""
+def near_pairs(a: np.ndarray, b: np.ndarray, one: Node, other: Node,
+               cosine: float) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray | None]]:
+    """(rows of a, rows of b, matrix of links) for all node pairs that hold links; without a
+    matrix where every row of one is linked with every row of the other."""
     reach = np.sqrt(2 - 2 * cosine)
     stack = [(one, other)]
     while stack:
         x, y = stack.pop()
         apart = float(distances(x.centre[None], y.centre[None])[0, 0])
-        if apart - x.radius - y.radius > reach + 1e-7:
+        if apart - x.radius - y.radius > reach + _NEARLY:
+            continue
+        if apart + x.radius + y.radius <= reach - _NEARLY:
+            yield x.rows, y.rows, None
             continue
         if not x.children and not y.children:
             for lo in range(0, len(x.rows), LEAF):
@@ -117,6 +131,13 @@ def compare_cells(table: pa.Table, cosine: float) -> pa.Table:
 
     for rows, others, linked in near_pairs(a, b, tree, tree if inside else cover_tree(b), cosine):
         rows, others = first[rows], second[others]
+        if linked is None:
+            count[rows] += copies[others].sum()
+            if not inside:
+                count[others] += copies[rows].sum()
+            for x in np.concatenate([rows, others]):
+                root[top(x)] = top(others[0])
+            continue
         count[rows] += linked @ copies[others]
         if not inside:
             count[others] += copies[rows] @ linked
@@ -169,48 +190,107 @@ def link_embeddings(df: DataFrame, key: str, vector: str, cosine: float = 0.95)
                       F.coalesce(F.coalesce("component_id", "key") == F.col("key"), F.lit(True)).alias("kept"))
 
 
+@dataclass
+class Part:
+    """The distinct vectors around a pivot, or the core or the rest of them."""
+
+    length: int
+    pivot: int
+    cores: list[bool]
+    size: int
+    copies: int
+    first: int
+    radius: float
+
+    @property
+    def cells(self) -> int:
+        return self.size // CELL_ROWS + 1
+
+
 def _compared(distinct: DataFrame, cosine: float) -> DataFrame:
-    """Deal vectors into cells around pivots and compare the pairs of cells that can hold links."""
+    """(id, links, partner): deal vectors into parts around pivots, count pairs of parts that are linked
+    as a whole, and compare the cells of those that can hold links."""
     n = distinct.count()
     pivots = [np.frombuffer(r["unit"], "<f8") for r in
               distinct.orderBy(F.xxhash64("unit")).limit(min(PIVOTS, n // CELL_ROWS + 1)).select("unit").collect()]
-    salts = n // CELL_ROWS // PIVOTS + 1  # more cells around each pivot once all pivots are used
+    reach = float(np.sqrt(2 - 2 * cosine))
 
-    def celled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def nearest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            cell, away = np.full(len(batch), -1, np.int64), np.zeros(len(batch))
+            pivot, away = np.full(len(batch), -1, np.int64), np.full(len(batch), 2.0)
             units = [np.frombuffer(u, "<f8") for u in batch.column("unit").to_pylist()]
             for length in {len(u) for u in units}:
-                mine = np.array([i for i, u in enumerate(units) if len(u) == length])
                 own = [i for i, p in enumerate(pivots) if len(p) == length]
-                near = distances(np.array([units[i] for i in mine]), np.array([pivots[i] for i in own])) if own else np.full((len(mine), 1), 2.0)
-                cell[mine], away[mine] = (np.array(own)[near.argmin(1)] if own else -1), near.min(1)
-            salt = batch.column("id").to_numpy() * 2654435761 % salts
-            yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("copies"), batch.column("unit"), batch.column("length"),
-                                              pa.array(cell * salts + salt), pa.array(cell), pa.array(away)], names)
+                if own:
+                    mine = np.array([i for i, u in enumerate(units) if len(u) == length])
+                    far = distances(np.array([units[i] for i in mine]), np.array([pivots[i] for i in own]))
+                    pivot[mine], away[mine] = np.array(own)[far.argmin(1)], far.min(1)
+            # Vectors this near to a pivot are all linked with each other.
+            core = away <= reach / 2 - _NEARLY
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(pivot), pa.array(away), pa.array(core)],
+                                             [*batch.schema.names, "pivot", "away", "core"])
 
-    names = ["id", "copies", "unit", "length", "cell", "pivot", "away"]
     rows = freeze(distinct.select("id", "copies", "unit", "length").mapInArrow(
-        celled, "id bigint, copies bigint, unit binary, length int, cell bigint, pivot bigint, away double"))
-    met = rows.sparkSession.createDataFrame(_near_pivots(rows, pivots, cosine), "length int, pivot bigint, other bigint")
-    # Every cell of a pivot meets every cell of the other; both sides name the pair alike.
-    others = F.explode(F.sequence(F.col("other") * salts, F.col("other") * salts + (salts - 1)))
-    dealt = rows.join(F.broadcast(met), ["length", "pivot"]).select("length", "cell", "id", "copies", "unit", others.alias("other"))
-    side = F.when(F.col("cell") == F.col("other"), 0).when(F.col("cell") < F.col("other"), 1).otherwise(2)
-    dealt = dealt.select(F.concat_ws("/", "length", F.least("cell", "other"), F.greatest("cell", "other")).alias("pair"),
+        nearest, "id bigint, copies bigint, unit binary, length int, pivot bigint, away double, core boolean"))
+    parts = _parts(rows)
+    meet, whole = _part_pairs(parts, pivots, reach)
+    spark = rows.sparkSession
+    named = spark.createDataFrame([(p.length, p.pivot, core, number, p.cells) for number, p in enumerate(parts) for core in p.cores],
+                                  "length int, pivot bigint, core boolean, part int, cells int")
+    rows = rows.join(F.broadcast(named), ["length", "pivot", "core"]).select(
+        "id", "copies", "unit", F.struct("part", F.pmod(F.xxhash64("id"), "cells").alias("cell")).alias("own"))
+
+    # Every cell of a part meets every cell of the other; both sides name the pair alike.
+    met = spark.createDataFrame([(x, y, parts[y].cells) for x, y in meet], "part int, other int, cells int")
+    cells = F.explode(F.sequence(F.lit(0).cast("long"), F.col("cells").cast("long") - 1)).alias("cell")
+    dealt = (rows.join(F.broadcast(met), F.col("own.part") == met["part"]).select("id", "copies", "unit", "own", "other", cells)
+             .withColumn("other", F.struct(F.col("other").alias("part"), "cell")))
+    side = F.when(F.col("own") == F.col("other"), 0).when(F.col("own") < F.col("other"), 1).otherwise(2)
+    dealt = dealt.select(F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"),
                          side.alias("side"), "id", "copies", "unit")
-    return dealt.groupBy("pair").applyInArrow(lambda t: compare_cells(t, cosine), "id bigint, links bigint, partner bigint")
-
-
-def _near_pivots(rows: DataFrame, pivots: list[np.ndarray], cosine: float) -> list[tuple[int, int, int]]:
-    """(length, pivot, other), both ways round, for pivots whose vectors can be linked."""
-    balls = rows.groupBy("pivot", "length").agg(F.max("away").alias("radius")).collect()
-    reach = np.sqrt(2 - 2 * cosine) + 1e-7
-    pairs = []
-    for x in balls:
-        for y in balls:
-            if x["length"] == y["length"]:
-                apart = distances(pivots[x["pivot"]][None], pivots[y["pivot"]][None])[0, 0] if min(x["pivot"], y["pivot"]) >= 0 else 0.0
-                if x["pivot"] == y["pivot"] or apart - x["radius"] - y["radius"] <= reach:
-                    pairs.append((x["length"], x["pivot"], y["pivot"]))
-    return pairs
+    compared = dealt.groupBy("low", "high").applyInArrow(
+        lambda t: compare_cells(t, cosine), "id bigint, links bigint, partner bigint")
+
+    # Parts linked as a whole: every vector hangs on the first one of such a part, and these on each other.
+    totals: dict[int, int] = {}
+    for x, y in whole:
+        totals[x] = totals.get(x, 0) + parts[y].copies
+    partner = {x: parts[y].first for x, y in whole}
+    counted = spark.createDataFrame([(x, total, partner[x]) for x, total in totals.items()], "part int, links bigint, partner bigint")
+    counted = rows.join(F.broadcast(counted), F.col("own.part") == counted["part"]).select("id", "links", "partner")
+    joined = spark.createDataFrame([(parts[x].first, 0, parts[y].first) for x, y in whole], "id bigint, links bigint, partner bigint")
+    return compared.unionByName(counted).unionByName(joined)
+
+
+def _parts(rows: DataFrame) -> list[Part]:
+    """The vectors of each pivot; a core that fills a quarter of a cell is a part of its own."""
+    found = rows.groupBy("length", "pivot", "core").agg(
+        F.count(F.lit(1)).alias("size"), F.sum("copies").alias("copies"), F.min("id").alias("first"), F.max("away").alias("radius"))
+    parts: dict[tuple, Part] = {}
+    for r in found.collect():
+        alone = r["core"] and 4 * r["size"] >= CELL_ROWS
+        new = Part(r["length"], r["pivot"], [r["core"]], r["size"], r["copies"], r["first"], r["radius"])
+        old = parts.get((r["length"], r["pivot"], alone))
+        parts[r["length"], r["pivot"], alone] = new if old is None else Part(
+            new.length, new.pivot, old.cores + new.cores, old.size + new.size, old.copies + new.copies,
+            min(old.first, new.first), max(old.radius, new.radius))
+    return list(parts.values())
+
+
+def _part_pairs(parts: list[Part], pivots: list[np.ndarray], reach: float) -> tuple[list[tuple[int, int]], list[tuple[int, int]]]:
+    """Pairs of parts, both ways round, whose vectors have to be compared, and those that are linked as a whole."""
+    meet, whole = [], []
+    by_length: dict[int, list[int]] = {}
+    for number, part in enumerate(parts):
+        by_length.setdefault(part.length, []).append(number)
+    for numbers in by_length.values():
+        radius = np.array([parts[i].radius for i in numbers])
+        apart = np.zeros((len(numbers), len(numbers)))
+        if parts[numbers[0]].pivot >= 0:  # else no pivot has this length, and all its vectors are one part
+            centres = np.array([pivots[parts[i].pivot] for i in numbers])
+            apart = distances(centres, centres)
+        both = radius[:, None] + radius
+        linked = apart + both <= reach - _NEARLY
+        for pairs, chosen in ((whole, linked), (meet, ~linked & (apart - both <= reach + _NEARLY))):
+            pairs += [(numbers[x], numbers[y]) for x, y in np.argwhere(chosen)]
+    return meet, whole

@@ -166,17 +166,60 @@ def test_embedding_groups_match_all_pairs(spark):
     assert {r.k for r in found if not r.kept} == {i for i in range(30, 38)}
 
 
+def all_links(vectors):
+    unit = vectors / np.linalg.norm(vectors, axis=1)[:, None]
+    return unit @ unit.T >= 0.95
+
+
+def smallest_reached(linked):
+    label = np.arange(len(linked))
+    for _ in label:
+        label = np.array([label[row].min() for row in linked])
+    return label
+
+
 def test_cells_around_one_pivot_meet_without_a_list_of_cells(spark, monkeypatch):
     monkeypatch.setattr(embedding_links, "CELL_ROWS", 4)
     monkeypatch.setattr(embedding_links, "PIVOTS", 2)
-    listed, find = [], embedding_links._near_pivots
-    monkeypatch.setattr(embedding_links, "_near_pivots", lambda *a: listed.extend(find(*a)) or listed)
+    listed, find = [], embedding_links._part_pairs
+    monkeypatch.setattr(embedding_links, "_part_pairs", lambda *a: listed.append(find(*a)) or listed[-1])
     vectors = np.random.default_rng(4).normal(size=(40, 3))
-    unit = vectors / np.linalg.norm(vectors, axis=1)[:, None]
+    linked = all_links(vectors)
+    rows = [(i, v.tolist()) for i, v in enumerate(vectors)]
+    found = embedding_links.link_embeddings(spark.createDataFrame(rows, "k long, v array<double>"), "k", "v").collect()
+    assert {r.k: (r.n_links, r.component_id) for r in found} == {
+        i: (int(linked[i].sum()) - 1, c) for i, c in enumerate(smallest_reached(linked))}
+    assert 0 < len(listed[0][0]) + len(listed[0][1]) <= 16
+
+
+def test_a_tight_group_is_counted_without_comparing_its_vectors(spark, monkeypatch):
+    monkeypatch.setattr(embedding_links, "CELL_ROWS", 16)
+    rng = np.random.default_rng(6)
+    group = rng.normal(size=16) + rng.normal(size=(200, 16)) * 0.01
+    vectors = np.vstack([group, rng.normal(size=(60, 16)), group[:3] + 0.2, group[:5]])
+    linked = all_links(vectors)
+    listed, find = [], embedding_links._part_pairs
+    monkeypatch.setattr(embedding_links, "_part_pairs", lambda parts, *a: listed.append((parts, *find(parts, *a))) or listed[-1][1:])
     rows = [(i, v.tolist()) for i, v in enumerate(vectors)]
     found = embedding_links.link_embeddings(spark.createDataFrame(rows, "k long, v array<double>"), "k", "v").collect()
-    assert {r.k: r.n_links for r in found} == {i: int(n) - 1 for i, n in enumerate((unit @ unit.T >= 0.95).sum(1))}
-    assert 0 < len(listed) <= 4
+    assert {r.k: (r.n_links, r.component_id) for r in found} == {
+        i: (int(linked[i].sum()) - 1, c) for i, c in enumerate(smallest_reached(linked))}
+    parts, meet, _ = listed[0]
+    compared = sum(parts[x].size * parts[y].size for x, y in meet)
+    assert compared < len(vectors) ** 2 / 2
+
+
+def test_a_tight_group_among_scattered_vectors_is_one_node():
+    rng = np.random.default_rng(7)
+    vectors = np.vstack([rng.normal(size=(1500, 32)), rng.normal(size=32) + rng.normal(size=(1500, 32)) * 0.01])
+    vectors = rng.permutation(vectors / np.linalg.norm(vectors, axis=1)[:, None])
+    tree = embedding_links.cover_tree(vectors)
+    count, compared = np.zeros(len(vectors), int), 0
+    for rows, others, linked in embedding_links.near_pairs(vectors, vectors, tree, tree, 0.95):
+        count[rows] += len(others) if linked is None else linked.sum(1)
+        compared += 0 if linked is None else linked.size
+    assert (count == (vectors @ vectors.T >= 0.95).sum(1)).all()
+    assert compared < 0.4 * len(vectors) ** 2
 
 
 def test_learned_scores_on_held_out_texts(spark, data_root):
