@@ -68,15 +68,18 @@ def bundle(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
             part.append(texts[hi] or "")
             size += len(part[-1]) + 2
             hi += 1
-        # Texts stand between separators, so no run crosses two of them.
+        # Every text stands between its own two separators.
         joined = "\n" + "\n\n".join(part) + "\n"
         codes = letter_codes()[np.frombuffer(joined.encode("utf-32-le", "surrogatepass"), "<u4")]
         owner = np.repeat(np.arange(len(part)), [len(p) + 2 for p in part])
-        keep = (codes > 0) | (np.roll(codes, 1) > 0)  # one separator between words
+        opens = np.diff(owner, prepend=-1) > 0
+        keep = (codes > 0) | (np.roll(codes, 1) > 0) | opens  # one separator between words
         codes, owner = codes[keep].astype(np.int64), owner[keep]
         has_letter[lo:hi] = np.bincount(owner[codes > 0], minlength=len(part)) > 0
         runs = (codes[:-2] << 12) | (codes[1:-1] << 6) | codes[2:] if len(codes) > 2 else codes[:0]
         owner = owner[1:-1][:len(runs)]
+        whole = ((runs >> 6) > 0) & ((runs & 4095) > 0)  # two separators in a row stand between texts
+        runs, owner = runs[whole], owner[whole]
         counts = np.bincount(runs, minlength=CODES**3)
         used = np.flatnonzero(counts)
         place = np.zeros(CODES**3, np.int64)
