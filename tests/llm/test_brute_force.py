@@ -106,13 +106,13 @@ def test_repeated_lines_match_a_plain_loop(spark):
 
 
 def test_toxic_texts_are_found_among_held_out_ones(spark, data_root):
-    folder = os.path.join(data_root, "sf0.01")
+    folder = os.path.join(data_root, "sf0.1")  # the smaller ones have too few toxic texts to learn from
     labels = spark.read.parquet(f"{folder}/labels.parquet").select("doc_id", "toxic")
     held_out = queries.toxicity_scores(spark, folder).where("held_out").join(labels, "doc_id")
     toxic, found, clean, wrong = held_out.agg(
         F.expr("count_if(toxic = 1)"), F.expr("count_if(toxic = 1 AND predicted = 1)"),
         F.expr("count_if(toxic = 0)"), F.expr("count_if(toxic = 0 AND predicted = 1)")).first()
-    assert toxic and found / toxic > 0.7 and wrong / clean < 0.02
+    assert found / toxic > 0.8 and wrong / clean < 0.01
 
 
 def test_a_corpus_goes_through_all_stages(spark, tmp_path):
