@@ -4,6 +4,7 @@ against a direct NumPy solve; tree models against their invariants."""
 from __future__ import annotations
 
 import itertools
+import math
 import random
 
 import numpy as np
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 from cartcast.operators import crossval, evaluation, trees
 from cartcast.operators.logistic import fit_logistic
 from cartcast.operators.ordering import with_class_rank, with_position
+from cartcast.session import freeze
 
 LABELS = [1.0, 1.0, 0.0, 0.0, 0.0, 0.0]
 SCORES = [0.9, 0.4, 0.7, 0.6, 0.4, 0.1]
@@ -215,6 +217,36 @@ def test_grid_search_with_leaves_too_large_to_split(spark):
     assert len(scores) == 1
 
 
+def test_a_larger_grid_takes_no_more_jobs(spark):
+    from cartcast.plans import model_reports
+    folded = freeze(evaluation.stratified_folds(_planted(spark, n=300)))
+    jobs = spark.sparkContext._jsc.sc().dagScheduler().numTotalJobs
+
+    def jobs_of(leaves) -> int:
+        before = jobs()
+        assert min(model_reports._grid_search(folded, [dict(trees=2, max_depth=2, min_leaf=n) for n in leaves])) > 0.8
+        return jobs() - before
+
+    one = jobs_of([5])
+    assert jobs_of([5, 6, 7, 8, 9, 10]) <= one + 10
+
+
+def test_grid_tree_of_one_level_has_the_best_allowed_split(spark):
+    from cartcast.operators.grid import grid_scores
+    # (value, negatives, positives) in each of two folds: the best split is at 2.5, or at 1.5 where a leaf needs 25 rows
+    rows = [(fold, v, y) for fold in (0, 1) for v, no, yes in ((1, 20, 5), (2, 20, 0), (3, 0, 20)) for y, n in ((0, no), (1, yes)) for _ in range(n)]
+    folded = spark.createDataFrame([(i, i, f, v, 0, 0, float(y)) for i, (f, v, y) in enumerate(rows)],
+                                   "user_id long, item_id long, fold int, type_1_before1 long, type_2_before1 long, type_3_before1 long, labels double")
+    settings = [trees.BoostedSettings(trees=1, max_depth=1, learning_rate=1.0, min_leaf=n) for n in (5, 25, 40)]
+    found = {}
+    for r in grid_scores(folded, settings, folds=2).filter("fold = 0").collect():
+        found.setdefault(r["candidate"], {}).setdefault(round(r["score"], 6), []).append(r["number"])
+    assert [sorted(sum(n) for n in found[k].values()) for k in range(3)] == [[20, 45], [25, 40], [65]]
+    start = math.log(25.5 / 40.5)
+    p = 1 / (1 + math.exp(-start))
+    assert max(found[0]) == pytest.approx(start + 1 / p, abs=1e-5)  # all 20 rows of that leaf are positive
+
+
 def test_forest_trained_on_one_class_scores_zero(spark):
     only_negative = _planted(spark, n=60).withColumn("labels", F.lit(0.0))
     model = trees.fit_classifier(trees.forest(trees=3), only_negative)
