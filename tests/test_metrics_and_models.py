@@ -247,6 +247,15 @@ def test_grid_tree_of_one_level_has_the_best_allowed_split(spark):
     assert max(found[0]) == pytest.approx(start + 1 / p, abs=1e-5)  # all 20 rows of that leaf are positive
 
 
+def test_each_setting_of_a_grid_keeps_its_own_depth(spark):
+    from cartcast.operators.grid import grid_scores
+    folded = evaluation.stratified_folds(_planted(spark, n=300))
+    settings = [trees.BoostedSettings(trees=1, max_depth=depth, min_leaf=2) for depth in (1, 2, 5)]
+    scores = grid_scores(folded, settings).filter("fold = 0").groupBy("candidate").agg(F.countDistinct("score").alias("leaves"))
+    one, two, five = (r["leaves"] for r in scores.orderBy("candidate").collect())
+    assert one == 2 and one < two <= 4 and two <= five <= 32
+
+
 def test_forest_trained_on_one_class_scores_zero(spark):
     only_negative = _planted(spark, n=60).withColumn("labels", F.lit(0.0))
     model = trees.fit_classifier(trees.forest(trees=3), only_negative)
