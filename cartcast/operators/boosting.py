@@ -108,3 +108,18 @@ def score_boosted(model: BoostedTrees, df: DataFrame, keep) -> DataFrame:
     """Rows with ``probability`` of class 1 and ``prediction``."""
     scored = df.select(*keep, model.probability().alias("probability"))
     return scored.withColumn("prediction", (F.col("probability") > 0.5).cast("int"))
+
+
+def staged_margins(model: BoostedTrees, df: DataFrame, rounds: list[int], label: str = "labels") -> DataFrame:
+    """The label and ``score_r``, the log-odds after the first r trees, for each r in ``rounds``.
+
+    Rows are stored along the way, so no plan holds more than a few trees."""
+    rows = df.select(*TREE_FEATURES, label, F.lit(model.start).alias("margin"))
+    for number in range(1, max(rounds) + 1):
+        if number <= len(model.trees):
+            rows = rows.withColumn("margin", F.col("margin") + model.rate * model.trees[number - 1].column())
+        if number in rounds:
+            rows = rows.withColumn(f"score_{number}", F.col("margin"))
+        if number % STORED_EVERY == 0 and number <= len(model.trees):
+            rows = freeze(rows)
+    return rows.select(label, *[f"score_{r}" for r in rounds])

@@ -256,6 +256,18 @@ def test_each_setting_of_a_grid_keeps_its_own_depth(spark):
     assert one == 2 and one < two <= 4 and two <= five <= 32
 
 
+def test_scores_after_each_number_of_trees_have_short_plans(spark):
+    from cartcast.operators.boosting import fit_boosted, staged_margins
+    rows = _planted(spark, n=300)
+    model = fit_boosted(rows, trees.BoostedSettings(trees=20, max_depth=3, min_leaf=5))
+    staged = staged_margins(model, rows, [5, 20])
+    wanted = rows.select(model.margin(5).alias("a"), model.margin(20).alias("b")).collect()
+    got = staged.collect()
+    assert sorted(r["score_5"] for r in got) == pytest.approx(sorted(r["a"] for r in wanted))
+    assert sorted(r["score_20"] for r in got) == pytest.approx(sorted(r["b"] for r in wanted))
+    assert "CASE" not in staged._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_forest_trained_on_one_class_scores_zero(spark):
     only_negative = _planted(spark, n=60).withColumn("labels", F.lit(0.0))
     model = trees.fit_classifier(trees.forest(trees=3), only_negative)
