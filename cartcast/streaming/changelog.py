@@ -59,6 +59,10 @@ class ChangeLog:
         if schema and self.compact_every and batch_id > 0 and batch_id % self.compact_every == 0:
             self.compact(batch.sparkSession, schema, batch_id)
 
+    def batch(self, spark: SparkSession, batch_id: int, schema: str) -> DataFrame:
+        """The row versions that one batch has written."""
+        return spark.read.schema(schema).parquet(f"{self.path}/batch_id={batch_id}")
+
     def latest_snapshot(self, spark: SparkSession) -> int | None:
         done = _list_numbered(spark, self.snapshot_root, "upto=", need_success=True)
         return done[-1] if done else None

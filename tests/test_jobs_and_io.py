@@ -3,6 +3,7 @@ counts, on the small hand-made shop."""
 
 from __future__ import annotations
 
+import datetime as dt
 import glob
 import os
 
@@ -117,6 +118,23 @@ def test_streamed_daily_counts_survive_a_restart(spark, shop_folder, tmp_path):
     assert _rows(counts.current_daily_counts(spark, out)) == _rows(shop.daily_counts_all)
 
 
+def test_a_micro_batch_is_counted_once(spark, tmp_path):
+    seen = spark.sparkContext.accumulator(0)
+
+    @F.udf("date")
+    def day(text):
+        seen.add(1)
+        return dt.date.fromisoformat(text)
+
+    columns = counts.COUNT_COLUMNS
+    batch = spark.range(30).select(day(F.lit("2025-03-01")).alias("time_day"), F.col("id").alias("user_id"), F.col("id").alias("item_id"),
+                                   *[F.lit(1).cast("bigint").alias(c) for c in columns])
+    publish = counts.revise_days(counts.daily_changelog(str(tmp_path)), f"{tmp_path}/features", counts.FEATURE_SCHEMA, lambda rows: rows)
+    publish(batch, 0)
+    assert seen.value == 30
+    assert counts.current_daily_counts(spark, str(tmp_path)).count() == 30
+
+
 def test_change_log_snapshots_read_the_same_as_the_full_history(spark, tmp_path):
     from cartcast.streaming.changelog import ChangeLog
     schema = "k bigint, v bigint"
