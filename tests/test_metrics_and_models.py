@@ -256,6 +256,29 @@ def test_each_setting_of_a_grid_keeps_its_own_depth(spark):
     assert one == 2 and one < two <= 4 and two <= five <= 32
 
 
+def test_deeper_grid_trees_take_no_more_jobs_and_grow_alike_in_tasks_and_by_levels(spark, monkeypatch):
+    from cartcast.operators import grid
+    draw = lambda seed, n: F.pmod(F.xxhash64("id", F.lit(seed)), F.lit(n))
+    rows = spark.range(3000).select("id", *[draw(i, n).alias(c) for i, (c, n) in enumerate(zip(grid.TREE_FEATURES, (7, 5, 9)))])
+    chance = F.pmod(F.col("type_1_before1") * F.col("type_2_before1") + F.col("type_3_before1"), F.lit(11))
+    folded = freeze(rows.select(F.col("id").alias("user_id"), F.lit(1).alias("item_id"), (F.col("id") % 2).cast("int").alias("fold"),
+                                *grid.TREE_FEATURES, (draw(9, 12) < chance).cast("double").alias("labels")))
+    jobs = spark.sparkContext._jsc.sc().dagScheduler().numTotalJobs
+
+    def grown(depth: int) -> tuple[list, int]:
+        before = jobs()
+        settings = [trees.BoostedSettings(trees=2, max_depth=depth, min_leaf=n, feature_subset="sqrt") for n in (5, 40)]
+        scores = grid.grid_scores(folded, settings, folds=2).groupBy("candidate", "fold", F.round("score", 9).alias("score"), "labels")
+        found = sorted(tuple(r) for r in scores.agg(F.sum("number")).collect())
+        return found, jobs() - before
+
+    (_, flat), (in_tasks, deep) = grown(1), grown(6)
+    assert deep <= flat + 4
+    for few in (20, 0):  # the upper levels by Spark, then all of them
+        monkeypatch.setattr(grid, "TASK_COUNTS", few)
+        assert grown(6)[0] == in_tasks
+
+
 def test_scores_after_each_number_of_trees_have_short_plans(spark):
     from cartcast.operators.boosting import fit_boosted, staged_margins
     rows = _planted(spark, n=300)
