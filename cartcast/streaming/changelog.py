@@ -5,7 +5,9 @@ totals of every key that changed.  Each batch's rows are written to their
 own ``batch_id=N`` folder in overwrite mode, so replaying a batch after a
 failure rewrites the same folder (idempotent, exactly-once).  The current
 table is, per key, the row from the highest batch id: a grouped ``max_by``,
-computed in parallel with no single-task step.
+computed in parallel with no single-task step.  A log may instead combine
+the values of all batches: totals that only grow by their maximum, counts of
+each batch's own rows by their sum.  Neither needs sorted rows.
 
 Every ``compact_every`` batches the current table is written once as a
 snapshot (``<path>_snapshots/upto=N``).  Readers combine the newest
@@ -16,7 +18,9 @@ to the whole history.  Batch folders are kept; nothing is deleted.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartcast.plans.staging import path_exists
@@ -40,12 +44,14 @@ def _list_numbered(spark: SparkSession, folder: str, prefix: str, need_success:
 
 
 class ChangeLog:
-    def __init__(self, path: str, keys, values, partition_by=None, compact_every: int = 20):
+    def __init__(self, path: str, keys, values, partition_by=None, compact_every: int = 20,
+                 combine: Callable[[str], Column] | None = None):
         self.path = path.rstrip("/")
         self.keys = list(keys)
         self.values = list(values)
         self.partition_by = list(partition_by or [])
         self.compact_every = compact_every
+        self.combine = combine  # makes one value of all versions; by default the latest counts
 
     @property
     def snapshot_root(self) -> str:
@@ -91,7 +97,7 @@ class ChangeLog:
         if not self.exists(spark):
             return spark.createDataFrame([], schema)
         snap = self.latest_snapshot(spark)
-        if snap is not None and upto is not None and snap > upto:
+        if snap is not None and upto is not None and snap >= upto:  # a repeated batch writes its snapshot again
             snap = None
         versions = self.versions(spark, schema)
         if upto is not None:
@@ -102,6 +108,8 @@ class ChangeLog:
                     .select(*columns).withColumn("batch_id", F.lit(snap)))
             versions = (versions.filter(F.col("batch_id") > F.lit(snap))
                         .select(*columns, "batch_id").unionByName(base))
+        if self.combine:
+            return versions.groupBy(*self.keys).agg(*[self.combine(v).alias(v) for v in self.values])
         latest = F.max_by(F.struct(*[F.col(v) for v in self.values]), F.col("batch_id"))
         return (versions.groupBy(*self.keys).agg(latest.alias("_v"))
                 .select(*self.keys, *[F.col(f"_v.{v}").alias(v) for v in self.values]))

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from cartcast.operators.features import PAIR_KEYS, restrict_to_allowlist
 from cartcast.operators.logistic import LogisticModel
 from cartcast.plans.model_reports import LOGISTIC_FEATURES
-from cartcast.streaming.counts import current_days, daily_changelog, revise_days, run_revised_days
+from cartcast.streaming.counts import current_days, daily_parts, revise_days, run_revised_days
 
 SCORE_SCHEMA = "target_day date, user_id bigint, item_id bigint, probability double, prediction int"
 
@@ -27,7 +27,7 @@ def run_forecast(stream: DataFrame, catalog: DataFrame, allowlist: DataFrame, mo
         return restrict_to_allowlist(rows, allowlist).select(
             "target_day", *PAIR_KEYS, model.probability().alias("probability"), model.prediction().alias("prediction"))
 
-    publish = revise_days(daily_changelog(out_dir), f"{out_dir.rstrip('/')}/scores", SCORE_SCHEMA, score, first_target)
+    publish = revise_days(daily_parts(out_dir), f"{out_dir.rstrip('/')}/scores", SCORE_SCHEMA, score, first_target)
     return run_revised_days(stream, catalog, publish, checkpoint, trigger)
 
 

@@ -10,6 +10,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from cartcast.operators import activity, features
 from cartcast.operators.features import TRAINING_COLUMNS
 from cartcast.plans import jobs
 from cartcast.plans.shop import ShopData
@@ -178,3 +179,25 @@ def test_a_merge_rewrites_only_the_days_it_touches(spark, shop_folder, tmp_path)
                for b in glob.glob(f"{out}/versions/batch=*")}
     assert touched["batch=2014-12-16"] == {"time_day=2014-12-16"} and len(touched) > 3
     assert _rows(incremental.stored_daily_counts(spark, out)) == _rows(shop.daily_counts_all)
+
+
+def test_streamed_hours_and_features_are_counted_without_state(spark, shop_folder, tmp_path):
+    shop = ShopData.from_folder(spark, shop_folder)
+    raw = spark.read.parquet(shop.tables.behavior_log)
+    for part in range(2):  # the second run brings more rows of hours and days already counted
+        raw.filter(F.abs(F.xxhash64("arrived_at", "item_id")) % 2 == part).coalesce(1).write.parquet(f"{tmp_path}/landing/part={part}")
+        stream = counts.read_log_stream(spark, f"{tmp_path}/landing/*", max_files_per_trigger=1)
+        counts.run_hourly_counts_with_cutoff(stream, shop.catalog, f"{tmp_path}/hours", f"{tmp_path}/hours_state", cutoff_hours=10**4)
+        counts.run_daily_features(stream, shop.catalog, f"{tmp_path}/days", f"{tmp_path}/days_state")
+    assert _rows(counts.current_hourly_counts(spark, f"{tmp_path}/hours")) == _rows(activity.hourly_counts_all(shop.catalog_log))
+    wanted = features.candidate_rows(shop.daily_counts_all).select("target_day", *features.PAIR_KEYS, *features.FEATURE_COLUMNS)
+    assert _rows(counts.current_daily_features(spark, f"{tmp_path}/days")) == _rows(wanted)
+    assert not glob.glob(f"{tmp_path}/*_state/**/state/0", recursive=True)
+
+
+def test_a_repeated_batch_replaces_its_counts_and_snapshot(spark, tmp_path):
+    from cartcast.streaming.changelog import ChangeLog
+    log = ChangeLog(str(tmp_path / "parts"), ["k"], ["v"], compact_every=2, combine=F.sum)
+    for batch_id in (0, 1, 2, 2, 3):
+        log.write_batch(spark.createDataFrame([(1, 10 ** batch_id)], "k bigint, v bigint"), batch_id, "k bigint, v bigint")
+    assert [tuple(r) for r in log.current(spark, "k bigint, v bigint").collect()] == [(1, 1111)]
