@@ -116,6 +116,7 @@ def test_streamed_daily_counts_survive_a_restart(spark, shop_folder, tmp_path):
          .parquet(f"{landing}/part={part}"))
         stream = counts.read_log_stream(spark, f"{landing}/*", max_files_per_trigger=1)
         counts.run_daily_counts(stream, shop.catalog, out, ckpt)
+    assert glob.glob(f"{ckpt}/state/**/*.changelog", recursive=True)  # kept on disk, not in the executors' heaps
     assert _rows(counts.current_daily_counts(spark, out)) == _rows(shop.daily_counts_all)
 
 
