@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from types import SimpleNamespace
 import os
 
 import numpy as np
@@ -90,6 +91,28 @@ def test_new_items_come_from_the_users_own_group(spark, monkeypatch):
     assert recommend.recommend_new_items(log.where("false"), listed).count() == 0
 
 
+def test_items_that_cannot_score_high_enough_are_not_compared(spark, monkeypatch):
+    """Made-up vectors: all users alike, items the shorter the larger their id."""
+    rows = [(u, i) for u in range(100) for i in range(20) if (u + i) % 4] + [(u, 100 + u) for u in range(100)]
+    log, compare, blocks = spark.createDataFrame(rows, "user_id long, item_id long"), recommend._best_of_blocks, []
+
+    def factors(pairs, key, first):
+        return pairs.select(F.col(key).alias("id"), F.array(first, F.lit(0.0)).cast("array<float>").alias("features")).distinct()
+
+    def counted(wants, *rest):
+        blocks.append(wants.count())
+        return compare(wants, *rest)
+
+    monkeypatch.setattr(recommend, "ALS", lambda **_: SimpleNamespace(fit=lambda pairs: SimpleNamespace(
+        userFactors=factors(pairs, "user", F.lit(1.0)), itemFactors=factors(pairs, "item", 1 / (F.col("item") + 1)))))
+    monkeypatch.setattr(recommend, "_best_of_blocks", counted)
+    monkeypatch.setattr(recommend, "BLOCK", 20)
+    found = recommend.recommend_new_items(log, log.select("user_id").distinct(), top=3).collect()
+    assert {(r.user_id, r.rank, r.item_id) for r in found} == {
+        (u, rank, i) for u in range(100) for rank, i in enumerate([i for i in range(20) if (u + i) % 4 == 0][:3], 1)}
+    assert blocks == [100, 0]  # nobody goes on to the other five blocks
+
+
 def test_ties_go_to_smaller_items():
     rng = np.random.default_rng(1)
     users = pd.DataFrame({"user_id": np.arange(600), "vector": list(rng.integers(0, 2, (600, 3)).astype("float32"))})
