@@ -6,7 +6,9 @@ do not depend on what stands outside it.  Two such rules are known: splitting at
 white space and between letters and punctuation, in lower case (BPE with word
 ends), and starting a piece at the white space before a word (byte-level BPE).
 Pieces are found and hashed with NumPy, and only pieces that the process has not
-seen go to the tokenizer.  With any other vocabulary whole texts are encoded.
+seen go to the tokenizer.  With byte-level BPE they go there joined to longer texts,
+as every id stands for a known number of bytes and so shows to which piece it
+belongs.  With any other vocabulary whole texts are encoded.
 """
 
 from __future__ import annotations
@@ -14,6 +16,7 @@ from __future__ import annotations
 import json
 import os
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -24,6 +27,8 @@ from cartcast.llm.textbytes import IS_SIGN, IS_SPACE, LOWER, expand, prefix_hash
 KNOWN_PIECES = 500_000
 # Texts encoded together: the tokenizer's own results are much larger than the ids taken from them.
 ENCODED_AT_ONCE = 2048
+# New pieces joined to one text for the tokenizer.
+JOINED_PIECES = 256
 
 _LETTER = np.zeros(256, bool)
 _LETTER[97:123] = True
@@ -75,6 +80,14 @@ def piece_rule(tokenizer: Tokenizer):
     return None
 
 
+def bytes_of_ids(tokenizer: Tokenizer) -> np.ndarray:
+    """How many bytes of text each id of a byte-level vocabulary stands for: one for each of its characters."""
+    vocabulary = tokenizer.get_vocab(with_added_tokens=True)
+    out = np.zeros(max(vocabulary.values(), default=-1) + 1, np.int64)
+    out[list(vocabulary.values())] = list(map(len, vocabulary))
+    return out
+
+
 class PieceTokenizer:
     """Encodes byte buffers of many texts; keep one for each process."""
 
@@ -82,6 +95,7 @@ class PieceTokenizer:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs the tasks side by side
         self.tokenizer = Tokenizer.from_file(path)
         self.pieces = piece_rule(self.tokenizer)
+        self.id_bytes = bytes_of_ids(self.tokenizer) if self.pieces is spaced_pieces else None
         self.special = [t.content.encode() for t in self.tokenizer.get_added_tokens_decoder().values()]
         self._forget()
 
@@ -97,15 +111,46 @@ class PieceTokenizer:
             found = [e.ids for e in self.tokenizer.encode_batch_fast(texts[lo:lo + ENCODED_AT_ONCE],
                                                                      add_special_tokens=False)]
             count[lo:lo + len(found)] = list(map(len, found))
-            ids.append(np.fromiter((i for own in found for i in own), np.int32))
+            ids.append(np.fromiter(chain.from_iterable(found), np.int32))
         return np.concatenate(ids), count
 
-    def _learn(self, hashes: np.ndarray, texts: list[str]) -> None:
+    def _encode_joined(self, data: np.ndarray, begin: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray] | None:
+        """Ids of pieces that start with white space before a word, so that they stay pieces when joined.
+
+        None if the ids do not cover the text byte by byte, as with a vocabulary that lacks some bytes."""
+        place = np.concatenate([[0], np.cumsum(end - begin)])
+        raw = data[expand(begin, end - begin)].tobytes()
+        if any(s in raw for s in self.special):
+            return None
+        cuts = [*place[:-1:JOINED_PIECES].tolist(), len(raw)]
+        ids, _ = self._encode([raw[a:b].decode("utf-8", "replace") for a, b in zip(cuts[:-1], cuts[1:])])
+        ends = np.concatenate([[0], np.cumsum(self.id_bytes[ids])])
+        first = np.searchsorted(ends, place)
+        if ends[-1] != len(raw) or (ends[first] != place).any():
+            return None
+        return ids, np.diff(first)
+
+    def _encode_pieces(self, data: np.ndarray, begin: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Ids of pieces, and each piece's first id and number of ids."""
+        joins = np.zeros(len(begin), bool)
+        if self.id_bytes is not None:
+            joins = (end - begin > 1) & IS_SPACE[data[begin]] & _BEGINS_WORD[data[np.minimum(begin + 1, len(data) - 1)]]
+        joined = self._encode_joined(data, begin[joins], end[joins]) if joins.any() else None
+        if joined is None:
+            joined, joins = (np.zeros(0, np.int32), np.zeros(0, np.int64)), np.zeros(len(begin), bool)
+        alone = self._encode([data[a:b].tobytes().decode("utf-8", "replace") for a, b in zip(begin[~joins], end[~joins])])
+        order = np.concatenate([np.flatnonzero(joins), np.flatnonzero(~joins)])
+        count, first = np.zeros(len(begin), np.int64), np.zeros(len(begin), np.int64)
+        count[order] = np.concatenate([joined[1], alone[1]])
+        first[order] = np.cumsum(count[order]) - count[order]
+        return np.concatenate([joined[0], alone[0]]), first, count
+
+    def _learn(self, hashes: np.ndarray, data: np.ndarray, begin: np.ndarray, end: np.ndarray) -> None:
         """Add pieces by ascending hash."""
         if len(self.hashes) > KNOWN_PIECES:
             self._forget()
-        ids, count = self._encode(texts)
-        first = len(self.ids) + np.cumsum(count) - count
+        ids, first, count = self._encode_pieces(data, begin, end)
+        first += len(self.ids)
         at = np.searchsorted(self.hashes, hashes)
         self.hashes = np.insert(self.hashes, at, hashes)
         self.first = np.insert(self.first, at, first)
@@ -130,7 +175,7 @@ class PieceTokenizer:
             new = np.flatnonzero(~known)
             if len(self.hashes) > KNOWN_PIECES:
                 new = np.arange(len(hashes))
-            self._learn(hashes[new], [raw[begin[i]:end[i]].decode("utf-8", "replace") for i in one[new]])
+            self._learn(hashes[new], data, begin[one[new]], end[one[new]])
             at = np.searchsorted(self.hashes, hashes)
         at = at[back]
         count = self.count[at]

@@ -92,3 +92,19 @@ def test_pieces_give_the_ids_of_whole_texts(name):
         ids, first = PieceTokenizer(vocabulary(name)).encode(*text_bytes(pa.array(some)))
         whole = Tokenizer.from_file(vocabulary(name)).encode_batch(some, add_special_tokens=False)
         assert [ids[a:b].tolist() for a, b in zip(first[:-1], first[1:])] == [e.ids for e in whole]
+
+
+def test_new_words_reach_the_tokenizer_joined(plain):
+    rng = random.Random(3)
+    text = "a " + " ".join("".join(rng.choices("fghijé", k=9)) for _ in range(4000))
+    tokenizer, given = PieceTokenizer(vocabulary("byte_bpe_50k.json")), []
+
+    class Counting:
+        def encode_batch_fast(self, texts, **options):
+            given.extend(texts)
+            return plain.encode_batch_fast(texts, **options)
+
+    tokenizer.tokenizer = Counting()
+    ids, _ = tokenizer.encode(*text_bytes(pa.array([text])))
+    assert ids.tolist() == plain.encode(text, add_special_tokens=False).ids
+    assert len(given) < 40
