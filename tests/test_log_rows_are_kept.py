@@ -6,6 +6,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from cartcast.functions.timeparse import event_hour
 from cartcast.streaming import changelog, counts, incremental
 from shop_fixture import LOG_DDL
 
@@ -59,3 +60,13 @@ def test_a_change_log_of_an_empty_batch_is_an_empty_table(spark, tmp_path):
     log = changelog.ChangeLog(str(tmp_path / "versions"), ["day", "k"], ["v"], partition_by=["day"])
     log.write_batch(spark.createDataFrame([], schema), 0, schema)
     assert log.current(spark, schema).count() == 0
+
+
+def test_only_exact_event_hours_are_read(spark):
+    hour = dt.datetime(2014, 12, 14, 9)
+    texts = {"2014-12-14 09": hour, " 2014-12-14 09": hour, "2014-12-14 09 \t": hour,
+             "2014-12-14T09": None, "12014-2-14 09": None, " 2014-2-14 09": None, "2014-12-14 9 ": None, "2014-12-14 9": None,
+             "+201-12-14 09": None, "2014-12-14 24": None, "2014-02-30 09": None, "2014-12-14 09\n": None,
+             "2014-12-14 09:00": None, "2014-12-1é 09": None, "": None, None: None}
+    read = spark.createDataFrame(list(enumerate(texts)), "n int, time string").select("n", event_hour("time").alias("hour"))
+    assert [r["hour"] for r in sorted(read.collect())] == list(texts.values())
