@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from cartcast.operators import activity, audit, boosting, crossval, evaluation, features, trees
 from cartcast.operators.features import PAIR_KEYS
-from cartcast.operators.prepare import catalog_log, quarantined_log, valid_events
+from cartcast.operators.prepare import catalog_log, event_span, quarantined_log
 from cartcast.operators.logistic import LogisticModel
 from cartcast.plans.model_reports import (LOGISTIC_FEATURES, early_stopping_curve,
                                           fit_balanced_logistic, score_at_round)
@@ -40,8 +40,7 @@ class JobResult:
 
 def _bounds_table(log: DataFrame) -> DataFrame:
     """First and last event day of the valid rows (one row)."""
-    return valid_events(log).agg(F.to_date(F.min("event_time")).alias("first_day"),
-                                 F.to_date(F.max("event_time")).alias("last_day"))
+    return event_span(log).select(F.to_date("first").alias("first_day"), F.to_date("last").alias("last_day"))
 
 
 def _bounds(runner: StageRunner, log: DataFrame):

@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from cartcast.functions.timeparse import event_hour
+from cartcast.operators.prepare import event_span
 from cartcast.streaming import changelog, counts, incremental
 from shop_fixture import LOG_DDL
 
@@ -70,3 +71,11 @@ def test_only_exact_event_hours_are_read(spark):
              "2014-12-14 09:00": None, "2014-12-1é 09": None, "": None, None: None}
     read = spark.createDataFrame(list(enumerate(texts)), "n int, time string").select("n", event_hour("time").alias("hour"))
     assert [r["hour"] for r in sorted(read.collect())] == list(texts.values())
+
+
+def test_the_span_of_a_log_parses_each_hour_once(spark):
+    arrived = dt.datetime(2014, 12, 14, 9, 20)
+    span = event_span(_log(spark, [(1, "2014-12-14 09", arrived), (2, "2014-12-12 23", arrived), (3, "soon", arrived)]))
+    assert tuple(span.first()) == (dt.datetime(2014, 12, 12, 23), dt.datetime(2014, 12, 14, 9))
+    plan = span._jdf.queryExecution().optimizedPlan().toString()
+    assert not [line for line in plan.splitlines() if "Filter" in line and "try_cast" in line.lower()]
