stream_hourly_counts_late_cutoff: write counts and dropped rows from one reading

Symptom: the log was streamed twice, once for the hourly counts and once for the dropped rows, and every row went through both catalog joins with all its columns.
Evidence: over 0.10 GB the run was ended at 0.71 GB of disk, after 46.7 million rows read and 924 MB shuffled; over 0.01 GB it read 5.38 million rows.
Fix: one stream feeds both tables. Only late rows take their full columns through the join, and each micro-batch is kept on disk until both tables are written. Both tables and the checkpoint have new folders, so outputs of earlier versions are counted again from the landed files.
Effect: at 1 GB of input CPU 1290 -> 1213 s, shuffle 4.69 -> 4.62 GB, spill 0.00 -> 0.00 GB, read 5.37 -> 4.67 GB, longest task 8 -> 11 s, peak JVM execution memory of a task 436 -> 436 MB; at 6 GB of input CPU 7598 -> 6207 s, shuffle 67.43 -> 37.21 GB, spill 3.57 -> 3.57 GB, read 36.45 -> 28.45 GB, longest task 47 -> 50 s, peak JVM execution memory of a task 884 -> 940 MB; with hot keys, at 1 GB of input CPU 1424 -> 1214 s, shuffle 4.62 -> 4.55 GB, spill 0.00 -> 0.00 GB, read 5.17 -> 4.62 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 470 -> 470 MB.

@@ -14,6 +14,7 @@ import datetime as dt
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -61,16 +62,20 @@ def read_log_stream(spark: SparkSession, path: str, max_files_per_trigger: int |
     return bind(reader.load(path), LOG_SCHEMA)
 
 
+def valid_stream_events(stream: DataFrame) -> DataFrame:
+    """Valid streamed rows with the event hour."""
+    return (stream.filter(F.col("user_id").isNotNull() & F.col("item_id").isNotNull())
+            .withColumn("event_time", event_hour("time"))
+            .filter(F.col("event_time").isNotNull()))
+
+
 def valid_catalog_events(stream: DataFrame, catalog: DataFrame) -> DataFrame:
     """Valid streamed rows on catalog items, with the event hour.
 
     A stream-static left-semi join: the distinct catalog ids are the static
     side (AQE/broadcast decides by its measured size).
     """
-    events = (stream.filter(F.col("user_id").isNotNull() & F.col("item_id").isNotNull())
-              .withColumn("event_time", event_hour("time"))
-              .filter(F.col("event_time").isNotNull()))
-    return events.join(catalog_item_ids(catalog), "item_id", "left_semi")
+    return valid_stream_events(stream).join(catalog_item_ids(catalog), "item_id", "left_semi")
 
 
 @contextmanager
@@ -146,7 +151,7 @@ def current_daily_counts(spark: SparkSession, out_dir: str) -> DataFrame:
 
 def hourly_parts(out_dir: str) -> ChangeLog:
     """Each micro-batch's own hourly counts; their sums are the totals."""
-    return ChangeLog(f"{out_dir.rstrip('/')}/hourly_parts", HOURLY_KEYS, COUNT_COLUMNS, combine=F.sum)
+    return ChangeLog(f"{out_dir.rstrip('/')}/hourly/parts", HOURLY_KEYS, COUNT_COLUMNS, combine=F.sum)
 
 
 def run_hourly_counts_with_cutoff(stream: DataFrame, catalog: DataFrame, out_dir: str,
@@ -158,35 +163,40 @@ def run_hourly_counts_with_cutoff(stream: DataFrame, catalog: DataFrame, out_dir
     The rule is applied per row from ``arrived_at`` alone.  There is no event-time
     watermark: one row dated in the future would move it ahead and make Spark drop
     good rows.  Each micro-batch is counted on its own and readers add the batches up, so no
-    state is held for the keys; a batch that is repeated after a stop replaces its own counts.
+    state is held for the keys; a batch that is repeated after a stop replaces its own counts
+    and dropped rows.
     """
-    root = out_dir.rstrip("/")
     counts_log = hourly_parts(out_dir)
-    events = valid_catalog_events(stream, catalog)
     limit = F.col("event_time") + F.make_dt_interval(F.lit(0), F.lit(cutoff_hours))
-    flagged = events.withColumn("_late", F.col("arrived_at") > limit)
+    events = valid_stream_events(stream).filter(F.col("arrived_at").isNotNull())
+    # Only late rows take all their columns through the join; the others are just counted.
+    late = F.when(F.col("arrived_at") > limit, F.struct("*"))
+    events = (events.select("user_id", "item_id", "behavior_type", F.col("event_time").alias("time"), late.alias("late"))
+              .join(catalog_item_ids(catalog), "item_id", "left_semi"))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        (batch.filter(F.col("_late")).drop("_late").write.mode("overwrite")
-         .parquet(f"{root}/dropped/batch_id={batch_id}"))
-
-    def count(batch: DataFrame, batch_id: int) -> None:
-        hours = batch.select("user_id", "item_id", "behavior_type", F.col("event_time").alias("time"))
-        counts_log.write_batch(hours.groupBy(*HOURLY_KEYS).agg(*type_count_aggs()), batch_id, HOURLY_SCHEMA)
+        batch.persist(StorageLevel.DISK_ONLY)  # so that the log is read once for both tables
+        try:
+            (batch.filter(F.col("late").isNotNull()).select("late.*").write.mode("overwrite")
+             .parquet(f"{_dropped_path(out_dir)}/batch_id={batch_id}"))
+            on_time = batch.filter(F.col("late").isNull())
+            counts_log.write_batch(on_time.groupBy(*HOURLY_KEYS).agg(*type_count_aggs()), batch_id, HOURLY_SCHEMA)
+        finally:
+            batch.unpersist()
 
-    side = _start(flagged.writeStream.foreachBatch(publish), f"{checkpoint}/dropped", trigger)
-    main = _start(flagged.filter(~F.col("_late")).writeStream.foreachBatch(count), f"{checkpoint}/hourly_parts", trigger)
-    _finish(side, trigger)
-    return _finish(main, trigger)
+    return _finish(_start(events.writeStream.foreachBatch(publish), f"{checkpoint}/hourly", trigger), trigger)
 
 
 def current_hourly_counts(spark: SparkSession, out_dir: str) -> DataFrame:
     return hourly_parts(out_dir).current(spark, HOURLY_SCHEMA)
 
 
+def _dropped_path(out_dir: str) -> str:
+    return f"{out_dir.rstrip('/')}/hourly/dropped"
+
+
 def dropped_rows(spark: SparkSession, out_dir: str) -> DataFrame:
-    return spark.read.option("basePath", f"{out_dir.rstrip('/')}/dropped").parquet(
-        f"{out_dir.rstrip('/')}/dropped")
+    return spark.read.option("basePath", _dropped_path(out_dir)).parquet(_dropped_path(out_dir))
 
 
 # -- trailing-day features -----------------------------------------------------------

@@ -40,6 +40,28 @@ def test_a_row_dated_in_the_future_removes_no_other_row(spark, tmp_path):
     assert [r["user_id"] for r in counts.dropped_rows(spark, out).collect()] == [4]
 
 
+def test_counted_and_dropped_rows_come_from_one_reading_of_the_log(spark, tmp_path):
+    seen, out = spark.sparkContext.accumulator(0), str(tmp_path / "out")
+
+    @F.udf("int")
+    def code(value):
+        seen.add(1)
+        return value
+
+    arrived = dt.datetime(2014, 12, 14, 10, 0)
+    rows = [(1, "2014-12-14 09", arrived), (1, "2014-12-14 09", arrived), (2, "2014-12-13 09", arrived),  # 25 hours are on time
+            (3, "2014-12-13 08", arrived), (3, "2014-12-13 08", arrived),  # late, twice
+            (4, "2014-12-14 09", None), (None, "2014-12-14 09", arrived), (5, "2014-12-14", arrived)]
+    _log(spark, rows).coalesce(1).write.parquet(f"{tmp_path}/landing")
+    stream = counts.read_log_stream(spark, f"{tmp_path}/landing")
+    stream = stream.withColumn("behavior_type", code.asNondeterministic()("behavior_type"))
+    counts.run_hourly_counts_with_cutoff(stream, _catalog(spark), out, str(tmp_path / "state"))
+    assert seen.value == len(rows)
+    assert sorted((r["user_id"], r["type_1"]) for r in counts.current_hourly_counts(spark, out).collect()) == [(1, 2), (2, 1)]
+    late = counts.dropped_rows(spark, out).select("user_id", "item_id", "behavior_type", "item_category", "time", "arrived_at", "event_time")
+    assert [tuple(r) for r in late.collect()] == [(3, 10, 1, 1, "2014-12-13 08", arrived, dt.datetime(2014, 12, 13, 8))] * 2
+
+
 def test_rows_added_to_a_merged_day_appear_after_the_next_run(spark, tmp_path):
     out, catalog = str(tmp_path / "merge"), _catalog(spark)
     first, second = dt.date(2014, 12, 14), dt.date(2014, 12, 15)
